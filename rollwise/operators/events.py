@@ -74,6 +74,12 @@ def ip_text(ev: Column | None = None) -> Column:
     return J.as_string(J.member(_ev(ev), IP_FIELD))
 
 
+def ip_present(ev: Column | None = None) -> Column:
+    """True when IPAddress is present and not JSON null (any type)."""
+    m = J.member(_ev(ev), IP_FIELD)
+    return m.isNotNull() & ~F.is_variant_null(m)
+
+
 def with_fields(events: DataFrame, *names: str) -> DataFrame:
     """Add named typed columns to a decoded event frame.
 
@@ -92,6 +98,7 @@ def with_fields(events: DataFrame, *names: str) -> DataFrame:
         "latitude": lambda: latitude(),
         "longitude": lambda: longitude(),
         "ip_text": lambda: ip_text(),
+        "ip_present": lambda: ip_present(),
     }
     derived = {
         "bucket": lambda: bucket_start(F.col("event_time")),
