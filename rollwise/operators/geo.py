@@ -101,7 +101,8 @@ def ip_lookup(events: DataFrame, ranges: DataFrame, ip_col: str = "ip_num",
     return ev.join(table, cond, "left").drop("_e_block", "_r_block", "_r_hi")
 
 
-def locate(events: DataFrame, ranges: DataFrame, precision: int = 6) -> DataFrame:
+def locate(events: DataFrame, ranges: DataFrame, precision: int = 6,
+           key_cols: tuple[str, ...] = ("shard_id", "seq_no", "idx")) -> DataFrame:
     """Give each event a point and geohash: coordinates first, else its IP range.
 
     Needs columns latitude, longitude, ip_num (see events.with_fields). Adds
@@ -112,7 +113,7 @@ def locate(events: DataFrame, ranges: DataFrame, precision: int = 6) -> DataFram
     coords = valid_coordinates(F.col("latitude"), F.col("longitude"))
     ev = events.withColumn("has_coordinates", coords)
     ev = ev.withColumn("_lookup_ip", F.when(~F.col("has_coordinates"), F.col("ip_num")))
-    ev = ip_lookup(ev, ranges, "_lookup_ip").drop("_lookup_ip")
+    ev = ip_lookup(ev, ranges, "_lookup_ip", key_cols).drop("_lookup_ip")
     ip_point = F.col("ip_latitude").isNotNull() & F.col("ip_longitude").isNotNull()
     source = (F.when(F.col("has_coordinates"), "coordinates")
               .when(ip_point, "ip").otherwise("none"))
