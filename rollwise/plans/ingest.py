@@ -215,3 +215,59 @@ def late_event_report_job(spark: SparkSession, data_dir: str,
         F.count_if(F.col("event_time").isNull()).alias("untimed"),
         F.count_if(late).alias("late"),
         F.max(lag).alias("max_lag_seconds"))
+
+
+def duplicate_event_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events repeating an identical event, per configured tenant and arrival day.
+
+    Two events are identical when their parsed JSON is equal: member order and
+    white space do not matter, strings compare after unescaping. The variant's
+    JSON text (members in a fixed order) is paired with its type description,
+    which keeps an integer 7 apart from a 7.0.
+    """
+    ev = feed.record_events(tables.payloads(spark, data_dir), ("tenant_id",), with_ev=True,
+                            dedup=False)
+    ev = ev.select(*feed.EVENT_KEY, "arrival_ts", "tenant_id",
+                   F.to_json(F.col("ev")).alias("ev_json"),
+                   F.schema_of_variant(F.col("ev")).alias("ev_type"))
+    ev = feed.drop_copies(ev, feed.EVENT_KEY)
+    ev = configured_only(ev, tables.tenants(spark, data_dir))
+    ev = ev.withColumn("day", utc_date(F.col("arrival_ts")))
+    out = ev.groupBy("tenant_id", "day").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("ev_json", "ev_type").alias("distinct_events"))
+    return out.withColumn("duplicates", F.col("events") - F.col("distinct_events"))
+
+
+# DuckDB statement of record de-duplication, used to test the job.
+RECORD_DEDUP_SQL = """
+SELECT shard_id, seq_no,
+       count(*) AS copies,
+       min(arrival_ts) AS arrival_ts,
+       CAST(min(octet_length(payload)) AS INTEGER) AS payload_bytes
+FROM payloads
+GROUP BY shard_id, seq_no
+"""
+
+# DuckDB statement of the IP range table checks, used to test the job.
+IP_RANGE_VALIDATION_SQL = """
+WITH problems AS (
+  SELECT ip_lo, ip_hi, 'inverted' AS problem FROM ip_ranges WHERE ip_lo > ip_hi
+  UNION ALL
+  SELECT ip_lo, ip_hi, 'out_of_space' FROM ip_ranges
+  WHERE ip_lo IS NULL OR ip_hi IS NULL OR ip_lo < 0 OR ip_hi < 0
+     OR ip_lo > 4294967295 OR ip_hi > 4294967295
+  UNION ALL
+  SELECT ip_lo, ip_hi, 'half_point' FROM ip_ranges
+  WHERE (latitude IS NULL) <> (longitude IS NULL)
+  UNION ALL
+  SELECT ip_lo, ip_hi, 'bad_point' FROM ip_ranges
+  WHERE latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180
+  UNION ALL
+  SELECT DISTINCT a.ip_lo, a.ip_hi, 'overlap' FROM ip_ranges a JOIN ip_ranges b
+    ON a.ip_lo <> b.ip_lo AND a.ip_lo <= b.ip_hi AND b.ip_lo <= a.ip_hi
+  WHERE a.ip_lo <= a.ip_hi AND b.ip_lo <= b.ip_hi
+    AND a.ip_lo >= 0 AND a.ip_hi <= 4294967295 AND b.ip_lo >= 0 AND b.ip_hi <= 4294967295
+)
+SELECT * FROM problems
+"""

@@ -113,3 +113,24 @@ def configured_metrics_approx_job(spark: SparkSession, data_dir: str,
 def tenant_metric_config_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per configured metric, flagging entries the rollup cannot apply."""
     return metric_config(tables.tenants(spark, data_dir))
+
+
+# DuckDB statement of the metric configuration check, used to test the job.
+TENANT_METRIC_CONFIG_SQL = """
+WITH m AS (
+  SELECT projectId AS tenant_id, generate_subscripts(metrics, 1) AS i, metrics FROM tenants
+)
+SELECT tenant_id,
+       CAST(i - 1 AS INTEGER) AS position,
+       metrics[i].fieldName AS field_name,
+       metrics[i].fieldType AS field_type,
+       metrics[i].aggregationType AS function,
+       CASE WHEN metrics[i].aggregationType IS NULL
+              OR metrics[i].aggregationType NOT IN
+                 ('min', 'max', 'avg', 'sum', 'count', 'approx_count_distinct')
+            THEN 'unknown_function'
+            WHEN metrics[i].fieldName IS NULL OR trim(metrics[i].fieldName) = ''
+            THEN 'empty_field' END AS problem,
+       problem IS NULL AS valid
+FROM m
+"""

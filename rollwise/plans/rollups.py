@@ -167,3 +167,20 @@ def events_bucket_rollup_approx_job(spark: SparkSession, data_dir: str,
 
 
 __all__ = [n for n in dir() if n.endswith("_job")] + ["timed_configured_events"]
+
+
+# DuckDB statement of the flat-table five-minute rollup, used to test the job.
+EVENTS_BUCKET_ROLLUP_SQL = """
+SELECT make_timestamp(CAST(floor(epoch_us(ts) / 300000000) * 300000000 AS BIGINT)) AS bucket,
+       event_type,
+       count(*) AS event_count,
+       min(value) AS value_min,
+       max(value) AS value_max,
+       avg(value) AS value_avg,
+       sum(value) AS value_sum,
+       count(value) AS value_count,
+       count(DISTINCT user_id) AS distinct_users
+FROM events
+WHERE ts IS NOT NULL
+GROUP BY ALL
+"""
