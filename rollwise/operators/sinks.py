@@ -71,3 +71,33 @@ def upsert_partitions(spark: SparkSession, table_path: str, updates: DataFrame,
     # materialized before the overwrite.
     merged = merged.checkpoint(eager=True)
     write_partitioned(merged, table_path, partition_cols)
+
+
+def replace_keys(spark: SparkSession, table_path: str, updates: DataFrame, keys: list[str],
+                 partition_cols: list[str], schema: str) -> None:
+    """Store ``updates`` so each of their keys holds the updated row.
+
+    Used for running aggregates whose update rows carry the full current value
+    (streaming update mode): stored rows of the touched partitions whose keys
+    were updated are replaced, everything else is kept. Re-applying the same
+    updates (a replayed batch) leaves the same table.
+    """
+    touched = [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
+    if not touched:
+        return
+    try:
+        stored = read_partitioned(spark, table_path, schema)
+    except AnalysisException:
+        stored = None
+    combined = updates
+    if stored is not None:
+        cond = None
+        for values in touched:
+            clause = None
+            for c, v in zip(partition_cols, values):
+                term = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
+                clause = term if clause is None else clause & term
+            cond = clause if cond is None else cond | clause
+        kept = stored.filter(cond).join(updates.select(*keys), keys, "left_anti")
+        combined = kept.unionByName(updates.select(*stored.columns))
+    write_partitioned(combined.checkpoint(eager=True), table_path, partition_cols)

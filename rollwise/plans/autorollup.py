@@ -32,18 +32,19 @@ def store_by_tenant(spark: SparkSession, events: DataFrame, name: str) -> DataFr
     return spark.read.schema(STORED_EVENTS_SCHEMA).option("basePath", path).parquet(path)
 
 
-def tenant_schemas(stored: DataFrame, tenants: DataFrame) -> DataFrame:
-    """(tenant_id, column_name, path, data_type, role) for every tenant in ``stored``."""
+def tenant_schemas(stored: DataFrame, tenants: DataFrame,
+                   keys: tuple[str, ...] = ("tenant_id",)) -> DataFrame:
+    """(keys..., column_name, path, data_type, role) for every group of ``keys`` in ``stored``."""
     depth = max_object_depth(stored)
     lv = value_tags(explode_leaves(stored, depth))
-    lv = lv.select("tenant_id", "column_name", F.col("path").cast("array<string>").alias("path"),
+    lv = lv.select(*keys, "column_name", F.col("path").cast("array<string>").alias("path"),
                    "tag", "elem_tags")
-    schema = infer_types(lv, ["tenant_id"])
+    schema = infer_types(lv, list(keys))
     fields = valid_metrics(tenants).groupBy("tenant_id").agg(
         F.collect_set(F.lower("field_name")).alias("metric_fields"))
     schema = schema.join(fields, "tenant_id", "left").withColumn(
         "metric_fields", F.coalesce("metric_fields", F.array().cast("array<string>")))
-    return schema.select("tenant_id", "column_name", "path", "data_type",
+    return schema.select(*keys, "column_name", "path", "data_type",
                          role_of(F.col("column_name"), F.col("data_type"),
                                  F.col("metric_fields")).alias("role"))
 
