@@ -41,11 +41,20 @@ def vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def is_object(v: Column) -> Column:
+    """True for a JSON object; a cast to an empty struct reads no members."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
 def json_kind(v: Column) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'; NULL when absent."""
+    """'object', 'array', 'string', 'number', 'boolean' or 'null'; NULL when absent.
+
+    Objects are recognised without describing their contents; the type name
+    is only computed for the other (small) values.
+    """
     t = vtype(v)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(t.startswith("OBJECT"), "object")
+            .when(is_object(v), "object")
             .when(t.startswith("ARRAY"), "array")
             .when(t == "STRING", "string")
             .when(t == "BOOLEAN", "boolean")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwise.functions.jsonvals import json_kind, member
+from rollwise.functions.jsonvals import is_object, json_kind, member
 
 # Options for the lenient element split: standard JSON only.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
@@ -79,7 +79,7 @@ def decode_text(df: DataFrame, text_col: str = "text", unwrap_data: bool = True)
     root = F.col("_root")
 
     # Path 1: the whole record parsed.
-    root_is_obj = F.schema_of_variant(root).startswith("OBJECT")
+    root_is_obj = is_object(root)
     if unwrap_data:
         data = member(root, "data")
         has_data = root_is_obj & data.isNotNull() & ~F.is_variant_null(data)

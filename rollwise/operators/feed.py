@@ -23,6 +23,22 @@ LINE_KEY = ["file_name", "line_no", "idx"]
 GEO_INPUTS = ("latitude", "longitude", "ip_num")
 
 
+def spread_for_decode(df: DataFrame) -> DataFrame:
+    """Spread a coarse batch input over the available cores before JSON decoding.
+
+    Decoding is CPU-bound. A scan already split into at least as many
+    partitions as the session's default parallelism (any large input) is left
+    alone, so no shuffle is added at scale; a file that reads as a single
+    split (one row group) is spread round-robin first.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def record_events(payloads: DataFrame, fields: tuple[str, ...] = (), keep: tuple[str, ...] = (),
                   with_ev: bool = False, dedup: bool = True) -> DataFrame:
     """One row per event of each distinct record.
@@ -30,7 +46,7 @@ def record_events(payloads: DataFrame, fields: tuple[str, ...] = (), keep: tuple
     Columns: shard_id, seq_no, idx, arrival_ts, then ``keep`` record columns,
     the requested ``fields`` (see events.with_fields) and optionally ``ev``.
     """
-    recs = payloads.select("shard_id", "seq_no", "arrival_ts", "payload", *keep)
+    recs = spread_for_decode(payloads.select("shard_id", "seq_no", "arrival_ts", "payload", *keep))
     ev = with_fields(events_of(decode_records(recs)), *fields)
     cols = [*EVENT_KEY, "arrival_ts", *keep, *_expand(fields), *(["ev"] if with_ev else [])]
     ev = ev.select(*dict.fromkeys(cols))
@@ -39,7 +55,7 @@ def record_events(payloads: DataFrame, fields: tuple[str, ...] = (), keep: tuple
 
 def record_elements(payloads: DataFrame, dedup: bool = True) -> DataFrame:
     """One row per array element of each distinct record: idx, kind, is_event, ev."""
-    recs = payloads.select("shard_id", "seq_no", "arrival_ts", "payload")
+    recs = spread_for_decode(payloads.select("shard_id", "seq_no", "arrival_ts", "payload"))
     el = explode_elements(decode_records(recs)).select(
         *EVENT_KEY, "arrival_ts", "kind", "is_event", "ev")
     return drop_copies(el, EVENT_KEY) if dedup else el
@@ -47,7 +63,7 @@ def record_elements(payloads: DataFrame, dedup: bool = True) -> DataFrame:
 
 def decoded_records(payloads: DataFrame, dedup: bool = True) -> DataFrame:
     """One row per distinct record with its decode status (no element rows)."""
-    recs = payloads.select("shard_id", "seq_no", "arrival_ts", "payload")
+    recs = spread_for_decode(payloads.select("shard_id", "seq_no", "arrival_ts", "payload"))
     dec = decode_records(recs).select(
         "shard_id", "seq_no", "arrival_ts", "status", "body_from",
         F.size("elements").alias("n_elements"))
@@ -74,7 +90,8 @@ def line_elements(lines: DataFrame) -> DataFrame:
     Lines empty after trimming white space are skipped. An object line is one
     element at idx 0; an array line gives its elements.
     """
-    kept = lines.filter(F.regexp_replace(F.col("line"), r"[ \t\r\n]+", "") != "")
+    kept = spread_for_decode(lines).filter(
+        F.regexp_replace(F.col("line"), r"[ \t\r\n]+", "") != "")
     return decode_text(kept.withColumn("text", F.col("line")), "text", unwrap_data=False)
 
 

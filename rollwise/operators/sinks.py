@@ -19,13 +19,18 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     """Write parquet partitioned by ``partition_cols``, replacing only those partitions.
 
     ``files_per_partition`` spreads each partition over that many files (a
-    shuffle on the partition columns plus a random slot); by default Spark
-    writes what each task holds, and adaptive execution sizes the tasks.
+    shuffle on the partition columns plus a hash slot); by default a
+    ``rebalance`` on the partition columns lets adaptive execution choose.
     """
-    out = df
     if files_per_partition:
-        slot = F.floor(F.rand(seed=17) * files_per_partition).cast("int")
-        out = out.repartition(*[F.col(c) for c in partition_cols], slot)
+        # A deterministic slot (a hash of the row) so a retried task sends
+        # every row to the same file as before.
+        slot = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
+        out = df.repartition(*[F.col(c) for c in partition_cols], slot)
+    else:
+        # Let adaptive execution size the output: small tenant-days share a
+        # task (few files), a hot tenant-day is split over several tasks.
+        out = df.hint("rebalance", *partition_cols)
     (out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -14,6 +14,7 @@ from rollwise.functions.jsontext import scalar_json
 from rollwise.functions.jsonvals import member
 from rollwise.functions.timeparse import FIVE_MINUTES, bucket_start, utc_date
 from rollwise.operators import feed
+from rollwise.operators.envelope import decode_records
 from rollwise.operators.events import TENANT_FIELD
 from rollwise.operators.geo import ip_lookup, range_problems
 from rollwise.operators.tenants import configured_only, unconfigured_only
@@ -53,18 +54,28 @@ def rejects(payloads: DataFrame) -> DataFrame:
     """Quarantine rows: whole records (idx NULL) and array elements, one reason each.
 
     Record reasons: bad_utf8, bad_json, not_array. Element reasons: not_object,
-    duplicate_key (an object repeating a key at any depth).
+    duplicate_key (an object repeating a key at any depth). Both come from one
+    decoding pass: each record carries an array of its rejects, then explodes.
     """
-    recs = feed.decoded_records(payloads, dedup=False)
-    bad_records = (recs.filter(F.col("status") != "ok")
-                   .select("shard_id", "seq_no", F.lit(None).cast("int").alias("idx"),
-                           F.col("status").alias("reason"), "arrival_ts"))
-    el = feed.record_elements(payloads, dedup=False).filter(~F.col("is_event"))
-    bad_elements = el.select(
-        "shard_id", "seq_no", "idx",
-        F.when(F.col("kind") == "object", "duplicate_key").otherwise("not_object").alias("reason"),
-        "arrival_ts")
-    return feed.drop_copies(bad_records.unionByName(bad_elements), feed.EVENT_KEY)
+    recs = feed.spread_for_decode(payloads.select("shard_id", "seq_no", "arrival_ts", "payload"))
+    dec = decode_records(recs)
+    reject_type = "array<struct<idx: int, reason: string>>"
+    bad_elements = F.filter(
+        F.transform(F.col("elements"), lambda x, i: F.struct(
+            i.cast("int").alias("idx"),
+            F.when(x["is_event"], F.lit(None).cast("string"))
+            .when(x["kind"] == "object", "duplicate_key")
+            .otherwise("not_object").alias("reason"))),
+        lambda r: r["reason"].isNotNull())
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("idx"),
+                             F.col("status").alias("reason")))
+    per_record = F.when(F.col("status") == "ok", bad_elements).otherwise(whole).cast(reject_type)
+    out = (dec.select("shard_id", "seq_no", "arrival_ts",
+                      F.explode_outer(per_record).alias("r"))
+           .filter(F.col("r").isNotNull())
+           .select("shard_id", "seq_no", F.col("r.idx").alias("idx"),
+                   F.col("r.reason").alias("reason"), "arrival_ts"))
+    return feed.drop_copies(out, feed.EVENT_KEY)
 
 
 def payload_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:

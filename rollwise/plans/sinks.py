@@ -28,11 +28,18 @@ EVENT_COLUMNS = ["shard_id", "seq_no", "idx", "tenant_id", "event_time", "bucket
 
 
 def ingest_events(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Typed, located events of every distinct record, with the event as JSON text."""
-    ev = feed.record_events(payloads, (*INGEST_FIELDS, *feed.GEO_INPUTS), with_ev=True,
+    """Typed, located events of every distinct record, with the event as JSON text.
+
+    Ingest keeps each whole event, so copies are dropped on the raw records
+    (copies are identical rows) before decoding: each record is decoded once
+    and the shuffle carries the payload bytes only once.
+    """
+    records = payloads.select("shard_id", "seq_no", "arrival_ts", "payload")
+    if not records.isStreaming:
+        records = records.distinct()
+    ev = feed.record_events(records, (*INGEST_FIELDS, *feed.GEO_INPUTS), with_ev=True,
                             dedup=False)
     ev = ev.withColumn("event_json", F.to_json(F.col("ev"))).drop("ev")
-    ev = feed.drop_copies(ev, feed.EVENT_KEY)
     ev = feed.located(ev, ranges)
     return ev.withColumn("arrival_day", utc_date(F.col("arrival_ts"))).select(*EVENT_COLUMNS)
 
