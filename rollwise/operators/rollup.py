@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the identity distinct-count sketch. The
-# original job used this very coarse setting; it stays the default.
+# Relative standard deviation of the identity distinct-count sketch: a very
+# coarse, very cheap sketch by default, a parameter for tighter estimates.
 IDENTITY_RSD = 0.39
 # Default relative standard deviation for configured distinct-count metrics.
 METRIC_RSD = 0.05

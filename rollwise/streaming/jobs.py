@@ -86,7 +86,7 @@ def microbatch_rollup(spark: SparkSession, source_dir: str, tenants: DataFrame,
                       rsd: float = IDENTITY_RSD) -> StreamingQuery:
     """Roll up each micro-batch on its own and append its partial rows.
 
-    A late event adds a partial row to an old bucket, as in the original job.
+    A late event adds a partial row to an old bucket; readers merge the rows.
     Rows go to ``rollup/`` under tenant_id, processing (arrival) day and
     batch_id; read them merged with ``read_merged_rollup``.
     """
