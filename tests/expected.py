@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import json
+import re
 
 import model as M
 
@@ -340,3 +342,272 @@ def measure_stats(d):
             if M.is_json_number(v) and not getattr(v, "big", False):
                 acc[(t, b, name)].append(float(v))
     return {k: (min(v), max(v), len(v)) for k, v in acc.items()}
+
+
+def _group_rollup(d, keyf):
+    ranges = M.Ranges(d)
+    acc = collections.defaultdict(list)
+    for r, i, ev, t, tm in _timed(d):
+        acc[keyf(ev, t, tm, M.locate(ev, ranges)[3])].append(ev)
+    out = {}
+    for k, evs in acc.items():
+        vals = [M.value_of(e) for e in evs if M.value_of(e) is not None]
+        users = {M.user_of(e) for e in evs} - {None}
+        out[k] = (len(evs), min(vals) if vals else None, max(vals) if vals else None,
+                  len(vals), len(users))
+    return out
+
+
+def daily_core_rollup(d):
+    return _group_rollup(d, lambda ev, t, tm, gh: (t, M.utc_day(tm),
+                                                   M.text_of(ev.get("EventType")), gh))
+
+
+def hourly_rollup_compaction(d):
+    return _group_rollup(d, lambda ev, t, tm, gh: (t, _naive(M.floor_to(tm, 3600)),
+                                                   M.text_of(ev.get("EventType")), gh))
+
+
+def geohash_prefix_rollup(d, length=4):
+    ranges = M.Ranges(d)
+    acc = collections.defaultdict(lambda: [0, set()])
+    for r, i, ev, t, tm in _timed(d):
+        gh = M.locate(ev, ranges)[3]
+        if gh is None:
+            continue
+        a = acc[(t, M.utc_day(tm), gh[:length])]
+        a[0] += 1
+        if M.user_of(ev) is not None:
+            a[1].add(M.user_of(ev))
+    return {k: (v[0], len(v[1])) for k, v in acc.items()}
+
+
+def geohash_daily_heatmap(d):
+    ranges = M.Ranges(d)
+    acc = collections.defaultdict(lambda: [0, set(), set()])
+    for r, i, ev, t, tm in _timed(d):
+        gh = M.locate(ev, ranges)[3]
+        if gh is None:
+            continue
+        a = acc[(M.utc_day(tm), gh)]
+        a[0] += 1
+        if M.user_of(ev) is not None:
+            a[1].add(M.user_of(ev))
+        a[2].add(t)
+    return {k: (v[0], len(v[1]), len(v[2])) for k, v in acc.items()}
+
+
+def tumbling_bucket(d):
+    out = {}
+    for r, i, ev in M.events(d):
+        tm = M.parse_time(ev.get("EventDate"))
+        if tm is not None:
+            b = M.floor_to(tm, FIVE_MIN)
+            out[_key(r, i)] = (_naive(b), _naive(b) + dt.timedelta(minutes=5))
+    return out
+
+
+def geohash_cells(d):
+    out = {}
+    for r, i, ev in M.events(d):
+        c = M.coordinates(ev)
+        if c:
+            out[_key(r, i)] = (c[0], c[1], M.geohash(*c))
+    return out
+
+
+def rejects_by_reason_report(d):
+    acc = collections.defaultdict(lambda: [0, set()])
+    for (shard, seq, idx), (reason, arrival) in payload_rejects(d).items():
+        a = acc[(arrival.date(), reason)]
+        a[0] += 1
+        a[1].add((shard, seq))
+    return {k: (v[0], len(v[1])) for k, v in acc.items()}
+
+
+def destination_naming(d):
+    conf = M.configured(d)
+    c = collections.Counter()
+    for r, i, ev in M.events(d):
+        t = M.tenant_of(ev)
+        if t in conf:
+            c[(t, M.utc_day(r["arrival_ts"]))] += 1
+    return {k: (f"rollup-{k[0]}-{k[1].strftime('%Y%m%d')}/event", v) for k, v in c.items()}
+
+
+def pinned_schema_read(d):
+    signed = re.compile(r"^[-+]?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$")
+    out = {}
+    for r, i, ev in M.events(d):
+        meta = ev.get("Metadata") if isinstance(ev.get("Metadata"), dict) else {}
+        dur = meta.get("Duration")
+        if isinstance(dur, str):
+            dur = float(dur) if signed.match(dur) else None
+        elif M.is_json_number(dur):
+            dur = float(dur)
+        else:
+            dur = None
+        out[_key(r, i)] = (M.tenant_of(ev), M.text_of(ev.get("EventDate")),
+                           M.text_of(ev.get("EventType")), M.text_of(ev.get("TargetId")),
+                           M.user_of(ev), M.value_of(ev), dur)
+    return out
+
+
+def metadata_measure_stats(d):
+    conf = M.configured(d)
+    numeric = collections.defaultdict(lambda: True)
+    for r, i, ev in M.events(d):
+        t = M.tenant_of(ev)
+        meta = ev.get("Metadata")
+        if t in conf and isinstance(meta, dict):
+            for k, v in meta.items():
+                if v is not None and _num_or_text(v) is None:
+                    numeric[(t, k)] = False
+    acc = collections.defaultdict(list)
+    for r, i, ev, t, tm in _timed(d):
+        meta = ev.get("Metadata")
+        if isinstance(meta, dict):
+            for k, v in meta.items():
+                if v is not None and numeric[(t, k)]:
+                    acc[(t, _naive(M.floor_to(tm, FIVE_MIN)), k)].append(_num_or_text(v))
+    return {k: (min(v), max(v), len(v)) for k, v in acc.items()}
+
+
+def _tag(v, meta):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "bool"
+    if isinstance(v, M.Num):
+        return "big" if v.big else "frac"
+    if isinstance(v, int):
+        return "int"
+    if isinstance(v, str):
+        return "frac" if meta and M.NUMERIC.match(v) else "string"
+    if isinstance(v, list):
+        return "array"
+    return "object"
+
+
+def _type_of(tags):
+    tags = [t for t in tags if t is not None]
+    if not tags:
+        return "string"
+    s = set(tags)
+    if s == {"bool"}:
+        return "boolean"
+    if s == {"int"}:
+        return "bigint"
+    if s <= {"int", "big"}:
+        return "decimal(38,0)"
+    if s <= {"int", "big", "frac"}:
+        return "double"
+    return "string"
+
+
+def tenant_schema_inference(d):
+    conf = M.configured(d)
+    acc = collections.defaultdict(list)
+    for r, i, ev in M.events(d):
+        t = M.tenant_of(ev)
+        if t not in conf:
+            continue
+        day = M.utc_day(r["arrival_ts"])
+        for p, v in _leaves(ev):
+            acc[(t, day, "_".join(p))].append((v, p[0] == "Metadata"))
+    out = {}
+    for k, vs in acc.items():
+        tags = [_tag(v, meta) for v, meta in vs]
+        present = [t for t in tags if t is not None]
+        if present and all(t == "array" for t in present):
+            elems = [_tag(e, False) for v, _ in vs if isinstance(v, list) for e in v]
+            out[k] = (f"array<{_type_of(elems)}>",)
+        elif "array" in present:
+            out[k] = ("string",)
+        else:
+            out[k] = (_type_of(tags),)
+    return out
+
+
+def field_collision_check(d):
+    conf = M.configured(d)
+    paths = collections.defaultdict(set)
+    carriers = collections.defaultdict(set)
+    for r, i, ev in M.events(d):
+        t = M.tenant_of(ev)
+        if t not in conf:
+            continue
+        for p, _ in _leaves(ev):
+            paths[(t, "_".join(p))].add(".".join(p))
+    out = {}
+    for k, ps in paths.items():
+        if len(ps) >= 2:
+            out[k] = (sorted(ps),)
+    for r, i, ev in M.events(d):
+        t = M.tenant_of(ev)
+        for p, _ in _leaves(ev):
+            k = (t, "_".join(p))
+            if k in out:
+                carriers[k].add(_key(r, i))
+    return {k: (v[0], len(carriers[k])) for k, v in out.items()}
+
+
+def _line_events(d):
+    out = []
+    for row in M.read(d, "backfill_lines"):
+        text = row["line"]
+        if not text.strip():
+            continue
+        try:
+            root = M.loads(text)
+        except (ValueError, RecursionError):
+            continue
+        items = [(0, root)] if isinstance(root, dict) else (
+            list(enumerate(root)) if isinstance(root, list) else [])
+        for idx, e in items:
+            if not isinstance(e, dict):
+                continue
+            raw = json_pairs(text, isinstance(root, dict), idx)
+            if M._has_dup(raw):
+                continue
+            out.append((row, idx, e))
+    return out
+
+
+def json_pairs(text, is_obj, idx):
+    dec = json.JSONDecoder(object_pairs_hook=lambda p: p)
+    root, _ = dec.raw_decode(text.lstrip())
+    return root if is_obj else root[idx]
+
+
+def union_event_feeds(d):
+    out = {}
+    for r, i, ev in M.events(d):
+        out[("stream", f"{r['shard_id']}/{r['seq_no']}", i)] = (M.tenant_of(ev),)
+    for row, i, ev in _line_events(d):
+        out[("backfill", f"{row['file_name']}:{row['line_no']}", i)] = (M.tenant_of(ev),)
+    return out
+
+
+def backfill_stream_reconcile(d):
+    conf = M.configured(d)
+    acc = collections.defaultdict(lambda: [0, 0])
+    for r, i, ev, t, tm in _timed(d):
+        acc[(t, M.utc_day(tm))][0] += 1
+    for row, i, ev in _line_events(d):
+        t, tm = M.tenant_of(ev), M.parse_time(ev.get("EventDate"))
+        if t in conf and tm is not None:
+            acc[(t, M.utc_day(tm))][1] += 1
+    return {k: (v[0], v[1], v[0] > 0 and v[1] > 0) for k, v in acc.items()}
+
+
+def backfill_ingest(d):
+    ranges = M.Ranges(d)
+    out = {}
+    for row, i, ev in _line_events(d):
+        tm = M.parse_time(ev.get("EventDate"))
+        out[(row["file_name"], row["line_no"], i)] = (
+            M.tenant_of(ev), _naive(tm), M.text_of(ev.get("EventType")),
+            M.text_of(ev.get("TargetId")), M.user_of(ev), M.locate(ev, ranges)[3],
+            M.utc_day(tm) if tm else None)
+    return out

@@ -9,7 +9,7 @@ import pytest
 
 import expected as X
 import model as M
-from rollwise.plans import ingest, metadata, rollups, schema
+from rollwise.plans import backfill, ingest, metadata, rollups, schema
 
 K = ["shard_id", "seq_no", "idx"]
 
@@ -76,6 +76,46 @@ CASES = {
                           X.drop_noise_fields, lambda v: (list(v[0]),)),
     "measure_stats": (schema.measure_stats_job, ["tenant_id", "bucket", "field"],
                       ["min_value", "max_value", "count_value"], X.measure_stats, None),
+    "daily_core_rollup": (rollups.daily_core_rollup_job, ["tenant_id", "day", "event_type",
+                                                          "geohash"],
+                          ["event_count", "value_min", "value_max", "value_count",
+                           "distinct_users"], X.daily_core_rollup, None),
+    "hourly_rollup_compaction": (rollups.hourly_rollup_compaction_job,
+                                 ["tenant_id", "hour", "event_type", "geohash"],
+                                 ["event_count", "value_min", "value_max", "value_count",
+                                  "distinct_users"], X.hourly_rollup_compaction, None),
+    "geohash_prefix_rollup": (rollups.geohash_prefix_rollup_job, ["tenant_id", "day", "cell"],
+                              ["events", "users"], X.geohash_prefix_rollup, None),
+    "geohash_daily_heatmap": (rollups.geohash_daily_heatmap_job, ["day", "geohash"],
+                              ["events", "users", "tenants"], X.geohash_daily_heatmap, None),
+    "tumbling_bucket": (ingest.tumbling_bucket_job, K, ["bucket_start", "bucket_end"],
+                        X.tumbling_bucket, None),
+    "geohash_cells": (ingest.geohash_cells_job, K, ["latitude", "longitude", "geohash"],
+                      X.geohash_cells, None),
+    "rejects_by_reason_report": (ingest.rejects_by_reason_report_job, ["day", "reason"],
+                                 ["rejects", "records"], X.rejects_by_reason_report, None),
+    "destination_naming": (ingest.destination_naming_job, ["tenant_id", "day"],
+                           ["destination", "events"], X.destination_naming, None),
+    "pinned_schema_read": (schema.pinned_schema_read_job, K,
+                           ["project_id", "event_date", "event_type", "target_id", "user_id",
+                            "value", "duration"], X.pinned_schema_read, None),
+    "metadata_measure_stats": (metadata.metadata_measure_stats_job, ["tenant_id", "bucket", "key"],
+                               ["min_value", "max_value", "count_value"],
+                               X.metadata_measure_stats, None),
+    "tenant_schema_inference": (schema.tenant_schema_inference_job,
+                                ["tenant_id", "day", "column_name"], ["data_type"],
+                                X.tenant_schema_inference, None),
+    "field_collision_check": (schema.field_collision_check_job, ["tenant_id", "column_name"],
+                              ["paths", "events"], X.field_collision_check,
+                              lambda v: (list(v[0]), v[1])),
+    "union_event_feeds": (backfill.union_event_feeds_job, ["source", "origin", "idx"],
+                          ["tenant_id"], X.union_event_feeds, None),
+    "backfill_stream_reconcile": (backfill.backfill_stream_reconcile_job, ["tenant_id", "day"],
+                                  ["stream_events", "backfill_events", "both"],
+                                  X.backfill_stream_reconcile, None),
+    "backfill_ingest": (backfill.backfill_ingest_job, ["file_name", "line_no", "idx"],
+                        ["tenant_id", "event_time", "event_type", "target_id", "user_id",
+                         "geohash", "event_day"], X.backfill_ingest, None),
 }
 
 
