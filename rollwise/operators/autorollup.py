@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rollwise.functions import jsonvals as J
 from rollwise.operators.metadata import field_value, raw_text
 from rollwise.operators.rollup import IDENTITY_RSD, METRIC_RSD
+from rollwise.operators.schema import column_name, leaves
 
 MEASURE_FUNCTIONS = ("min", "max", "avg", "sum", "count")
 # Identity columns always counted, with the member path they are read from.
@@ -111,3 +112,119 @@ def rollup(typed: DataFrame, plan: TenantPlan, identity_rsd: float = IDENTITY_RS
         out = agg(c) if agg else F.approx_count_distinct(c, metric_rsd)
         aggs.append(out.alias(f"Metadata_{fname}_{fn}"))
     return typed.groupBy(*keys).agg(*aggs)
+
+
+# --- all tenants in one aggregation ---------------------------------------------
+
+LONG_ITEM = "struct<kind: string, name: string, num: double, text: string>"
+
+
+def role_maps(schema: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of ``keys``: map column_name -> struct(role, data_type).
+
+    One row per tenant (or tenant-day) with one entry per column, so it is
+    bounded by the schema width, not by the events.
+    """
+    entry = F.struct(F.col("column_name").alias("key"),
+                     F.struct("role", "data_type").alias("value"))
+    return schema.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("roles"))
+
+
+def metric_lists(metrics: DataFrame) -> DataFrame:
+    """Per tenant: array of its valid metrics (position, field_name, function)."""
+    m = F.struct(F.col("position").cast("int").alias("position"), "field_name", "function")
+    return metrics.groupBy("tenant_id").agg(F.array_sort(F.collect_list(m)).alias("metrics"))
+
+
+def _number_as(v: Column, data_type: Column, metadata: Column) -> Column:
+    return (F.when(data_type == "bigint", J.as_integer(v).cast("double"))
+            .when(metadata, J.as_number_or_numeric_text(v))
+            .otherwise(J.as_number(v)))
+
+
+def item(kind: str, name: Column, num: Column, text: Column) -> Column:
+    """One statistic input of an event: kind, statistic name, number, text."""
+    return F.named_struct(F.lit("kind"), F.lit(kind), F.lit("name"), name,
+                          F.lit("num"), num.cast("double"), F.lit("text"), text)
+
+
+def long_rollup(events: DataFrame, roles: DataFrame, metrics: DataFrame, keys: list[str],
+                depth: int, identity_rsd: float = IDENTITY_RSD,
+                metric_rsd: float = METRIC_RSD) -> DataFrame:
+    """Schema-driven rollup of every group of ``keys`` in one aggregation.
+
+    ``events`` has keys, bucket, geohash and the event variant ``ev``;
+    ``roles`` comes from role_maps (same keys) and ``metrics`` from
+    metric_lists. Output: one row per (keys, bucket, Geohash, dimensions,
+    statistic) where ``dimensions`` maps each dimension column to its text and
+    ``statistic`` is ``event_count``, an identity column, a measure column or
+    a configured metric (``Metadata_<field>_<function>``).
+    """
+    ev = events.join(F.broadcast(roles), keys).join(F.broadcast(metrics), "tenant_id", "left")
+    role_map = F.col("roles")
+    # Leaves and dimensions are used several times, so each becomes a column
+    # computed once per event.
+    ev = ev.withColumn("_lv", F.transform(leaves(F.col("ev"), depth), lambda l: F.named_struct(
+        F.lit("name"), column_name(l["path"]), F.lit("v"), l["v"])))
+    lv = F.col("_lv")
+
+    def role(l: Column) -> Column:
+        return role_map[l["name"]]["role"]
+
+    sorted_dims = F.array_sort(F.filter(
+        F.transform(F.filter(lv, lambda l: role(l) == "dimension"),
+                    lambda l: F.named_struct(F.lit("name"), l["name"],
+                                             F.lit("value"), raw_text(l["v"]))),
+        lambda d: d["value"].isNotNull()))
+    ev = ev.withColumn("_dims", sorted_dims)
+    # Two paths can give one column name (Context.Os and Context_Os); the
+    # smallest value under a name is kept so the name is a unique map key.
+    dims = F.filter(F.col("_dims"), lambda d, i: (i == 0) | (
+        d["name"] != F.element_at(F.col("_dims"), i)["name"]))
+    measures = F.transform(F.filter(lv, lambda l: role(l) == "measure"), lambda l: item(
+        "measure", l["name"],
+        _number_as(l["v"], role_map[l["name"]]["data_type"], l["name"].startswith("Metadata_")),
+        F.lit(None).cast("string")))
+    ids = F.array(*[item("distinct", F.lit(n), F.lit(None).cast("double"),
+                         raw_text(J.member(F.col("ev"), *p)))
+                    for n, p in IDENTITY_COLUMNS])
+    count_item = F.array(item("count", F.lit("event_count"), F.lit(None).cast("double"),
+                              F.lit(None).cast("string")))
+
+    def metric_item(m: Column) -> Column:
+        v = field_value(F.col("ev"), m["field_name"])
+        return item("metric", F.concat(F.lit("Metadata_"), m["field_name"], F.lit("_"),
+                                       m["function"]),
+                    J.as_number_or_numeric_text(v), raw_text(v))
+
+    metric_items = F.transform(F.coalesce(F.col("metrics"), F.array()), metric_item)
+    items = F.concat(count_item.cast(f"array<{LONG_ITEM}>"), ids.cast(f"array<{LONG_ITEM}>"),
+                     measures.cast(f"array<{LONG_ITEM}>"),
+                     metric_items.cast(f"array<{LONG_ITEM}>"))
+    fn_of = F.when(F.col("kind") == "metric", F.substring_index(F.col("statistic"), "_", -1))
+    rows = ev.select(*keys, "bucket", F.col("geohash").alias("Geohash"),
+                     dims.alias("dims"), F.explode(items).alias("item"))
+    rows = rows.select(*keys, "bucket", "Geohash", "dims", F.col("item.kind").alias("kind"),
+                       F.col("item.name").alias("statistic"), F.col("item.num").alias("num"),
+                       F.col("item.text").alias("text"))
+    agg = rows.groupBy(*keys, "bucket", "Geohash", "dims", "kind", "statistic").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("num").alias("min"), F.max("num").alias("max"),
+        F.avg("num").alias("avg"), F.sum("num").alias("sum"), F.count("num").alias("count"),
+        F.count("text").alias("text_count"),
+        F.approx_count_distinct("text", identity_rsd).alias("_coarse"),
+        F.approx_count_distinct("text", metric_rsd).alias("_fine"))
+    fn = fn_of
+    value = (F.when(F.col("kind") == "count", F.col("rows").cast("double"))
+             .when(F.col("kind") == "distinct", F.col("_coarse").cast("double"))
+             .when(fn == "min", F.col("min")).when(fn == "max", F.col("max"))
+             .when(fn == "avg", F.col("avg")).when(fn == "sum", F.col("sum"))
+             .when(fn == "count", F.col("text_count").cast("double"))
+             .when(fn == "distinct", F.col("_fine").cast("double")))
+    is_measure = F.col("kind") == "measure"
+    return agg.select(
+        *keys, "bucket", "Geohash", F.map_from_entries("dims").alias("dimensions"),
+        "kind", "statistic",
+        F.when(is_measure, F.col("min")).alias("min"), F.when(is_measure, F.col("max")).alias("max"),
+        F.when(is_measure, F.col("avg")).alias("avg"), F.when(is_measure, F.col("sum")).alias("sum"),
+        F.when(is_measure, F.col("count")).alias("count"),
+        F.when(~is_measure, value).alias("value"))

@@ -18,6 +18,7 @@ from rollwise.operators.geo import locate
 from rollwise.operators.schema import (explode_leaves, infer_types, max_object_depth, role_of,
                                        value_tags)
 from rollwise.operators.tenants import configured_only, valid_metrics
+from rollwise.operators.sinks import write_partitioned
 from rollwise.session import fresh_dir
 from rollwise.sources import tables
 
@@ -27,15 +28,14 @@ STORED_EVENTS_SCHEMA = "bucket timestamp, geohash string, ev variant, tenant_id
 def store_by_tenant(spark: SparkSession, events: DataFrame, name: str) -> DataFrame:
     """Write (tenant_id, bucket, geohash, ev) partitioned by tenant; return the stored table."""
     path = f"{fresh_dir(spark, name)}/events"
-    (events.select("bucket", "geohash", "ev", "tenant_id")
-     .write.mode("overwrite").partitionBy("tenant_id").parquet(path))
+    write_partitioned(events.select("bucket", "geohash", "ev", "tenant_id"), path, ["tenant_id"])
     return spark.read.schema(STORED_EVENTS_SCHEMA).option("basePath", path).parquet(path)
 
 
 def tenant_schemas(stored: DataFrame, tenants: DataFrame,
-                   keys: tuple[str, ...] = ("tenant_id",)) -> DataFrame:
+                   keys: tuple[str, ...] = ("tenant_id",), depth: int | None = None) -> DataFrame:
     """(keys..., column_name, path, data_type, role) for every group of ``keys`` in ``stored``."""
-    depth = max_object_depth(stored)
+    depth = max_object_depth(stored) if depth is None else depth
     lv = value_tags(explode_leaves(stored, depth))
     lv = lv.select(*keys, "column_name", F.col("path").cast("array<string>").alias("path"),
                    "tag", "elem_tags")
@@ -84,43 +84,55 @@ def _stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return configured_only(ev, tables.tenants(spark, data_dir))
 
 
+def schema_driven_rollup(spark: SparkSession, events: DataFrame, tenants: DataFrame,
+                         name: str) -> DataFrame:
+    """Every tenant rolled up by its own inferred schema, in one aggregation.
+
+    The located events are written once (partitioned by tenant) and read twice:
+    once to infer each tenant's schema and roles, once to aggregate. Output is
+    long: one row per tenant, bucket, Geohash, dimension values and statistic.
+    """
+    stored = store_by_tenant(spark, events, name)
+    depth = max_object_depth(stored)
+    schema = tenant_schemas(stored, tenants, ("tenant_id",), depth)
+    return A.long_rollup(stored, A.role_maps(schema, ["tenant_id"]),
+                         A.metric_lists(valid_metrics(tenants)), ["tenant_id"], depth)
+
+
 def auto_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema-driven five-minute rollup of every configured tenant, as one wide table.
+    """Schema-driven five-minute rollup of every configured tenant.
 
-    Each tenant's rows carry its own dimension, measure and metric columns;
-    columns of other tenants are NULL.
+    Groups are tenant, bucket, Geohash and the values of every dimension
+    column of the tenant's schema; each group has one row per statistic:
+    ``event_count``, the identity distinct-count estimates, min/max/avg/sum/
+    count of each measure, and each configured metric.
     """
     tenants = tables.tenants(spark, data_dir)
-    stored = store_by_tenant(spark, _stream_events(spark, data_dir), "auto-rollup")
-    frames = tenant_fanout(stored, tenants)
-    wide = union_wide(frames)
-    if wide is None:
-        return spark.createDataFrame([], "tenant_id bigint, bucket timestamp, Geohash string, "
-                                         "event_count bigint")
-    first = ["tenant_id", "bucket", "Geohash", "event_count"]
-    return wide.select(*first, *sorted(c for c in wide.columns if c not in first))
+    return schema_driven_rollup(spark, _stream_events(spark, data_dir), tenants, "auto-rollup")
 
 
 def tenant_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One rollup per tenant present: its columns and row count, one row per tenant."""
+    """One line per tenant present: its rollup's dimension, measure and metric columns,
+    its number of rollup groups and events. Tenants without events do not appear.
+
+    Built from the single-aggregation rollup, so the per-tenant split costs no
+    extra pass; ``tenant_fanout`` gives each tenant's rollup as its own wide
+    DataFrame when a caller wants separate outputs.
+    """
     tenants = tables.tenants(spark, data_dir)
-    stored = store_by_tenant(spark, _stream_events(spark, data_dir), "tenant-fanout")
-    plans = tenant_plans(stored, tenants)
-    rows = None
-    for t, df in tenant_fanout(stored, tenants).items():
-        plan = plans[t]
-        summary = df.agg(F.count(F.lit(1)).alias("rollup_rows"),
-                         F.sum("event_count").alias("events")).select(
-            F.lit(t).cast("long").alias("tenant_id"),
-            F.array(*[F.lit(n) for n, _, _ in plan.dimensions]).cast("array<string>")
-            .alias("dimensions"),
-            F.array(*[F.lit(n) for n, _, _ in plan.measures]).cast("array<string>")
-            .alias("measures"),
-            F.array(*[F.lit(f"Metadata_{f}_{fn}") for _, f, fn in plan.metrics])
-            .cast("array<string>").alias("metrics"),
-            "rollup_rows", F.col("events").cast("long").alias("events"))
-        rows = summary if rows is None else rows.unionByName(summary)
-    return rows
+    long = schema_driven_rollup(spark, _stream_events(spark, data_dir), tenants, "tenant-fanout")
+    groups = long.filter(F.col("kind") == "count")
+    per_tenant = groups.groupBy("tenant_id").agg(
+        F.count(F.lit(1)).alias("rollup_rows"), F.sum("value").cast("long").alias("events"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.map_keys("dimensions")))))
+        .alias("dimensions"))
+    stats = long.groupBy("tenant_id").agg(
+        F.array_sort(F.collect_set(F.when(F.col("kind") == "measure", F.col("statistic"))))
+        .alias("measures"),
+        F.array_sort(F.collect_set(F.when(F.col("kind") == "metric", F.col("statistic"))))
+        .alias("metrics"))
+    return per_tenant.join(stats, "tenant_id").select(
+        "tenant_id", "dimensions", "measures", "metrics", "rollup_rows", "events")
 
 
 def file_backfill_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,10 +152,4 @@ def file_backfill_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     covered = (stream.filter(F.col("event_time").isNotNull())
                .select("tenant_id", utc_date(F.col("event_time")).alias("day")).distinct())
     gap = lines.join(covered, ["tenant_id", "day"], "left_anti")
-    stored = store_by_tenant(spark, gap, "file-backfill-rollup")
-    wide = union_wide(tenant_fanout(stored, tenants))
-    if wide is None:
-        return spark.createDataFrame([], "tenant_id bigint, bucket timestamp, Geohash string, "
-                                         "event_count bigint")
-    first = ["tenant_id", "bucket", "Geohash", "event_count"]
-    return wide.select(*first, *sorted(c for c in wide.columns if c not in first))
+    return schema_driven_rollup(spark, gap, tenants, "file-backfill-rollup")

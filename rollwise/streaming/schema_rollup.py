@@ -8,8 +8,8 @@ column never switches between dimension and measure within a day. Pins are
 stored, so a restart keeps them.
 
 Per batch there is one inference aggregate (for all tenant-days not pinned
-yet), one pin write, and one rollup write: the tenant-day rollups, each with
-its own columns, are unioned into one wide frame and written under
+yet), one pin write and one rollup aggregation for all tenant-days (see
+autorollup.long_rollup), written under
 ``rollup/destination=<prefix>-<tenant>-<yyyyMMdd>/batch_id=<n>`` with dynamic
 partition overwrite, so a replayed batch replaces its own rows.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollwise.operators import autorollup as A
+from rollwise.operators.schema import max_object_depth
 from rollwise.operators.sinks import write_partitioned
 from rollwise.operators.tenants import valid_metrics
 from rollwise.plans.autorollup import tenant_schemas
@@ -32,10 +33,6 @@ PIN_SCHEMA = ("column_name string, path array<string>, data_type string, role st
               "pinned_batch bigint, tenant_id bigint, day date")
 
 
-def destination_name(prefix: str, tenant_id: int, day) -> str:
-    return f"{prefix}-{tenant_id}-{day.strftime('%Y%m%d')}"
-
-
 def _read_pins(spark: SparkSession, pins_dir: str) -> DataFrame | None:
     try:
         return spark.read.schema(PIN_SCHEMA).option("basePath", pins_dir).parquet(pins_dir)
@@ -43,61 +40,43 @@ def _read_pins(spark: SparkSession, pins_dir: str) -> DataFrame | None:
         return None
 
 
-def _stable_types(df: DataFrame, plan: A.TenantPlan) -> DataFrame:
-    """Dimensions as text and statistics as double, so every batch writes one type per name."""
-    out = df
-    for name, _, _ in plan.dimensions:
-        out = out.withColumn(name, F.col(name).cast("string"))
-    for c in df.columns:
-        if c.endswith(("_min", "_max", "_avg", "_sum")) and c not in ("bucket",):
-            out = out.withColumn(c, F.col(c).cast("double"))
-    return out
-
-
 def schema_pinned_rollup(spark: SparkSession, source_dir: str, tenants: DataFrame,
                          ranges: DataFrame, out_dir: str, prefix: str = "rollup",
                          max_files_per_trigger: int = 1,
                          trigger: dict | None = None) -> StreamingQuery:
     """Start the per-tenant, schema-pinned five-minute rollup stream."""
     s = distinct_records(payload_stream(spark, source_dir, max_files_per_trigger))
-    metrics = [r.asDict() for r in valid_metrics(tenants).collect()]
+    metrics = A.metric_lists(valid_metrics(tenants))
     pins_dir = f"{out_dir}/pins"
+    keys = ["tenant_id", "day"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ev = batch_events(batch, tenants, ranges, ("tenant_id", "event_time", "bucket"),
                           with_ev=True).persist()
         try:
-            groups = sorted(tuple(r) for r in ev.select("tenant_id", "day").distinct().collect())
+            groups = sorted(tuple(r) for r in ev.select(*keys).distinct().collect())
             if not groups:
                 return
+            depth = max_object_depth(ev)
             pins = _read_pins(spark, pins_dir)
             have = set()
             if pins is not None:
-                have = {tuple(r) for r in pins.select("tenant_id", "day").distinct().collect()}
+                have = {tuple(r) for r in pins.select(*keys).distinct().collect()}
             missing = [g for g in groups if g not in have]
             if missing:
                 todo = spark.createDataFrame(missing, "tenant_id bigint, day date")
-                new = tenant_schemas(ev.join(F.broadcast(todo), ["tenant_id", "day"], "left_semi"),
-                                     tenants, ("tenant_id", "day"))
+                new = tenant_schemas(ev.join(F.broadcast(todo), keys, "left_semi"), tenants,
+                                     tuple(keys), depth)
                 write_partitioned(new.withColumn("pinned_batch", F.lit(batch_id).cast("long")),
-                                  pins_dir, ["tenant_id", "day"])
+                                  pins_dir, keys)
             wanted = spark.createDataFrame(groups, "tenant_id bigint, day date")
-            rows = (_read_pins(spark, pins_dir)
-                    .join(F.broadcast(wanted), ["tenant_id", "day"], "left_semi").collect())
-            by_group: dict = {}
-            for r in rows:
-                by_group.setdefault((r["tenant_id"], r["day"]), []).append(r.asDict())
-            wide = None
-            for tenant_id, day in groups:
-                plan = A.plan_from_rows(tenant_id, by_group.get((tenant_id, day), []),
-                                        [m for m in metrics if m["tenant_id"] == tenant_id])
-                part = ev.filter((F.col("tenant_id") == tenant_id) & (F.col("day") == day))
-                roll = _stable_types(A.rollup(A.typed_frame(part, plan), plan), plan)
-                roll = roll.withColumn("destination",
-                                       F.lit(destination_name(prefix, tenant_id, day)))
-                wide = roll if wide is None else wide.unionByName(roll, allowMissingColumns=True)
-            write_partitioned(wide.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                              f"{out_dir}/rollup", ["destination", "batch_id"])
+            pinned = _read_pins(spark, pins_dir).join(F.broadcast(wanted), keys, "left_semi")
+            roll = A.long_rollup(ev, A.role_maps(pinned, keys), metrics, keys, depth)
+            dest = F.concat(F.lit(prefix + "-"), F.col("tenant_id").cast("string"), F.lit("-"),
+                            F.date_format("day", "yyyyMMdd"))
+            roll = (roll.withColumn("destination", dest)
+                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
+            write_partitioned(roll, f"{out_dir}/rollup", ["destination", "batch_id"])
         finally:
             ev.unpersist()
 
@@ -110,7 +89,13 @@ def read_pins(spark: SparkSession, out_dir: str) -> DataFrame:
     return pins.select("tenant_id", "day", "column_name", "data_type", "role", "pinned_batch")
 
 
+ROLLUP_SCHEMA = ("tenant_id bigint, day date, bucket timestamp, Geohash string, "
+                 "dimensions map<string,string>, kind string, statistic string, min double, "
+                 "max double, avg double, sum double, count bigint, value double, "
+                 "destination string, batch_id bigint")
+
+
 def read_rollups(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every stored rollup row, with its destination and batch id."""
+    """Every stored rollup row (long form), with its destination and batch id."""
     path = f"{out_dir}/rollup"
-    return spark.read.option("mergeSchema", "true").option("basePath", path).parquet(path)
+    return spark.read.schema(ROLLUP_SCHEMA).option("basePath", path).parquet(path)
