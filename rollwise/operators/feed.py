@@ -9,6 +9,8 @@ narrow columns instead of the raw bytes, and copies decode to identical rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +42,21 @@ def spread_for_decode(df: DataFrame) -> DataFrame:
 
 
 def record_events(payloads: DataFrame, fields: tuple[str, ...] = (), keep: tuple[str, ...] = (),
-                  with_ev: bool = False, dedup: bool = True) -> DataFrame:
+                  with_ev: bool = False, dedup: bool = True,
+                  where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One row per event of each distinct record.
 
     Columns: shard_id, seq_no, idx, arrival_ts, then ``keep`` record columns,
     the requested ``fields`` (see events.with_fields) and optionally ``ev``.
+    ``where`` filters events before copies are dropped, so rows a job does not
+    want never reach the shuffle.
     """
     recs = spread_for_decode(payloads.select("shard_id", "seq_no", "arrival_ts", "payload", *keep))
     ev = with_fields(events_of(decode_records(recs)), *fields)
     cols = [*EVENT_KEY, "arrival_ts", *keep, *_expand(fields), *(["ev"] if with_ev else [])]
     ev = ev.select(*dict.fromkeys(cols))
+    if where is not None:
+        ev = where(ev)
     return drop_copies(ev, EVENT_KEY) if dedup else ev
 
 
@@ -78,9 +85,10 @@ def located(events: DataFrame, ranges: DataFrame, precision: int = 6) -> DataFra
 
 def located_record_events(payloads: DataFrame, ranges: DataFrame,
                           fields: tuple[str, ...] = (), keep: tuple[str, ...] = (),
-                          with_ev: bool = False) -> DataFrame:
+                          with_ev: bool = False,
+                          where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """record_events plus location; the lookup runs after copies are dropped."""
-    ev = record_events(payloads, (*fields, *GEO_INPUTS), keep, with_ev)
+    ev = record_events(payloads, (*fields, *GEO_INPUTS), keep, with_ev, where=where)
     return located(ev, ranges)
 
 

@@ -25,12 +25,15 @@ def timed_configured_events(spark: SparkSession, data_dir: str,
     """Distinct-record events of configured tenants with a parsed event time."""
     payloads = tables.payloads(spark, data_dir)
     tenants = tables.tenants(spark, data_dir)
+
+    def wanted(ev: DataFrame) -> DataFrame:
+        # Applied before copies are dropped and before the location join.
+        return configured_only(ev.filter(F.col("event_time").isNotNull()), tenants)
+
     if locate:
-        ev = feed.located_record_events(payloads, tables.ip_ranges(spark, data_dir), fields)
-    else:
-        ev = feed.record_events(payloads, fields)
-    ev = ev.filter(F.col("event_time").isNotNull())
-    return configured_only(ev, tenants)
+        return feed.located_record_events(payloads, tables.ip_ranges(spark, data_dir), fields,
+                                          where=wanted)
+    return feed.record_events(payloads, fields, where=wanted)
 
 
 def _core(spark: SparkSession, data_dir: str, time_key: str, time_col, exact: bool,
