@@ -282,3 +282,51 @@ WITH problems AS (
 )
 SELECT * FROM problems
 """
+
+
+def shard_health_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard and UTC arrival day: records, redelivered copies, bytes, events and rejects.
+
+    Shows where a stream shard redelivers after restarts, carries bad payloads
+    or runs hot. One decoding pass: each record's usable events and rejects are
+    counted from its decoded elements, then copies collapse per record.
+    """
+    recs = feed.spread_for_decode(
+        tables.payloads(spark, data_dir).select("shard_id", "seq_no", "arrival_ts", "payload"))
+    dec = decode_records(recs)
+    usable = F.size(F.filter("elements", lambda x: x["is_event"]))
+    bad = F.size(F.filter("elements", lambda x: ~x["is_event"]))
+    per_copy = dec.select(
+        "shard_id", "seq_no", utc_date(F.col("arrival_ts")).alias("day"),
+        F.octet_length("payload").alias("bytes"),
+        F.when(F.col("status") == "ok", usable).otherwise(0).alias("events"),
+        F.when(F.col("status") == "ok", bad).otherwise(1).alias("rejects"))
+    per_record = per_copy.groupBy("shard_id", "seq_no", "day", "bytes", "events", "rejects").agg(
+        F.count(F.lit(1)).alias("copies"))
+    return per_record.groupBy("shard_id", "day").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.col("copies") - 1).cast("long").alias("redelivered"),
+        F.sum("bytes").cast("long").alias("bytes"),
+        F.sum("events").cast("long").alias("events"),
+        F.sum("rejects").cast("long").alias("rejects"))
+
+
+def event_type_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event types that differ only by case or surrounding white space, per tenant.
+
+    One row per configured tenant and normalized type (trimmed, lower case):
+    the distinct spellings sent, their number and the events carrying them. A
+    row with more than one spelling is a type the rollup counts in separate
+    groups.
+    """
+    ev = feed.record_events(tables.payloads(spark, data_dir), ("tenant_id", "event_type"))
+    ev = configured_only(ev.filter(F.col("event_type").isNotNull()),
+                         tables.tenants(spark, data_dir))
+    ev = ev.withColumn("normalized",
+                       F.lower(F.regexp_replace("event_type", r"^\s+|\s+$", "")))
+    spellings = ev.groupBy("tenant_id", "normalized", "event_type").agg(
+        F.count(F.lit(1)).alias("n"))
+    return spellings.groupBy("tenant_id", "normalized").agg(
+        F.array_sort(F.collect_list("event_type")).alias("variants"),
+        F.count(F.lit(1)).alias("n_variants"),
+        F.sum("n").cast("long").alias("events"))

@@ -36,14 +36,16 @@ def local_session(app_name: str = "rollwise", cores: int | str = "*",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. Only when
-    the session names none (a local run) is a fresh temporary folder created and
-    recorded in the session, so later calls reuse it.
+    On a cluster this is the folder named by ``spark.checkpoint.dir`` (an error
+    if it is unset). Only a local session without one gets a fresh temporary
+    folder, recorded in the session so later calls reuse it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="rollwise-work-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -611,3 +611,36 @@ def backfill_ingest(d):
             M.text_of(ev.get("TargetId")), M.user_of(ev), M.locate(ev, ranges)[3],
             M.utc_day(tm) if tm else None)
     return out
+
+
+def shard_health_report(d):
+    rows = M.read(d, "payloads")
+    copies = collections.Counter((r["shard_id"], r["seq_no"]) for r in rows)
+    acc = collections.defaultdict(lambda: [0, 0, 0, 0, 0])
+    elems = collections.defaultdict(lambda: [0, 0])
+    for r, idx, kind, ev in M.record_elements(d):
+        elems[(r["shard_id"], r["seq_no"])][0 if ev is not None else 1] += 1
+    for r in M.records(d):
+        k = (r["shard_id"], r["seq_no"])
+        st, _, _ = M.decode_record(r["payload"])
+        a = acc[(r["shard_id"], M.utc_day(r["arrival_ts"]))]
+        a[0] += 1
+        a[1] += copies[k] - 1
+        a[2] += len(bytes(r["payload"]))
+        if st == "ok":
+            a[3] += elems[k][0]
+            a[4] += elems[k][1]
+        else:
+            a[4] += 1
+    return {k: tuple(v) for k, v in acc.items()}
+
+
+def event_type_variants(d):
+    conf = M.configured(d)
+    acc = collections.defaultdict(collections.Counter)
+    for r, i, ev in M.events(d):
+        t = M.tenant_of(ev)
+        et = M.text_of(ev.get("EventType"))
+        if t in conf and et is not None:
+            acc[(t, et.strip().lower())][et] += 1
+    return {k: (sorted(c), len(c), sum(c.values())) for k, c in acc.items()}

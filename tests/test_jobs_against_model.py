@@ -116,6 +116,12 @@ CASES = {
     "backfill_ingest": (backfill.backfill_ingest_job, ["file_name", "line_no", "idx"],
                         ["tenant_id", "event_time", "event_type", "target_id", "user_id",
                          "geohash", "event_day"], X.backfill_ingest, None),
+    "shard_health_report": (ingest.shard_health_report_job, ["shard_id", "day"],
+                            ["records", "redelivered", "bytes", "events", "rejects"],
+                            X.shard_health_report, None),
+    "event_type_variants": (ingest.event_type_variants_job, ["tenant_id", "normalized"],
+                            ["variants", "n_variants", "events"], X.event_type_variants,
+                            lambda v: (list(v[0]), v[1], v[2])),
 }
 
 
