@@ -644,3 +644,26 @@ def event_type_variants(d):
         if t in conf and et is not None:
             acc[(t, et.strip().lower())][et] += 1
     return {k: (sorted(c), len(c), sum(c.values())) for k, c in acc.items()}
+
+
+def _compact(v):
+    if isinstance(v, M.Num):
+        return v.text
+    if isinstance(v, list):
+        return "[" + ",".join(_compact(x) for x in v) + "]"
+    if isinstance(v, dict):
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(x)
+                              for k, x in v.items()) + "}"
+    return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+
+
+def flatten_event_fields(d):
+    out = {}
+    for r, i, ev in M.events(d):
+        pairs = list(_leaves(ev))
+        names = ["_".join(p) for p, _ in pairs]
+        if len(names) != len(set(names)):
+            continue
+        for p, v in pairs:
+            out[(*_key(r, i), "_".join(p))] = (_compact(v),)
+    return out

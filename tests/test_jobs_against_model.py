@@ -116,6 +116,8 @@ CASES = {
     "backfill_ingest": (backfill.backfill_ingest_job, ["file_name", "line_no", "idx"],
                         ["tenant_id", "event_time", "event_type", "target_id", "user_id",
                          "geohash", "event_day"], X.backfill_ingest, None),
+    "flatten_event_fields": (schema.flatten_event_fields_job, [*K, "column_name"], ["value_json"],
+                             X.flatten_event_fields, None),
     "shard_health_report": (ingest.shard_health_report_job, ["shard_id", "day"],
                             ["records", "redelivered", "bytes", "events", "rejects"],
                             X.shard_health_report, None),
