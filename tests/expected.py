@@ -667,3 +667,121 @@ def flatten_event_fields(d):
         for p, v in pairs:
             out[(*_key(r, i), "_".join(p))] = (_compact(v),)
     return out
+
+
+DROPPED = {"geolocation", "ipaddress", "processordate", "processorlatency", "timestamp",
+           "identity_installationid", "identity_applicationid"}
+
+
+def _metric_fields(d):
+    out = collections.defaultdict(set)
+    for t in M.read(d, "tenants"):
+        for m in t["metrics"] or []:
+            if m["aggregationType"] in ("min", "max", "avg", "sum", "count",
+                                        "approx_count_distinct") and (m["fieldName"] or "").strip():
+                out[t["projectId"]].add(m["fieldName"].lower())
+    return out
+
+
+def _role(name, dtype, fields):
+    low = name.lower()
+    if low in DROPPED or low.startswith("geolocation_"):
+        return "dropped"
+    if low == "projectid":
+        return "tenant"
+    if low == "eventdate":
+        return "bucket"
+    if low in ("identity_userid", "targetid"):
+        return "distinct"
+    if low.startswith("metadata_") and low[len("metadata_"):] in fields:
+        return "metric"
+    if dtype in ("bigint", "double"):
+        return "measure"
+    return "dimension"
+
+
+def column_roles(d):
+    fields = _metric_fields(d)
+    schema = tenant_schema_inference(d)
+    out = {}
+    for (t, day, name), (dtype,) in schema.items():
+        if name != "Geohash":
+            out[(t, day, name)] = (dtype, _role(name, dtype, fields[t]))
+    for t, day in {(t, day) for t, day, _ in schema}:
+        out[(t, day, "Geohash")] = ("string", "dimension")
+    return out
+
+
+def schema_drift_report(d):
+    schema = tenant_schema_inference(d)
+    days = collections.defaultdict(set)
+    cols = collections.defaultdict(dict)
+    for (t, day, name), (dtype,) in schema.items():
+        days[t].add(day)
+        cols[(t, day)][name] = dtype
+    out = {}
+    for t, ds in days.items():
+        ds = sorted(ds)
+        for prev, cur in zip(ds, ds[1:]):
+            a, b = cols[(t, prev)], cols[(t, cur)]
+            for n in set(a) | set(b):
+                if n not in a:
+                    out[(t, cur, n)] = ("added", None, b[n])
+                elif n not in b:
+                    out[(t, cur, n)] = ("removed", a[n], None)
+                elif a[n] != b[n]:
+                    out[(t, cur, n)] = ("retyped", a[n], b[n])
+    return out
+
+
+def dimension_cardinality(d):
+    conf = M.configured(d)
+    roles = column_roles(d)
+    values = collections.defaultdict(set)
+    present = collections.Counter()
+    totals = collections.Counter()
+    for r, i, ev in M.events(d):
+        t = M.tenant_of(ev)
+        if t not in conf:
+            continue
+        day = M.utc_day(r["arrival_ts"])
+        totals[(t, day)] += 1
+        seen = set()
+        for p, v in _leaves(ev):
+            name = "_".join(p)
+            if v is None:
+                continue
+            values[(t, day, name)].add(_compact(v))
+            if name not in seen:
+                present[(t, day, name)] += 1
+                seen.add(name)
+    return {(t, day, n): (len(values[(t, day, n)]), totals[(t, day)] - present[(t, day, n)])
+            for (t, day, n), (_, role) in roles.items()
+            if role == "dimension" and n != "Geohash"}
+
+
+def backfill_core_rollup(d):
+    ranges, conf = M.Ranges(d), M.configured(d)
+    acc = collections.defaultdict(list)
+    for row, i, ev in _line_events(d):
+        t, tm = M.tenant_of(ev), M.parse_time(ev.get("EventDate"))
+        if t in conf and tm is not None:
+            acc[(t, _naive(M.floor_to(tm, FIVE_MIN)), M.text_of(ev.get("EventType")),
+                 M.locate(ev, ranges)[3])].append(ev)
+    out = {}
+    for k, evs in acc.items():
+        vals = [M.value_of(e) for e in evs if M.value_of(e) is not None]
+        out[k] = (len(evs), len(vals), len({M.user_of(e) for e in evs} - {None}),
+                  len({M.text_of(e.get("TargetId")) for e in evs} - {None}))
+    return out
+
+
+def partial_bucket_merge(d):
+    ranges = M.Ranges(d)
+    acc = collections.defaultdict(lambda: [0, set()])
+    for r, i, ev, t, tm in _timed(d):
+        k = (t, _naive(M.floor_to(tm, FIVE_MIN)), M.text_of(ev.get("EventType")),
+             M.locate(ev, ranges)[3])
+        acc[k][0] += 1
+        acc[k][1].add(M.floor_to(r["arrival_ts"], 60))
+    return {k: (v[0], len(v[1])) for k, v in acc.items()}

@@ -9,7 +9,7 @@ import pytest
 
 import expected as X
 import model as M
-from rollwise.plans import backfill, ingest, metadata, rollups, schema
+from rollwise.plans import backfill, ingest, metadata, rollups, schema, sinks
 
 K = ["shard_id", "seq_no", "idx"]
 
@@ -118,6 +118,20 @@ CASES = {
                          "geohash", "event_day"], X.backfill_ingest, None),
     "flatten_event_fields": (schema.flatten_event_fields_job, [*K, "column_name"], ["value_json"],
                              X.flatten_event_fields, None),
+    "column_roles": (schema.column_roles_job, ["tenant_id", "day", "column_name"],
+                     ["data_type", "role"], X.column_roles, None),
+    "schema_drift_report": (schema.schema_drift_report_job, ["tenant_id", "day", "column_name"],
+                            ["change", "old_type", "new_type"], X.schema_drift_report, None),
+    "dimension_cardinality": (schema.dimension_cardinality_job,
+                              ["tenant_id", "day", "column_name"], ["distinct_values", "missing"],
+                              X.dimension_cardinality, None),
+    "backfill_core_rollup": (backfill.backfill_core_rollup_job,
+                             ["tenant_id", "bucket", "event_type", "geohash"],
+                             ["event_count", "value_count", "distinct_users", "distinct_targets"],
+                             X.backfill_core_rollup, None),
+    "partial_bucket_merge": (sinks.partial_bucket_merge_job,
+                             ["tenant_id", "bucket", "event_type", "geohash"],
+                             ["event_count", "partial_rows"], X.partial_bucket_merge, None),
     "shard_health_report": (ingest.shard_health_report_job, ["shard_id", "day"],
                             ["records", "redelivered", "bytes", "events", "rejects"],
                             X.shard_health_report, None),
