@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from rollwise.operators.geo import ip_lookup, range_problems
 from rollwise.operators.rollup import merge_partials, partial_rollup
 from rollwise.plans import rollups, sinks
@@ -83,3 +86,47 @@ def test_partial_rows_merge_to_whole(spark):
     merged = merge_partials(partial_rollup(df, [*keys, "batch"]), keys, count_rows_as=None)
     whole = partial_rollup(df, keys).select(*merged.columns)
     assert _sorted(merged) == _sorted(whole)
+
+
+def test_range_lookup_without_broadcast_gives_same_rows(spark, small_dir, monkeypatch):
+    from rollwise.operators import geo, joins
+    from rollwise.plans import ingest
+    want = _sorted(ingest.ip_geolocate_job(spark, small_dir))
+    monkeypatch.setattr(geo, "broadcast_if_bounded",
+                        lambda df, bound: joins.broadcast_if_bounded(df, bound, max_rows=0))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = ingest.ip_geolocate_job(spark, small_dir)
+        text = plan_text(df)
+        got = _sorted(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in text and "NestedLoopJoin" not in text
+    assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["view", "click", None]),
+                          st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False)),
+                          st.integers(0, 4)), min_size=1, max_size=30))
+def test_partial_merge_property(spark, rows):
+    t0 = dt.datetime(2024, 1, 1, 9, 0)
+    df = spark.createDataFrame([(t, t0, e, v, b) for t, e, v, b in rows],
+                               "tenant_id long, bucket timestamp, event_type string, "
+                               "value double, batch int")
+    keys = ["tenant_id", "bucket", "event_type"]
+    merged = {tuple(r[k] for k in keys): r for r in
+              merge_partials(partial_rollup(df, [*keys, "batch"]), keys, count_rows_as=None)
+              .collect()}
+    whole = {tuple(r[k] for k in keys): r for r in partial_rollup(df, keys).collect()}
+    assert set(merged) == set(whole)
+    for k, w in whole.items():
+        m = merged[k]
+        assert (m.event_count, m.value_min, m.value_max, m.value_count) == \
+            (w.event_count, w.value_min, w.value_max, w.value_count)
+        if w.value_sum is None:
+            assert m.value_sum is None
+        else:
+            assert abs(m.value_sum - w.value_sum) <= 1e-6 * max(1.0, abs(w.value_sum))
