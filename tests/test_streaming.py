@@ -57,3 +57,20 @@ def test_late_event_adds_partial_row_and_restart_resumes(spark):
     merged = {r.bucket.minute: (r.event_count, r.partial_rows)
               for r in jobs.read_merged_rollup(spark, out).collect()}
     assert merged == {0: (2, 2), 20: (2, 2)}
+
+
+def test_watermarked_rollup_writes_one_final_row(spark):
+    base = tempfile.mkdtemp(prefix="rollwise-watermark-")
+    src, out = os.path.join(base, "src"), os.path.join(base, "out")
+    tenants, ranges = tables(spark)
+    t = dt.datetime(2024, 1, 1, 9, 30)
+    land(spark, src, 1, t, [ev(1), ev(20)])
+    land(spark, src, 2, t + dt.timedelta(minutes=1), [ev(21)])
+    land(spark, src, 3, t + dt.timedelta(minutes=2), [ev(2)])
+    q = jobs.watermarked_rollup(spark, src, tenants, ranges, out)
+    q.awaitTermination()
+    rows = {r.bucket.minute: r.event_count for r in spark.read.parquet(f"{out}/rollup").collect()}
+    # 09:00 closed once the watermark passed 09:05; the 09:02 event came too late.
+    assert rows.get(0) == 1
+    # 09:20 is still open (watermark 09:16), so nothing is written for it yet.
+    assert 20 not in rows
