@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rollwise.functions import jsonvals as J
 from rollwise.operators.metadata import field_value, raw_text
+from rollwise.operators.joins import broadcast_if_bounded, counted_rows
 from rollwise.operators.rollup import IDENTITY_RSD, METRIC_RSD
 from rollwise.operators.schema import column_name, leaves
 
@@ -117,6 +118,10 @@ def rollup(typed: DataFrame, plan: TenantPlan, identity_rsd: float = IDENTITY_RS
 # --- all tenants in one aggregation ---------------------------------------------
 
 LONG_ITEM = "struct<kind: string, name: string, num: double, text: string>"
+# Largest number of per-tenant (or per-tenant-day) schema rows to broadcast;
+# each row holds a map over that tenant's columns, so the limit is lower than
+# for plain lookup rows.
+MAX_SCHEMA_ROWS = 200_000
 
 
 def role_maps(schema: DataFrame, keys: list[str]) -> DataFrame:
@@ -160,7 +165,11 @@ def long_rollup(events: DataFrame, roles: DataFrame, metrics: DataFrame, keys: l
     ``statistic`` is ``event_count``, an identity column, a measure column or
     a configured metric (``Metadata_<field>_<function>``).
     """
-    ev = events.join(F.broadcast(roles), keys).join(F.broadcast(metrics), "tenant_id", "left")
+    # Both lookups hold one row per tenant (or tenant-day); they are counted
+    # and broadcast only under the limit, else joined with a shuffle.
+    roles = broadcast_if_bounded(roles, counted_rows(roles), MAX_SCHEMA_ROWS)
+    metrics = broadcast_if_bounded(metrics, counted_rows(metrics), MAX_SCHEMA_ROWS)
+    ev = events.join(roles, keys).join(metrics, "tenant_id", "left")
     role_map = F.col("roles")
     # Leaves and dimensions are used several times, so each becomes a column
     # computed once per event.
