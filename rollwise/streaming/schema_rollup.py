@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollwise.operators import autorollup as A
+from rollwise.operators.joins import broadcast_if_bounded
 from rollwise.operators.schema import max_object_depth
 from rollwise.operators.sinks import write_partitioned
 from rollwise.operators.tenants import valid_metrics
@@ -65,12 +66,14 @@ def schema_pinned_rollup(spark: SparkSession, source_dir: str, tenants: DataFram
             missing = [g for g in groups if g not in have]
             if missing:
                 todo = spark.createDataFrame(missing, "tenant_id bigint, day date")
-                new = tenant_schemas(ev.join(F.broadcast(todo), keys, "left_semi"), tenants,
+                new = tenant_schemas(ev.join(broadcast_if_bounded(todo, len(missing)), keys,
+                                             "left_semi"), tenants,
                                      tuple(keys), depth)
                 write_partitioned(new.withColumn("pinned_batch", F.lit(batch_id).cast("long")),
                                   pins_dir, keys)
             wanted = spark.createDataFrame(groups, "tenant_id bigint, day date")
-            pinned = _read_pins(spark, pins_dir).join(F.broadcast(wanted), keys, "left_semi")
+            pinned = _read_pins(spark, pins_dir).join(
+                broadcast_if_bounded(wanted, len(groups)), keys, "left_semi")
             roll = A.long_rollup(ev, A.role_maps(pinned, keys), metrics, keys, depth)
             dest = F.concat(F.lit(prefix + "-"), F.col("tenant_id").cast("string"), F.lit("-"),
                             F.date_format("day", "yyyyMMdd"))
