@@ -43,17 +43,19 @@ def spread_for_decode(df: DataFrame) -> DataFrame:
 
 def record_events(payloads: DataFrame, fields: tuple[str, ...] = (), keep: tuple[str, ...] = (),
                   with_ev: bool = False, dedup: bool = True,
-                  where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                  where: Callable[[DataFrame], DataFrame] | None = None,
+                  arrival: bool = True) -> DataFrame:
     """One row per event of each distinct record.
 
-    Columns: shard_id, seq_no, idx, arrival_ts, then ``keep`` record columns,
-    the requested ``fields`` (see events.with_fields) and optionally ``ev``.
-    ``where`` filters events before copies are dropped, so rows a job does not
-    want never reach the shuffle.
+    Columns: shard_id, seq_no, idx, arrival_ts (unless ``arrival`` is false),
+    then ``keep`` record columns, the requested ``fields`` (see
+    events.with_fields) and optionally ``ev``. ``where`` filters events before
+    copies are dropped, so rows a job does not want never reach the shuffle.
     """
     recs = spread_for_decode(payloads.select("shard_id", "seq_no", "arrival_ts", "payload", *keep))
     ev = with_fields(events_of(decode_records(recs)), *fields)
-    cols = [*EVENT_KEY, "arrival_ts", *keep, *_expand(fields), *(["ev"] if with_ev else [])]
+    cols = [*EVENT_KEY, *(["arrival_ts"] if arrival else []), *keep, *_expand(fields),
+            *(["ev"] if with_ev else [])]
     ev = ev.select(*dict.fromkeys(cols))
     if where is not None:
         ev = where(ev)
@@ -86,9 +88,11 @@ def located(events: DataFrame, ranges: DataFrame, precision: int = 6) -> DataFra
 def located_record_events(payloads: DataFrame, ranges: DataFrame,
                           fields: tuple[str, ...] = (), keep: tuple[str, ...] = (),
                           with_ev: bool = False,
-                          where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                          where: Callable[[DataFrame], DataFrame] | None = None,
+                          arrival: bool = True) -> DataFrame:
     """record_events plus location; the lookup runs after copies are dropped."""
-    ev = record_events(payloads, (*fields, *GEO_INPUTS), keep, with_ev, where=where)
+    ev = record_events(payloads, (*fields, *GEO_INPUTS), keep, with_ev, where=where,
+                       arrival=arrival)
     return located(ev, ranges)
 
 

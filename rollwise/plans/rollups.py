@@ -32,8 +32,8 @@ def timed_configured_events(spark: SparkSession, data_dir: str,
 
     if locate:
         return feed.located_record_events(payloads, tables.ip_ranges(spark, data_dir), fields,
-                                          where=wanted)
-    return feed.record_events(payloads, fields, where=wanted)
+                                          where=wanted, arrival=False)
+    return feed.record_events(payloads, fields, where=wanted, arrival=False)
 
 
 def _core(spark: SparkSession, data_dir: str, time_key: str, time_col, exact: bool,
