@@ -97,8 +97,3 @@ def as_number_or_numeric_text(v: Column) -> Column:
     t = vtype(v)
     return (F.when(is_number_type(t), F.try_variant_get(v, "$", "double"))
             .when(t == "STRING", numeric_text_value(F.try_variant_get(v, "$", "string"))))
-
-
-def compact_json(v: Column) -> Column:
-    """The value as compact JSON text."""
-    return F.to_json(v)

@@ -21,7 +21,6 @@ from rollwise.operators.joins import broadcast_if_bounded, counted_rows
 from rollwise.operators.rollup import IDENTITY_RSD, METRIC_RSD
 from rollwise.operators.schema import column_name, leaves
 
-MEASURE_FUNCTIONS = ("min", "max", "avg", "sum", "count")
 # Identity columns always counted, with the member path they are read from.
 IDENTITY_COLUMNS = (("Identity_UserId", ["Identity", "UserId"]), ("TargetId", ["TargetId"]))
 

@@ -74,7 +74,3 @@ def merge_partials(partials: DataFrame, keys: list[str],
     if count_rows_as:
         cols.append(count_rows_as)
     return merged.select(*cols)
-
-
-ROLLUP_STAT_COLUMNS = ["event_count", "value_min", "value_max", "value_avg", "value_sum",
-                       "value_count"]

@@ -69,13 +69,6 @@ def tenant_fanout(stored: DataFrame, tenants: DataFrame) -> dict[int, DataFrame]
     return out
 
 
-def union_wide(frames: dict[int, DataFrame]) -> DataFrame | None:
-    result = None
-    for df in frames.values():
-        result = df if result is None else result.unionByName(df, allowMissingColumns=True)
-    return result
-
-
 def _stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = feed.located_record_events(tables.payloads(spark, data_dir),
                                     tables.ip_ranges(spark, data_dir),
