@@ -5,8 +5,8 @@ and the most frequent ones are encoded once each and decoded once each through a
 join of their ids with the vocabulary's pieces. Texts then only look their words
 up, in order. The table has a fixed largest size, so that it can be sent to every
 executor; words outside it (a few percent of all, since word frequencies fall
-steeply) are encoded once per batch of rows where they stand. No text and no id
-list is ever shuffled.
+steeply) are encoded by the task that meets them. No text and no id list is ever
+shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from rollwise.llm.words import segments, space_pieces
 
 TABLE_WORDS = 200_000
 FLUSH_WORDS = 500_000
+# Of the words outside the table, a task remembers so many encodings.
+OWN_WORDS = 200_000
+TEXTS_AT_ONCE = 100
 
 
 def load_tokenizer(path: str):
@@ -63,26 +66,51 @@ def text_words(text: str, special: list[str]) -> list[str]:
     return out
 
 
-def distinct_words(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:
-    """``word`` and ``uses`` over all texts, combined within each task before the shuffle."""
+def repeated_words(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:
+    """``word`` and ``uses`` of words met more than once, counted per task before the shuffle.
+
+    A task leaves out words that it met a single time; they are no candidates for
+    the table of frequent words.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         special = vocabulary(tokenizer_json)[1]
         uses: Counter = Counter()
-        flush = lambda: pa.RecordBatch.from_arrays(
-            [pa.array(list(uses), pa.string()), pa.array(list(uses.values()), pa.int64())], names=["word", "uses"])
+
+        def flush() -> pa.RecordBatch:
+            words = [word for word, n in uses.items() if n > 1]
+            found = pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.string()), pa.array([uses[word] for word in words], pa.int64())],
+                names=["word", "uses"])
+            uses.clear()
+            return found
+
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                if text:
+            for value in batch.column(0):
+                if text := value.as_py():
                     uses.update(text_words(text, special))
                 if len(uses) > FLUSH_WORDS:
                     yield flush()
-                    uses.clear()
         yield flush()
 
     parts = docs.select(text_col).mapInArrow(count, "word string, uses long")
     return parts.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
+def most_used(words: DataFrame, limit: int) -> DataFrame:
+    """The words used at least so often that no more than ``limit`` of them are left.
+
+    The bar comes from a histogram of use counts, so no task ever sorts all words.
+    """
+    coarse = F.floor(F.log2("uses") * 16).cast("int")
+    left, bar = limit, None
+    for row in words.groupBy(coarse.alias("level")).count().orderBy(F.desc("level")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        bar = row["level"]
+    return words.filter(coarse >= bar) if bar is not None else words.limit(0)
+
+
 def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
     """``word`` with its ``ids``, each encoded once."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +149,8 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     from rollwise.llm.staging import staged
 
     spark = docs.sparkSession
-    frequent = distinct_words(docs, tokenizer_json, text_col).orderBy(F.desc("uses"), "word").limit(table_words)
-    coded = staged(encode_words(frequent, tokenizer_json), "word-ids")
+    words = staged(repeated_words(docs, tokenizer_json, text_col), "word-uses")
+    coded = staged(encode_words(most_used(words, table_words), tokenizer_json), "word-ids")
     table = coded.join(decode_ids(coded, tokenizer_json, "word"), "word").select(
         "word", F.array_join("ids", ",").alias("ids"), "raw")
     known = spark.sparkContext.broadcast(
@@ -132,24 +160,28 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
         tokenizer = load_tokenizer(tokenizer_json)
         vocab, special = vocabulary(tokenizer_json)
         piece_of, shared = dict(vocab), known.value
+        own: dict[str, tuple[str, bytes]] = {}
         for batch in batches:
-            split = [text_words(text or "", special) for text in batch.column(1).to_pylist()]
-            rare = list({word for words in split for word in words if word not in shared})
-            own = {}
-            for at in range(0, len(rare), 10_000):
-                some = rare[at:at + 10_000]
-                for word, coded_word in zip(some, tokenizer.encode_batch(some, add_special_tokens=False)):
-                    own[word] = (",".join(map(str, coded_word.ids)), b"".join(map(piece_of.__getitem__, coded_word.ids)))
             counts, id_hashes, text_hashes, id_lists = [], [], [], []
-            for words in split:
-                found = [shared.get(word) or own[word] for word in words]
-                ids = ",".join([ids for ids, _ in found if ids])
-                decoded = b"".join([raw for _, raw in found]).decode("utf-8", "replace").encode("utf-8")
-                counts.append(ids.count(",") + 1 if ids else 0)
-                id_hashes.append(hashlib.sha256(ids.encode()).hexdigest())
-                text_hashes.append(hashlib.sha256(decoded).hexdigest())
-                if with_ids:
-                    id_lists.append([int(i) for i in ids.split(",")] if ids else [])
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                split = [text_words(value.as_py() or "", special)
+                         for value in batch.column(1).slice(at, TEXTS_AT_ONCE)]
+                if len(own) > OWN_WORDS:
+                    own.clear()
+                rare = list({word for words in split for word in words
+                             if word not in shared and word not in own})
+                for word, coded_word in zip(rare, tokenizer.encode_batch(rare, add_special_tokens=False)):
+                    own[word] = (",".join(map(str, coded_word.ids)),
+                                 b"".join(map(piece_of.__getitem__, coded_word.ids)))
+                for words in split:
+                    found = [shared.get(word) or own[word] for word in words]
+                    ids = ",".join([ids for ids, _ in found if ids])
+                    decoded = b"".join([raw for _, raw in found]).decode("utf-8", "replace").encode("utf-8")
+                    counts.append(ids.count(",") + 1 if ids else 0)
+                    id_hashes.append(hashlib.sha256(ids.encode()).hexdigest())
+                    text_hashes.append(hashlib.sha256(decoded).hexdigest())
+                    if with_ids:
+                        id_lists.append([int(i) for i in ids.split(",")] if ids else [])
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(id_hashes, pa.string()),
                        pa.array(text_hashes, pa.string())]
             names = [id_col, "n_tokens", "ids_sha256", "decoded_sha256"]
