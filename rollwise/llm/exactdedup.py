@@ -34,8 +34,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     lengths = (rows.groupBy("n_bytes").agg(F.count("*").alias("members"))
                .filter("members > 1").select("n_bytes"))
-    prefixes = (rows.join(lengths, "n_bytes", "left_semi")
-                .select("n_bytes", prefix)
+    prefixes = (rows.select("n_bytes", prefix).join(lengths, "n_bytes", "left_semi")
                 .groupBy("n_bytes", "prefix_hash").agg(F.count("*").alias("members"))
                 .filter("members > 1").select("n_bytes", "prefix_hash"))
     prefixes = prefixes.persist()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.llm import bpe, exactdedup, langid, sharding, tokencount, urlfilter
+from rollwise.llm import bpe, exactdedup, langid, sharding, similarity, tokencount, urlfilter
 from rollwise.llm.staging import read_table
 
 SHARDS = 40
@@ -59,3 +59,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's BPE ids and of the text decoded from them."""
     return bpe.encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of documents that share 85 % of their word 4-grams."""
+    return similarity.similar_components(read_table(spark, data_dir, "documents"), words_per_gram=4, percent=85)
