@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.llm import bpe, exactdedup, langid, sharding, similarity, tokencount, urlfilter
+from rollwise.llm import bpe, exactdedup, langid, pseudonyms, sharding, similarity, tokencount, urlfilter
 from rollwise.llm.staging import read_table
 
 SHARDS = 40
@@ -64,3 +64,9 @@ def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of documents that share 85 % of their word 4-grams."""
     return similarity.similar_components(read_table(spark, data_dir, "documents"), words_per_gram=4, percent=85)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with personal values replaced by pseudonyms of the same format."""
+    key = os.environ.get("PSEUDONYM_KEY", "change-me")
+    return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), key)
