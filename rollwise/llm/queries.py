@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.llm import bpe, exactdedup, langid, pseudonyms, sharding, similarity, tokencount, urlfilter
+from rollwise.llm import bpe, decontaminate, exactdedup, langid, pseudonyms, sharding, similarity, tokencount, urlfilter
 from rollwise.llm.staging import read_table
 
 SHARDS = 40
@@ -70,3 +70,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with personal values replaced by pseudonyms of the same format."""
     key = os.environ.get("PSEUDONYM_KEY", "change-me")
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), key)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items they hold."""
+    return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
