@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.llm import bpe, decontaminate, exactdedup, langid, pseudonyms, sharding, similarity, tokencount, urlfilter
+from rollwise.llm import bpe, decontaminate, exactdedup, langid, pseudonyms, repeats, sharding, similarity, tokencount, urlfilter
 from rollwise.llm.staging import read_table
 
 SHARDS = 40
@@ -75,3 +75,11 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items they hold."""
     return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
