@@ -122,11 +122,10 @@ def _spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """Ranges (id, digest, first, last) of window starts that occur elsewhere too.
+    """Ranges (k1, k2, first, last) of window starts that occur elsewhere too.
 
-    ``docs`` has id, digest and body (binary).
+    ``docs`` has id, body (binary) and the never-null row keys k1 and k2.
     """
-    id_type = docs.schema["id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = Anchors(length)
@@ -143,11 +142,12 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                     [batch.column(0).take(rows), batch.column(1).take(rows), *(
                         pa.array(x.astype(np.int32)) for x in (first, last, at)),
                      pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
-                    names=["id", "digest", "first", "last", "at", "anchor", "whole"])
+                    names=["k1", "k2", "first", "last", "at", "anchor", "whole"])
 
-    runs = staged(docs.mapInArrow(find, f"id {id_type}, digest long, first int, last int, at int, "
-                                        "anchor long, whole long"), "anchor-runs")
-    where = F.struct("id", "digest", "first", "last", "at")
+    long_enough = docs.filter(F.length("body") >= length).select("k1", "k2", "body")
+    runs = staged(long_enough.mapInArrow(
+        find, "k1 long, k2 int, first int, last int, at int, anchor long, whole long"), "anchor-runs")
+    where = F.struct("k1", "k2", "first", "last", "at")
     alike = runs.groupBy("anchor", "whole").agg(F.count("*").alias("equal"), F.min(where).alias("one"))
     shared = (alike.groupBy("anchor").agg(F.sum("equal").alias("all"), F.count("*").alias("kinds"))
               .filter("all > 1").select("anchor", "kinds"))
@@ -155,11 +155,13 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     settled = runs.join(alike.filter("equal > 1").select("anchor", "whole"), ["anchor", "whole"])
 
     # One run of each kind is compared with the other kinds of its anchor.
-    open_runs = alike.filter("kinds > 1").groupBy(F.col("one.id").alias("id"), F.col("one.digest").alias("digest")).agg(
+    open_runs = alike.filter("kinds > 1").groupBy(F.col("one.k1").alias("k1"), F.col("one.k2").alias("k2")).agg(
         F.collect_list(F.struct("one.first", "one.last", "one.at", "anchor")).alias("runs"))
     stretch = F.substring("body", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + length)
-    stretches = (docs.join(open_runs, ["id", "digest"]).select("id", "digest", "body", F.explode("runs").alias("run"))
-                 .select("id", "digest", "run.first", "run.at", "run.anchor", stretch.alias("part"))
+    # The id is carried along so that this join and the one that cuts the texts read
+    # the same columns: Spark then shuffles the texts once for both.
+    stretches = (docs.join(open_runs, ["k1", "k2"]).select("k1", "k2", "id", "body", F.explode("runs").alias("run"))
+                 .select("k1", "k2", "id", "run.first", "run.at", "run.anchor", stretch.alias("part"))
                  .repartition("anchor").sortWithinPartitions("anchor"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,8 +178,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             rows = pa.array(row)
             take = lambda name: table.column(name).combine_chunks().take(rows)
             return pa.RecordBatch.from_arrays(
-                [take("id"), take("digest"), pa.array(start.astype(np.int32)),
-                 pa.array((start + end - begin - 1).astype(np.int32))], names=["id", "digest", "first", "last"])
+                [take("k1"), take("k2"), pa.array(start.astype(np.int32)),
+                 pa.array((start + end - begin - 1).astype(np.int32))], names=["k1", "k2", "first", "last"])
 
         kept: list[pa.RecordBatch] = []
         for batch in batches:
@@ -192,8 +194,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         if sum(map(len, kept)):
             yield settle(pa.Table.from_batches(kept))
 
-    compared = stretches.mapInArrow(compare, f"id {id_type}, digest long, first int, last int")
-    return settled.select("id", "digest", "first", "last").union(compared)
+    compared = stretches.mapInArrow(compare, "k1 long, k2 int, first int, last int")
+    return settled.select("k1", "k2", "first", "last").union(compared)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,9 +207,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     counts as empty; texts shorter than ``length`` stay whole.
     """
     body = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(body).alias("digest"), body.alias("body"))
-    windows = repeated_windows(rows.filter(F.col("id").isNotNull() & (F.length("body") >= length)), length)
-    ranges = windows.groupBy("id", "digest").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("ranges"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), body).alias("k1"),
+                       F.hash(body).alias("k2"), body.alias("body"))
+    ranges = repeated_windows(rows, length).groupBy("k1", "k2").agg(
+        F.array_sort(F.collect_set(F.struct("first", "last"))).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,5 +232,5 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                  pa.array(kept, pa.binary())], names=[id_col, "n_bytes", "spans", "kept"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return rows.join(ranges, ["id", "digest"], "left").select("id", "body", "ranges").mapInArrow(
+    return rows.join(ranges, ["k1", "k2"], "left").select("id", "body", "ranges").mapInArrow(
         cut, f"`{id_col}` {id_type}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
