@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 WINDOW, STEP = 24, 8
 MIN_COSINE = 0.45
@@ -87,7 +88,7 @@ def topic_space(items: DataFrame, ids: dict[bytes, int], weights: np.ndarray, ra
 def item_vector(text: str | None, ids: dict[bytes, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word ids and unit-length TF-IDF weights of a passage."""
     at, uses = np.unique([ids[word] for word in plain_words(text)] or np.zeros(0, np.int64), return_counts=True)
-    values = weights[at] * uses
+    values = weights[at] * (1 + np.log(uses))
     return at, values / (np.linalg.norm(values) or 1.0)
 
 
@@ -157,12 +158,12 @@ def _search(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_
     passages = [[ids[w] for w in plain_words(r.body)] for r in rows]
     answers = [({ids[w] for w in plain_words(r.answer) if w in ids} or set(p[-ANSWER_WORDS:]))
                for r, p in zip(rows, passages)]
+    item_type = to_arrow_type(items.schema["item"].dataType)
     shared = context.broadcast((ids, topics, squares, places.astype(np.float32).T, passages, answers,
                                 [r.item for r in rows]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, topics, squares, places, passages, answers, names = shared.value
-        item_type = pa.array(names).type
         for batch in batches:
             hits = []
             for row, value in enumerate(batch.column(1)):
