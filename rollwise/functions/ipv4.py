@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly four '.'-separated groups of 1 to 3 decimal digits, nothing else.
-DOTTED_IPV4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+DOTTED_IPV4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 MAX_ADDRESS = 4294967295  # 2**32 - 1
 BLOCK_BITS = 16           # lookups join on the /16 block of an address
@@ -15,7 +15,7 @@ BLOCK_BITS = 16           # lookups join on the /16 block of an address
 def ipv4_number(text: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for valid dotted IPv4 text, else NULL."""
     parts = F.split(text, r"\.")
-    octets = [parts.getItem(i).cast("long") for i in range(4)]
+    octets = [parts.getItem(i).try_cast("long") for i in range(4)]
     in_range = octets[0] <= 255
     for o in octets[1:]:
         in_range = in_range & (o <= 255)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # Text that counts as a number in Metadata values: optional minus sign,
 # digits, optional fraction, optional exponent, nothing else.
-NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 
 def path(*names: str) -> str:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, 'T', time, optional fraction, optional zone.
 ISO_EVENT_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-                  r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
-ZONE_OFFSET = r"[+-][0-9]{2}:[0-9]{2}$"
+                  r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+ZONE_OFFSET = r"[+-][0-9]{2}:[0-9]{2}\z"
 
 FIVE_MINUTES = 300
 ONE_HOUR = 3600
@@ -26,7 +26,7 @@ ONE_DAY = 86400
 
 
 def _int(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).cast("int")
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def parse_event_time(text: Column) -> Column:
@@ -37,8 +37,8 @@ def parse_event_time(text: Column) -> Column:
         _int(text, 12, 2), _int(text, 15, 2), sec, F.lit("UTC"))
     zone = F.substring(text, -6, 6)
     has_offset = text.rlike(ZONE_OFFSET)
-    off_h = F.substring(zone, 2, 2).cast("int")
-    off_m = F.substring(zone, 5, 2).cast("int")
+    off_h = F.substring(zone, 2, 2).try_cast("int")
+    off_m = F.substring(zone, 5, 2).try_cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset = F.when(has_offset, sign * (off_h * 3600 + off_m * 60)).otherwise(F.lit(0))
     ok = (text.rlike(ISO_EVENT_TIME) & (sec < 60)

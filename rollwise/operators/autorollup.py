@@ -205,7 +205,8 @@ def long_rollup(events: DataFrame, roles: DataFrame, metrics: DataFrame, keys: l
                                        m["function"]),
                     J.as_number_or_numeric_text(v), raw_text(v))
 
-    metric_items = F.transform(F.coalesce(F.col("metrics"), F.array()), metric_item)
+    # A metric configured twice is one statistic; counting it twice would double its sums.
+    metric_items = F.array_distinct(F.transform(F.coalesce(F.col("metrics"), F.array()), metric_item))
     items = F.concat(count_item.cast(f"array<{LONG_ITEM}>"), ids.cast(f"array<{LONG_ITEM}>"),
                      measures.cast(f"array<{LONG_ITEM}>"),
                      metric_items.cast(f"array<{LONG_ITEM}>"))

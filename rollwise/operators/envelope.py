@@ -26,6 +26,9 @@ from rollwise.functions.jsonvals import is_object, json_kind, member
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                 "allowUnquotedControlChars": "false"}
 
+# A closing bracket before something that cannot follow it within one JSON value.
+CLOSES_EARLY = r"\][ \t\r\n]*[^ \t\r\n,\]}]"
+
 ELEMENT_TYPE = "array<struct<kind: string, is_event: boolean, ev: variant>>"
 
 
@@ -74,8 +77,14 @@ def decode_text(df: DataFrame, text_col: str = "text", unwrap_data: bool = True)
     With ``unwrap_data=False`` the root is always the body (archived lines).
     """
     text = F.col(text_col)
-    root = F.try_parse_json(text)
-    df = df.withColumn("_root", root)
+    # The parser stops after the first value. Inside an array, whatever follows it
+    # becomes a second element or an error; only text that closes the array itself
+    # could hide behind it, and fails inside an object.
+    df = df.withColumn("_values", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    alone = F.try_variant_get("_values", "$[1]", "variant").isNull()
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    df = df.withColumn("_root", F.when(alone & (~text.rlike(CLOSES_EARLY) | inside),
+                                       F.try_variant_get("_values", "$[0]", "variant")))
     root = F.col("_root")
 
     # Path 1: the whole record parsed.
@@ -91,6 +100,9 @@ def decode_text(df: DataFrame, text_col: str = "text", unwrap_data: bool = True)
 
     # Path 2: valid JSON that repeats a key somewhere, or not JSON at all.
     lead = _first_char(text)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT_JSON)
+    member_of = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", _STRICT_JSON)
+    text = F.when((F.size(values) == 1) & (~text.rlike(CLOSES_EARLY) | member_of.isNotNull()), values[0])
     as_array = F.from_json(text, "array<string>", _STRICT_JSON)
     as_object = F.from_json(text, "map<string,string>", _STRICT_JSON)
     if unwrap_data:
@@ -108,7 +120,7 @@ def decode_text(df: DataFrame, text_col: str = "text", unwrap_data: bool = True)
     slow_elems = _slow_elements(slow_arr)
 
     parsed = root.isNotNull()
-    status = (F.when(text.isNull(), "bad_utf8")
+    status = (F.when(F.col(text_col).isNull(), "bad_utf8")
               .when(parsed & fast_elems.isNotNull(), "ok")
               .when(parsed, "not_array")
               .when(~slow_valid, "bad_json")
@@ -131,7 +143,7 @@ def decode_text(df: DataFrame, text_col: str = "text", unwrap_data: bool = True)
         df = (df.withColumn("elements", F.when(obj_line, single).otherwise(F.col("elements")))
                 .withColumn("status", F.when(obj_line, "ok").otherwise(F.col("status")))
                 .withColumn("body_from", F.when(obj_line, "object").otherwise(F.col("body_from"))))
-    return df.drop("_root")
+    return df.drop("_root", "_values")
 
 
 def payload_text(payload: Column) -> Column:

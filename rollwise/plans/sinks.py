@@ -61,7 +61,7 @@ def event_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 SINK_ROLLUP_SCHEMA = ("bucket timestamp, event_type string, geohash string, event_count bigint, "
                       "value_min double, value_max double, value_avg double, value_sum double, "
                       "value_count bigint, distinct_users bigint, distinct_targets bigint, "
-                      "tenant_id bigint, arrival_day date")
+                      "tenant_id bigint, arrival_day date, batch_id int")
 
 
 def rollup_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +76,16 @@ def rollup_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_safe_rollup_sink_job(spark: SparkSession, data_dir: str,
-                                files_per_partition: int | None = None) -> DataFrame:
-    """Write the rollup under tenant and processing day twice; the re-run replaces its rows."""
+                                files_per_partition: int | None = None,
+                                batch_id: int = 0) -> DataFrame:
+    """Write one batch's rollup under tenant and processing day twice; the re-run replaces its rows.
+
+    The batch id is part of the destination, so other batches of the day stay.
+    """
     out_dir = fresh_dir(spark, "rollup-sink")
     for _ in range(2):
-        r = rollup_by_arrival_day(spark, data_dir)
-        write_partitioned(r, f"{out_dir}/rollup", ["tenant_id", "arrival_day"],
+        r = rollup_by_arrival_day(spark, data_dir).withColumn("batch_id", F.lit(batch_id))
+        write_partitioned(r, f"{out_dir}/rollup", ["tenant_id", "arrival_day", "batch_id"],
                           files_per_partition=files_per_partition)
     stored = read_partitioned(spark, f"{out_dir}/rollup", SINK_ROLLUP_SCHEMA)
     return stored.select("tenant_id", "arrival_day", "bucket", "event_type", "geohash",

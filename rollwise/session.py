@@ -57,6 +57,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A path under the shared work folder that no earlier run used."""
     root = checkpoint_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if "://" not in path and spark.sparkContext.master.startswith("local["):
         os.makedirs(path, exist_ok=True)
     return path

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollwise.sources.tables import PAYLOADS_SCHEMA
 
-# How far out of arrival order a record may be and still count. A record the
-# stream delivers again keeps its original arrival time, so a copy is either
-# still in the de-duplication state or older than the watermark and dropped:
-# it is never counted twice, whatever this window is.
-REDELIVERY_WINDOW = "5 minutes"
+# How long the stream service keeps records. A shard can lag behind the others by
+# this much and no more, so an older record can only be a copy of one already read.
+# Keys of records are remembered for as long: no unseen record is dropped, and no
+# copy counts twice. Set it to the retention of your stream.
+STREAM_RETENTION = "7 days"
 
 
 def payload_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1,
@@ -31,14 +31,14 @@ def payload_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return reader.load(source_dir)
 
 
-def distinct_records(stream: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
+def distinct_records(stream: DataFrame, retention: str = STREAM_RETENTION) -> DataFrame:
     """Drop records delivered more than once (same shard_id and seq_no).
 
     Copies are identical rows, arrival time included, so arrival_ts joins the
     key and bounds the state: once the watermark passes a record's arrival
     time its key is forgotten, and any later copy is dropped as late.
     """
-    return (stream.withWatermark("arrival_ts", window)
+    return (stream.withWatermark("arrival_ts", retention)
             .dropDuplicates(["shard_id", "seq_no", "arrival_ts"]))
 
 

@@ -74,3 +74,20 @@ def test_watermarked_rollup_writes_one_final_row(spark):
     assert rows.get(0) == 1
     # 09:20 is still open (watermark 09:16), so nothing is written for it yet.
     assert 20 not in rows
+
+
+def test_records_of_a_lagging_shard_count_once(spark, tmp_path):
+    from datetime import datetime
+
+    from rollwise.sources.tables import PAYLOADS_SCHEMA
+    from rollwise.streaming.source import distinct_records, payload_stream, start
+
+    def land(shard, minute, hour=10):
+        row = (hour * 60 + minute, shard, "app", datetime(2026, 3, 2, hour, minute), bytearray(b"[]"))
+        spark.createDataFrame([row], PAYLOADS_SCHEMA).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = distinct_records(payload_stream(spark, str(tmp_path / "in")))
+        start(stream.writeStream.format("parquet").option("path", str(tmp_path / "out")), str(tmp_path / "cp")).awaitTermination()
+
+    for shard, minute, hour in (("a", 0, 10), ("a", 1, 10), ("b", 50, 9), ("a", 0, 10)):
+        land(shard, minute, hour)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
