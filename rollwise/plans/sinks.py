@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollwise.functions.timeparse import utc_date
 from rollwise.operators import feed
+from rollwise.operators.events import with_fields
 from rollwise.operators.rollup import core_rollup, merge_partials, partial_rollup
 from rollwise.operators.sinks import read_partitioned, upsert_partitions, write_partitioned
 from rollwise.operators.tenants import configured_only
@@ -37,11 +38,15 @@ def ingest_events(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
     records = payloads.select("shard_id", "seq_no", "arrival_ts", "payload")
     if not records.isStreaming:
         records = records.distinct()
-    ev = feed.record_events(records, (*INGEST_FIELDS, *feed.GEO_INPUTS), with_ev=True,
-                            dedup=False)
+    return typed_events(feed.record_events(records, with_ev=True, dedup=False), ranges)
+
+
+def typed_events(events: DataFrame, ranges: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded events (event key, arrival_ts, ev) as rows of the stored events table."""
+    ev = with_fields(events, *INGEST_FIELDS, *feed.GEO_INPUTS)
     ev = ev.withColumn("event_json", F.to_json(F.col("ev"))).drop("ev")
     ev = feed.located(ev, ranges)
-    return ev.withColumn("arrival_day", utc_date(F.col("arrival_ts"))).select(*EVENT_COLUMNS)
+    return ev.withColumn("arrival_day", utc_date(F.col("arrival_ts"))).select(*EVENT_COLUMNS, *keep)
 
 
 def event_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -785,3 +785,146 @@ def partial_bucket_merge(d):
         acc[k][0] += 1
         acc[k][1].add(M.floor_to(r["arrival_ts"], 60))
     return {k: (v[0], len(v[1])) for k, v in acc.items()}
+
+
+def user_sessions(d, gap=1800):
+    visits = collections.defaultdict(list)
+    for r, i, ev, t, tm in _timed(d):
+        ident = ev.get("Identity")
+        inst = ident.get("InstallationId") if isinstance(ident, dict) else None
+        if isinstance(inst, str):
+            visits[(t, inst)].append((tm, M.text_of(ev.get("TargetId")), M.user_of(ev)))
+    out = {}
+    for key, evs in visits.items():
+        evs.sort(key=lambda e: e[0])
+        groups = []
+        for e in evs:
+            if not groups or (e[0] - groups[-1][-1][0]).total_seconds() > gap:
+                groups.append([])
+            groups[-1].append(e)
+        for g in groups:
+            users = {u for _, _, u in g} - {None}
+            out[(*key, _naive(g[0][0]))] = (_naive(g[-1][0]), len(g), len({x for _, x, _ in g} - {None}),
+                                            users.pop() if len(users) == 1 else None)
+    return out
+
+
+def user_retention(d):
+    conf, days = M.configured(d), collections.defaultdict(set)
+    for _, _, ev in M.events(d) + _line_events(d):
+        t, tm, u = M.tenant_of(ev), M.parse_time(ev.get("EventDate")), M.user_of(ev)
+        if t in conf and tm is not None and u is not None:
+            days[(t, u)].add(M.utc_day(tm))
+    cells, sizes = collections.Counter(), collections.Counter()
+    for (t, _), active in days.items():
+        sizes[(t, min(active))] += 1
+        cells.update((t, min(active), (day - min(active)).days) for day in active)
+    return {k: (n, sizes[k[:2]]) for k, n in cells.items()}
+
+
+def target_funnel(d, steps=("view", "click", "purchase")):
+    people = collections.defaultdict(list)
+    for r, i, ev, t, tm in _timed(d):
+        target, u, kind = M.text_of(ev.get("TargetId")), M.user_of(ev), M.text_of(ev.get("EventType"))
+        if target is not None and u is not None and kind is not None:
+            people[(t, target, u)].append((tm, kind.strip().lower()))
+    out = {}
+    for (t, target, _), evs in people.items():
+        since = dt.datetime.min.replace(tzinfo=dt.timezone.utc)
+        for n, step in enumerate(steps):
+            times = [tm for tm, kind in evs if kind == step and tm >= since]
+            if not times:
+                break
+            since = min(times)
+            for m, s in enumerate(steps):
+                out.setdefault((t, target, m + 1), [s, 0])
+            out[(t, target, n + 1)][1] += 1
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def complete_event_history(d):
+    classes = collections.defaultdict(list)
+    for r, i, ev in M.events(d):
+        classes[_canon(ev)].append(((0, r["arrival_ts"], r["shard_id"], r["seq_no"], i),
+                                    ("stream", f"{r['shard_id']}/{r['seq_no']}", i), ev))
+    for row, i, ev in _line_events(d):
+        classes[_canon(ev)].append(((1, None, row["file_name"], row["line_no"], i),
+                                    ("backfill", f"{row['file_name']}:{row['line_no']}", i), ev))
+    out = {}
+    for members in classes.values():
+        first = min(members, key=lambda m: (m[0][0], m[0][1] or 0, *m[0][2:]))
+        out[first[1]] = (M.tenant_of(first[2]), _naive(M.parse_time(first[2].get("EventDate"))), len(members),
+                         sum(m[0][0] == 0 for m in members))
+    return out
+
+
+def readable_objects(text):
+    """(idx, pairs) of a damaged body's whole objects, value by value with the standard parser."""
+    dec = json.JSONDecoder(object_pairs_hook=lambda p: ("pairs", p), parse_constant=M._bad_constant)
+
+    def skip(at):
+        return at + len(text[at:]) - len(text[at:].lstrip(" \t\r\n"))
+
+    def elements(at):
+        found, at = [], skip(at + 1)
+        try:
+            while True:
+                value, at = dec.raw_decode(text, at)
+                found.append(value)
+                at = skip(at)
+                if text[at:at + 1] != ",":
+                    return found
+                at = skip(at + 1)
+        except ValueError:
+            return found
+
+    def objects(values):
+        return [(i, v[1]) for i, v in enumerate(values) if isinstance(v, tuple)]
+
+    at = skip(0)
+    if text[at:at + 1] == "[":
+        return objects(elements(at))
+    if text[at:at + 1] != "{":
+        return []
+    start, at = at, skip(at + 1)
+    try:
+        while text[at:at + 1] == '"':
+            name, at = dec.raw_decode(text, at)
+            at = skip(at)
+            if text[at:at + 1] != ":":
+                return []
+            at = skip(at + 1)
+            if name == "data" and text[at:at + 1] == "[":
+                return objects(elements(at))
+            value, at = dec.raw_decode(text, at)
+            if name == "data" and value is not None:
+                named = isinstance(value, tuple) and "ProjectId" in dict(value[1])
+                return [(0, value[1])] if named else []
+            at = skip(at)
+            if text[at:at + 1] == ",":
+                at = skip(at + 1)
+        root = dec.raw_decode(text, start)[0][1]
+    except ValueError:
+        return []
+    return [(0, root)] if "ProjectId" in dict(root) else []
+
+
+def _repeats_key(v):
+    if isinstance(v, tuple):
+        names = [k for k, _ in v[1]]
+        return len(names) != len(set(names)) or any(_repeats_key(x) for _, x in v[1])
+    return isinstance(v, list) and any(_repeats_key(x) for x in v)
+
+
+def recover_rejected_events(d):
+    out = {}
+    for r in M.records(d):
+        status = M.decode_record(r["payload"])[0]
+        if status == "ok":
+            continue
+        for idx, pairs in readable_objects(bytes(r["payload"]).decode("utf-8", errors="replace")):
+            if not _repeats_key(("pairs", pairs)):
+                ev = dict(pairs)
+                out[_key(r, idx)] = (status, M.tenant_of(ev), _naive(M.parse_time(ev.get("EventDate"))),
+                                     _naive(r["arrival_ts"]))
+    return out

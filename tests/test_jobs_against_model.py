@@ -9,7 +9,8 @@ import pytest
 
 import expected as X
 import model as M
-from rollwise.plans import backfill, ingest, metadata, rollups, schema, sinks
+from rollwise.plans import (backfill, engagement, history, ingest, metadata, recovery, rollups,
+                            schema, sinks)
 
 K = ["shard_id", "seq_no", "idx"]
 
@@ -138,6 +139,18 @@ CASES = {
     "event_type_variants": (ingest.event_type_variants_job, ["tenant_id", "normalized"],
                             ["variants", "n_variants", "events"], X.event_type_variants,
                             lambda v: (list(v[0]), v[1], v[2])),
+    "user_sessions": (engagement.user_sessions_job, ["tenant_id", "installation_id", "session_start"],
+                      ["session_end", "events", "targets", "user_id"], X.user_sessions, None),
+    "user_retention": (engagement.user_retention_job, ["tenant_id", "cohort_day", "days_after"],
+                       ["users", "cohort_users"], X.user_retention, None),
+    "target_funnel": (engagement.target_funnel_job, ["tenant_id", "target", "step"],
+                      ["event_type", "users"], X.target_funnel, None),
+    "complete_event_history": (history.complete_event_history_job, ["source", "origin", "idx"],
+                               ["tenant_id", "event_time", "copies", "stream_copies"],
+                               X.complete_event_history, None),
+    "recover_rejected_events": (recovery.recover_rejected_events_job, K,
+                                ["reason", "tenant_id", "event_time", "arrival_ts"],
+                                X.recover_rejected_events, None),
 }
 
 
