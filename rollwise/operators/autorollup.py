@@ -153,7 +153,7 @@ def item(kind: str, name: Column, num: Column, text: Column) -> Column:
 
 
 def long_rollup(events: DataFrame, roles: DataFrame, metrics: DataFrame, keys: list[str],
-                depth: int, identity_rsd: float = IDENTITY_RSD,
+                identity_rsd: float = IDENTITY_RSD,
                 metric_rsd: float = METRIC_RSD) -> DataFrame:
     """Schema-driven rollup of every group of ``keys`` in one aggregation.
 
@@ -172,7 +172,7 @@ def long_rollup(events: DataFrame, roles: DataFrame, metrics: DataFrame, keys: l
     role_map = F.col("roles")
     # Leaves and dimensions are used several times, so each becomes a column
     # computed once per event.
-    ev = ev.withColumn("_lv", F.transform(leaves(F.col("ev"), depth), lambda l: F.named_struct(
+    ev = ev.withColumn("_lv", F.transform(leaves(F.col("ev")), lambda l: F.named_struct(
         F.lit("name"), column_name(l["path"]), F.lit("v"), l["v"])))
     lv = F.col("_lv")
 

@@ -15,8 +15,7 @@ from rollwise.functions.timeparse import utc_date
 from rollwise.operators import autorollup as A
 from rollwise.operators import feed
 from rollwise.operators.geo import locate
-from rollwise.operators.schema import (explode_leaves, infer_types, max_object_depth, role_of,
-                                       value_tags)
+from rollwise.operators.schema import (explode_leaves, infer_types, role_of, value_tags)
 from rollwise.operators.tenants import configured_only, valid_metrics
 from rollwise.operators.sinks import write_partitioned
 from rollwise.session import fresh_dir
@@ -33,10 +32,9 @@ def store_by_tenant(spark: SparkSession, events: DataFrame, name: str) -> DataFr
 
 
 def tenant_schemas(stored: DataFrame, tenants: DataFrame,
-                   keys: tuple[str, ...] = ("tenant_id",), depth: int | None = None) -> DataFrame:
+                   keys: tuple[str, ...] = ("tenant_id",)) -> DataFrame:
     """(keys..., column_name, path, data_type, role) for every group of ``keys`` in ``stored``."""
-    depth = max_object_depth(stored) if depth is None else depth
-    lv = value_tags(explode_leaves(stored, depth))
+    lv = value_tags(explode_leaves(stored))
     lv = lv.select(*keys, "column_name", F.col("path").cast("array<string>").alias("path"),
                    "tag", "elem_tags")
     schema = infer_types(lv, list(keys))
@@ -86,10 +84,9 @@ def schema_driven_rollup(spark: SparkSession, events: DataFrame, tenants: DataFr
     long: one row per tenant, bucket, Geohash, dimension values and statistic.
     """
     stored = store_by_tenant(spark, events, name)
-    depth = max_object_depth(stored)
-    schema = tenant_schemas(stored, tenants, ("tenant_id",), depth)
+    schema = tenant_schemas(stored, tenants, ("tenant_id",))
     return A.long_rollup(stored, A.role_maps(schema, ["tenant_id"]),
-                         A.metric_lists(valid_metrics(tenants)), ["tenant_id"], depth)
+                         A.metric_lists(valid_metrics(tenants)), ["tenant_id"])
 
 
 def auto_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,20 +126,20 @@ def tenant_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_backfill_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema-driven rollup over archive lines for tenant-days the stream lacks.
+    """The schema-driven rollup over archive lines of the days the stream did not cover.
 
-    A (tenant, event day) is covered when the stream holds any event of that
-    tenant on that day; archive events of uncovered tenant-days are rolled up.
+    The stream covers a day if it accepted records on it. Late events that mention an
+    earlier day do not make it covered, as the stream holds only a part of that day.
     """
     tenants = tables.tenants(spark, data_dir)
-    lines = feed.line_events(tables.backfill_lines(spark, data_dir),
-                             ("tenant_id", "event_time", "bucket", *feed.GEO_INPUTS),
-                             with_ev=True)
+    accepted = tables.payloads(spark, data_dir).select(utc_date(F.col("arrival_ts")).alias("day")).distinct()
+    lines = uncovered_line_events(tables.backfill_lines(spark, data_dir), accepted)
     lines = locate(lines, tables.ip_ranges(spark, data_dir), key_cols=tuple(feed.LINE_KEY))
-    lines = configured_only(lines.filter(F.col("event_time").isNotNull()), tenants)
-    lines = lines.withColumn("day", utc_date(F.col("event_time")))
-    stream = feed.record_events(tables.payloads(spark, data_dir), ("tenant_id", "event_time"))
-    covered = (stream.filter(F.col("event_time").isNotNull())
-               .select("tenant_id", utc_date(F.col("event_time")).alias("day")).distinct())
-    gap = lines.join(covered, ["tenant_id", "day"], "left_anti")
-    return schema_driven_rollup(spark, gap, tenants, "file-backfill-rollup")
+    return schema_driven_rollup(spark, configured_only(lines, tenants), tenants, "file-backfill-rollup")
+
+
+def uncovered_line_events(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Timed archive events of the UTC days that are not in ``accepted`` (one column, day)."""
+    ev = feed.line_events(lines, ("tenant_id", "event_time", "bucket", *feed.GEO_INPUTS), with_ev=True)
+    ev = ev.filter(F.col("event_time").isNotNull()).withColumn("day", utc_date(F.col("event_time")))
+    return ev.join(accepted, "day", "left_anti")

@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollwise.operators import autorollup as A
 from rollwise.operators.joins import broadcast_if_bounded
-from rollwise.operators.schema import max_object_depth
 from rollwise.operators.sinks import write_partitioned
 from rollwise.operators.tenants import valid_metrics
 from rollwise.plans.autorollup import tenant_schemas
@@ -58,7 +57,6 @@ def schema_pinned_rollup(spark: SparkSession, source_dir: str, tenants: DataFram
             groups = sorted(tuple(r) for r in ev.select(*keys).distinct().collect())
             if not groups:
                 return
-            depth = max_object_depth(ev)
             pins = _read_pins(spark, pins_dir)
             have = set()
             if pins is not None:
@@ -68,13 +66,13 @@ def schema_pinned_rollup(spark: SparkSession, source_dir: str, tenants: DataFram
                 todo = spark.createDataFrame(missing, "tenant_id bigint, day date")
                 new = tenant_schemas(ev.join(broadcast_if_bounded(todo, len(missing)), keys,
                                              "left_semi"), tenants,
-                                     tuple(keys), depth)
+                                     tuple(keys))
                 write_partitioned(new.withColumn("pinned_batch", F.lit(batch_id).cast("long")),
                                   pins_dir, keys)
             wanted = spark.createDataFrame(groups, "tenant_id bigint, day date")
             pinned = _read_pins(spark, pins_dir).join(
                 broadcast_if_bounded(wanted, len(groups)), keys, "left_semi")
-            roll = A.long_rollup(ev, A.role_maps(pinned, keys), metrics, keys, depth)
+            roll = A.long_rollup(ev, A.role_maps(pinned, keys), metrics, keys)
             dest = F.concat(F.lit(prefix + "-"), F.col("tenant_id").cast("string"), F.lit("-"),
                             F.date_format("day", "yyyyMMdd"))
             roll = (roll.withColumn("destination", dest)
