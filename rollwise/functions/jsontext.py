@@ -5,22 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollwise.functions.jsonvals import vtype
-
-_LONG_LIMIT = 9223372036854775807
+from rollwise.functions.jsonvals import is_whole_fraction
 
 
 def scalar_json(v: Column) -> Column:
     """Compact JSON text of a value, keeping a zero fraction on numbers.
 
-    A variant stores ``20417.0`` as the decimal 20417 with no fraction digits,
-    so plain ``to_json`` would print it like the integer ``20417``. Integers
-    within 64 bits are stored as BIGINT, so a scale-0 decimal inside that range
-    came from text with a fraction; it is printed with ``.0``.
+    Plain ``to_json`` would print ``20417.0`` like the integer ``20417``.
     """
     text = F.to_json(v)
-    t = vtype(v)
-    as_dec = F.try_variant_get(v, "$", "decimal(38,0)")
-    whole_float = (t.startswith("DECIMAL(") & t.endswith(",0)")
-                   & (F.abs(as_dec) <= F.lit(_LONG_LIMIT).cast("decimal(38,0)")))
-    return F.when(whole_float & ~text.contains("."), F.concat(text, F.lit(".0"))).otherwise(text)
+    return F.when(is_whole_fraction(v) & ~text.contains("."), F.concat(text, F.lit(".0"))).otherwise(text)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 # digits, optional fraction, optional exponent, nothing else.
 NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
+LONG_LIMIT = 9223372036854775807
+
 
 def path(*names: str) -> str:
     """A variant path for member names, quoted so any name is safe."""
@@ -81,10 +83,24 @@ def as_string(v: Column) -> Column:
     return F.when(vtype(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
+def is_whole_fraction(v: Column) -> Column:
+    """True for a number sent with a zero fraction, like ``42.0``.
+
+    A variant stores it as a decimal without fraction digits. Integers within 64 bits
+    are BIGINT, so such a decimal inside that range was not sent as an integer.
+    """
+    t = vtype(v)
+    inside = F.abs(F.try_variant_get(v, "$", "decimal(38,0)")) <= F.lit(LONG_LIMIT).cast("decimal(38,0)")
+    return t.startswith("DECIMAL(") & t.endswith(",0)") & inside
+
+
 def as_text(v: Column) -> Column:
-    """Strings as sent, numbers as their decimal text, anything else NULL."""
+    """Strings as sent, numbers as their decimal text (``42.0`` keeps its fraction), else NULL."""
     t = vtype(v)
-    return F.when((t == "STRING") | is_number_type(t), F.try_variant_get(v, "$", "string"))
+    text = F.try_variant_get(v, "$", "string")
+    return (F.when((t == "STRING") | (t == "BIGINT"), text)
+            .when(is_whole_fraction(v), F.concat(text, F.lit(".0")))
+            .when(is_number_type(t), text))
 
 
 def numeric_text_value(text: Column) -> Column:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
-                      mode: str = "overwrite", files_per_partition: int | None = None) -> None:
-    """Write parquet partitioned by ``partition_cols``, replacing only those partitions.
+                      mode: str = "overwrite", files_per_partition: int | None = None,
+                      fmt: str = "parquet") -> None:
+    """Write files of format ``fmt`` partitioned by ``partition_cols``, replacing only those partitions.
 
     ``files_per_partition`` spreads each partition over that many files (a
     shuffle on the partition columns plus a hash slot); by default a
@@ -34,12 +35,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     (out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
-        .parquet(path))
+        .format(fmt).save(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a partitioned parquet table back with its declared schema."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+def read_partitioned(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Read a partitioned table back with its declared schema."""
+    return spark.read.schema(schema).option("basePath", path).format(fmt).load(path)
 
 
 def upsert_partitions(spark: SparkSession, table_path: str, updates: DataFrame,

@@ -1,7 +1,9 @@
 """Structured Streaming jobs over the payload stream.
 
-Each function starts one streaming query reading payload files from
-``source_dir`` (capped per trigger) and writing under ``out_dir``; progress is
+Each function starts one streaming query over ``source``, a folder of payload files
+(capped per trigger) or any stream opened with ``payload_stream``, and writes under
+``out_dir``. ``output`` holds further arguments of ``write_partitioned``, such as the
+file format or the number of files per partition; progress is
 kept in ``<out_dir>/checkpoint`` so a stopped query resumes where it left
 off. Writes done inside ``foreachBatch`` are keyed by the batch id (dynamic
 partition overwrite), so a batch replayed after a failure replaces its own
@@ -34,13 +36,13 @@ def checkpoint_of(out_dir: str) -> str:
 
 # --- intake ------------------------------------------------------------------------
 
-def payload_intake(spark: SparkSession, source_dir: str, out_dir: str,
+def payload_intake(spark: SparkSession, source: str | DataFrame, out_dir: str,
                    max_files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
     """Land every record unchanged (copies included) with its payload size in bytes.
 
     The file sink commits each micro-batch exactly once through its log.
     """
-    s = payload_stream(spark, source_dir, max_files_per_trigger)
+    s = payload_stream(spark, source, max_files_per_trigger)
     s = s.withColumn("n_bytes", F.octet_length("payload").cast("int"))
     w = s.writeStream.format("parquet").option("path", f"{out_dir}/records").outputMode("append")
     return start(w, checkpoint_of(out_dir), trigger)
@@ -48,22 +50,24 @@ def payload_intake(spark: SparkSession, source_dir: str, out_dir: str,
 
 # --- event ingest ----------------------------------------------------------------------
 
-def event_ingest(spark: SparkSession, source_dir: str, ranges: DataFrame, out_dir: str,
-                 max_files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
+def event_ingest(spark: SparkSession, source: str | DataFrame, ranges: DataFrame, out_dir: str,
+                 max_files_per_trigger: int = 1, trigger: dict | None = None,
+                 output: dict | None = None) -> StreamingQuery:
     """Decode, locate and store events by tenant and arrival day; quarantine rejects.
 
     Writes ``events/`` partitioned by tenant_id, arrival_day and batch_id, and
     ``rejects/`` partitioned by batch_id.
     """
-    s = distinct_records(payload_stream(spark, source_dir, max_files_per_trigger))
+    s = distinct_records(payload_stream(spark, source, max_files_per_trigger))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             ev = ingest_events(batch, ranges).withColumn("batch_id", F.lit(batch_id))
-            write_partitioned(ev, f"{out_dir}/events", ["tenant_id", "arrival_day", "batch_id"])
+            write_partitioned(ev, f"{out_dir}/events", ["tenant_id", "arrival_day", "batch_id"],
+                              **(output or {}))
             rej = rejects(batch).withColumn("batch_id", F.lit(batch_id))
-            write_partitioned(rej, f"{out_dir}/rejects", ["batch_id"])
+            write_partitioned(rej, f"{out_dir}/rejects", ["batch_id"], **(output or {}))
         finally:
             batch.unpersist()
 
@@ -80,17 +84,18 @@ def batch_events(batch: DataFrame, tenants: DataFrame, ranges: DataFrame,
     return ev.withColumn("day", utc_date(F.col("arrival_ts")))
 
 
-def microbatch_rollup(spark: SparkSession, source_dir: str, tenants: DataFrame,
+def microbatch_rollup(spark: SparkSession, source: str | DataFrame, tenants: DataFrame,
                       ranges: DataFrame, out_dir: str, max_files_per_trigger: int = 1,
                       trigger: dict | None = None,
-                      rsd: float = IDENTITY_RSD) -> StreamingQuery:
+                      rsd: float = IDENTITY_RSD,
+                      output: dict | None = None) -> StreamingQuery:
     """Roll up each micro-batch on its own and append its partial rows.
 
     A late event adds a partial row to an old bucket; readers merge the rows.
     Rows go to ``rollup/`` under tenant_id, processing (arrival) day and
     batch_id; read them merged with ``read_merged_rollup``.
     """
-    s = distinct_records(payload_stream(spark, source_dir, max_files_per_trigger))
+    s = distinct_records(payload_stream(spark, source, max_files_per_trigger))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ev = batch_events(batch, tenants, ranges)
@@ -99,7 +104,7 @@ def microbatch_rollup(spark: SparkSession, source_dir: str, tenants: DataFrame,
             F.approx_count_distinct("user_id", rsd).alias("distinct_users_estimate"),
             F.approx_count_distinct("target_id", rsd).alias("distinct_targets_estimate"))
         write_partitioned(part.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/rollup",
-                          ["tenant_id", "day", "batch_id"])
+                          ["tenant_id", "day", "batch_id"], **(output or {}))
 
     return start(s.writeStream.foreachBatch(each), checkpoint_of(out_dir), trigger)
 
@@ -110,18 +115,18 @@ PARTIAL_SCHEMA = ("bucket timestamp, event_type string, geohash string, event_co
                   "distinct_targets_estimate bigint, tenant_id bigint, day date, batch_id bigint")
 
 
-def read_merged_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_merged_rollup(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Appended partial rows merged per key; ``partial_rows`` counts the rows merged."""
-    rows = read_partitioned(spark, f"{out_dir}/rollup", PARTIAL_SCHEMA)
+    rows = read_partitioned(spark, f"{out_dir}/rollup", PARTIAL_SCHEMA, fmt)
     return merge_partials(rows, ROLLUP_KEY)
 
 
 # --- running state ---------------------------------------------------------------------
 
-def stream_events(spark: SparkSession, source_dir: str, fields: tuple[str, ...],
+def stream_events(spark: SparkSession, source: str | DataFrame, fields: tuple[str, ...],
                   tenants: DataFrame, max_files_per_trigger: int = 1) -> DataFrame:
     """Streaming events of configured tenants from distinct records."""
-    s = distinct_records(payload_stream(spark, source_dir, max_files_per_trigger))
+    s = distinct_records(payload_stream(spark, source, max_files_per_trigger))
     ev = feed.record_events(s, fields, dedup=False)
     return configured_only(ev, tenants)
 
@@ -129,7 +134,7 @@ def stream_events(spark: SparkSession, source_dir: str, fields: tuple[str, ...],
 BUCKET_COUNTS_SCHEMA = "bucket timestamp, events bigint, tenant_id bigint, bucket_day date"
 
 
-def bucket_counts(spark: SparkSession, source_dir: str, tenants: DataFrame, out_dir: str,
+def bucket_counts(spark: SparkSession, source: str | DataFrame, tenants: DataFrame, out_dir: str,
                   max_files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
     """Running event counts per tenant and five-minute bucket, with no lateness limit.
 
@@ -137,7 +142,7 @@ def bucket_counts(spark: SparkSession, source_dir: str, tenants: DataFrame, out_
     the keys it changed with their full counts (update mode), which replace the
     stored rows of ``counts/`` (partitioned by tenant and bucket day).
     """
-    ev = stream_events(spark, source_dir, ("tenant_id", "event_time", "bucket"), tenants,
+    ev = stream_events(spark, source, ("tenant_id", "event_time", "bucket"), tenants,
                        max_files_per_trigger)
     counts = (ev.filter(F.col("event_time").isNotNull())
               .groupBy("tenant_id", "bucket").agg(F.count(F.lit(1)).alias("events")))
@@ -154,11 +159,11 @@ def bucket_counts(spark: SparkSession, source_dir: str, tenants: DataFrame, out_
 DISTINCT_USERS_SCHEMA = "events bigint, users bigint, tenant_id bigint, day date"
 
 
-def distinct_users(spark: SparkSession, source_dir: str, tenants: DataFrame, out_dir: str,
+def distinct_users(spark: SparkSession, source: str | DataFrame, tenants: DataFrame, out_dir: str,
                    rsd: float = METRIC_RSD, max_files_per_trigger: int = 1,
                    trigger: dict | None = None) -> StreamingQuery:
     """Estimated distinct users per tenant and event day, kept as sketch state."""
-    ev = stream_events(spark, source_dir, ("tenant_id", "event_time", "user_id"), tenants,
+    ev = stream_events(spark, source, ("tenant_id", "event_time", "user_id"), tenants,
                        max_files_per_trigger)
     daily = (ev.filter(F.col("event_time").isNotNull())
              .withColumn("day", utc_date(F.col("event_time")))
@@ -176,7 +181,7 @@ def distinct_users(spark: SparkSession, source_dir: str, tenants: DataFrame, out
 
 # --- watermarked rollup ------------------------------------------------------------------
 
-def watermarked_rollup(spark: SparkSession, source_dir: str, tenants: DataFrame,
+def watermarked_rollup(spark: SparkSession, source: str | DataFrame, tenants: DataFrame,
                        ranges: DataFrame, out_dir: str, lateness: str = "5 minutes",
                        rsd: float = IDENTITY_RSD, max_files_per_trigger: int = 1,
                        trigger: dict | None = None) -> StreamingQuery:
@@ -186,7 +191,7 @@ def watermarked_rollup(spark: SparkSession, source_dir: str, tenants: DataFrame,
     dropped; a bucket is written once, when the watermark passes its end
     (append mode, exactly-once file sink).
     """
-    s = payload_stream(spark, source_dir, max_files_per_trigger)
+    s = payload_stream(spark, source, max_files_per_trigger)
     ev = feed.record_events(s, (*ROLLUP_FIELDS, *feed.GEO_INPUTS), dedup=False)
     ev = ev.filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
     # One watermark per query: copies of a record are dropped on the event key

@@ -40,12 +40,13 @@ def _read_pins(spark: SparkSession, pins_dir: str) -> DataFrame | None:
         return None
 
 
-def schema_pinned_rollup(spark: SparkSession, source_dir: str, tenants: DataFrame,
+def schema_pinned_rollup(spark: SparkSession, source: str | DataFrame, tenants: DataFrame,
                          ranges: DataFrame, out_dir: str, prefix: str = "rollup",
                          max_files_per_trigger: int = 1,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None,
+                         output: dict | None = None) -> StreamingQuery:
     """Start the per-tenant, schema-pinned five-minute rollup stream."""
-    s = distinct_records(payload_stream(spark, source_dir, max_files_per_trigger))
+    s = distinct_records(payload_stream(spark, source, max_files_per_trigger))
     metrics = A.metric_lists(valid_metrics(tenants))
     pins_dir = f"{out_dir}/pins"
     keys = ["tenant_id", "day"]
@@ -77,7 +78,7 @@ def schema_pinned_rollup(spark: SparkSession, source_dir: str, tenants: DataFram
                             F.date_format("day", "yyyyMMdd"))
             roll = (roll.withColumn("destination", dest)
                     .withColumn("batch_id", F.lit(batch_id).cast("long")))
-            write_partitioned(roll, f"{out_dir}/rollup", ["destination", "batch_id"])
+            write_partitioned(roll, f"{out_dir}/rollup", ["destination", "batch_id"], **(output or {}))
         finally:
             ev.unpersist()
 
@@ -96,7 +97,7 @@ ROLLUP_SCHEMA = ("tenant_id bigint, day date, bucket timestamp, Geohash string,
                  "destination string, batch_id bigint")
 
 
-def read_rollups(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_rollups(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Every stored rollup row (long form), with its destination and batch id."""
     path = f"{out_dir}/rollup"
-    return spark.read.schema(ROLLUP_SCHEMA).option("basePath", path).parquet(path)
+    return spark.read.schema(ROLLUP_SCHEMA).option("basePath", path).format(fmt).load(path)

@@ -14,21 +14,24 @@ from rollwise.sources.tables import PAYLOADS_SCHEMA
 STREAM_RETENTION = "7 days"
 
 
-def payload_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1,
+def payload_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int = 1,
                    fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Payload records as a stream with the declared payload schema.
 
     The default source is a folder of parquet files landed by the stream's
     delivery service; ``max_files_per_trigger`` caps each micro-batch. Any
     other source format that yields the payload columns can be named in
-    ``fmt`` with its ``options``.
+    ``fmt`` with its ``options``. A stream that is already open is returned as it
+    is, so every job takes either a folder or the result of this function.
     """
+    if isinstance(source, DataFrame):
+        return source
     reader = spark.readStream.schema(PAYLOADS_SCHEMA).format(fmt)
     if fmt in ("parquet", "json", "csv", "orc", "text"):
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.load(source_dir)
+    return reader.load(source)
 
 
 def distinct_records(stream: DataFrame, retention: str = STREAM_RETENTION) -> DataFrame:
