@@ -10,7 +10,7 @@ it grows with the range table, never with the events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwise.functions.geohash import valid_coordinates, with_geohash
@@ -40,15 +40,22 @@ def range_problems(ranges: DataFrame) -> DataFrame:
 
 
 def _listed_by_block(ranges: DataFrame) -> DataFrame:
-    """Well-formed ranges, one row per /16 block they touch."""
+    """Ranges with ordered bounds, one row per /16 block they touch.
+
+    What lies below or above the address space counts as one more block on each side.
+    """
+    def block(address: Column) -> Column:
+        return F.greatest(F.lit(-1), F.least(F.lit(BLOCKS), address_block(address).cast("bigint")))
     lo, hi = F.col("ip_lo"), F.col("ip_hi")
-    ok = (lo.isNotNull() & hi.isNotNull() & (lo <= hi) & (lo >= 0) & (hi <= MAX_ADDRESS))
-    return (ranges.filter(ok)
-            .withColumn("block", F.explode(F.sequence(address_block(lo), address_block(hi)))))
+    return ranges.filter(lo <= hi).withColumn("block", F.explode(F.sequence(block(lo), block(hi))))
+
+
+def _inside_space(ranges: DataFrame) -> DataFrame:
+    return ranges.filter((F.col("ip_lo") >= 0) & (F.col("ip_hi") <= MAX_ADDRESS))
 
 
 def overlapping_ranges(ranges: DataFrame) -> DataFrame:
-    """Well-formed ranges that share an address with another range.
+    """Ranges that share an address with another range.
 
     Two ranges that overlap both contain the later range's first address, so
     they meet in that address's block; within a block, sorted by ip_lo, a range
@@ -70,8 +77,10 @@ def lookup_table(ranges: DataFrame, drop_overlaps: bool = True) -> DataFrame:
     """Ranges ready for lookup: (block, ip_lo, ip_hi, latitude, longitude).
 
     Overlapping ranges are left out so that an address matches at most one
-    range; ``range_problems`` reports them.
+    range; ``range_problems`` reports them. A range beyond the address space is
+    left out first, so it takes no other range with it.
     """
+    ranges = _inside_space(ranges)
     listed = _listed_by_block(ranges)
     if drop_overlaps:
         listed = listed.join(overlapping_ranges(ranges).select("ip_lo"), "ip_lo", "left_anti")

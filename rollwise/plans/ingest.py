@@ -278,7 +278,6 @@ WITH problems AS (
   SELECT DISTINCT a.ip_lo, a.ip_hi, 'overlap' FROM ip_ranges a JOIN ip_ranges b
     ON a.ip_lo <> b.ip_lo AND a.ip_lo <= b.ip_hi AND b.ip_lo <= a.ip_hi
   WHERE a.ip_lo <= a.ip_hi AND b.ip_lo <= b.ip_hi
-    AND a.ip_lo >= 0 AND a.ip_hi <= 4294967295 AND b.ip_lo >= 0 AND b.ip_hi <= 4294967295
 )
 SELECT * FROM problems
 """
