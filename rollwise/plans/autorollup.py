@@ -15,7 +15,7 @@ from rollwise.functions.timeparse import utc_date
 from rollwise.operators import autorollup as A
 from rollwise.operators import feed
 from rollwise.operators.geo import locate
-from rollwise.operators.schema import (explode_leaves, infer_types, role_of, value_tags)
+from rollwise.operators.schema import infer_types, with_roles
 from rollwise.operators.tenants import configured_only, valid_metrics
 from rollwise.operators.sinks import write_partitioned
 from rollwise.session import fresh_dir
@@ -34,17 +34,7 @@ def store_by_tenant(spark: SparkSession, events: DataFrame, name: str) -> DataFr
 def tenant_schemas(stored: DataFrame, tenants: DataFrame,
                    keys: tuple[str, ...] = ("tenant_id",)) -> DataFrame:
     """(keys..., column_name, path, data_type, role) for every group of ``keys`` in ``stored``."""
-    lv = value_tags(explode_leaves(stored))
-    lv = lv.select(*keys, "column_name", F.col("path").cast("array<string>").alias("path"),
-                   "tag", "elem_tags")
-    schema = infer_types(lv, list(keys))
-    fields = valid_metrics(tenants).groupBy("tenant_id").agg(
-        F.collect_set(F.lower("field_name")).alias("metric_fields"))
-    schema = schema.join(fields, "tenant_id", "left").withColumn(
-        "metric_fields", F.coalesce("metric_fields", F.array().cast("array<string>")))
-    return schema.select(*keys, "column_name", "path", "data_type",
-                         role_of(F.col("column_name"), F.col("data_type"),
-                                 F.col("metric_fields")).alias("role"))
+    return with_roles(infer_types(stored, list(keys)), tenants)
 
 
 def tenant_plans(stored: DataFrame, tenants: DataFrame) -> dict[int, A.TenantPlan]:

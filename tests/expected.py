@@ -238,8 +238,7 @@ def configured_metrics(d):
     metrics = collections.defaultdict(list)
     for t in M.read(d, "tenants"):
         for pos, m in enumerate(t["metrics"] or []):
-            if m["aggregationType"] in ("min", "max", "avg", "sum", "count",
-                                        "approx_count_distinct") and (m["fieldName"] or "").strip():
+            if (m["fieldName"] or "").strip():
                 metrics[t["projectId"]].append((pos, m["fieldName"], m["aggregationType"]))
     vals = collections.defaultdict(list)
     for r, i, ev, t, tm in _timed(d):
@@ -505,27 +504,66 @@ def _type_of(tags):
     return "string"
 
 
+def _all_nodes(v, path=()):
+    """Every member value, objects included, with its path."""
+    if path:
+        yield path, v
+    if isinstance(v, dict):
+        for k, x in v.items():
+            yield from _all_nodes(x, (*path, k))
+
+
+def _full_type(values):
+    present = [v for v in values if v is not None]
+    if present and all(isinstance(v, list) for v in present):
+        return f"array<{_full_type([e for v in present for e in v])}>"
+    return _type_of(["string" if isinstance(v, (list, dict)) else _tag(v, False) for v in present])
+
+
+def schema_of(events):
+    """{column name: type} of some events."""
+    values = collections.defaultdict(list)
+    for ev in events:
+        for p, v in _all_nodes(ev):
+            values[p].append(v)
+    mixed = {p for p, vs in values.items() if any(isinstance(v, dict) for v in vs)
+             and any(v is not None and not isinstance(v, dict) for v in vs)}
+    columns = collections.defaultdict(list)
+    for p, vs in values.items():
+        if any(p[:n] in mixed for n in range(1, len(p))):
+            continue
+        if any(isinstance(v, dict) for v in vs) and p not in mixed:
+            continue
+        # Numeric text under Metadata stands for a number.
+        columns["_".join(p)] += [M.loads("0.5") if p[0] == "Metadata" and isinstance(v, str) and M.NUMERIC.match(v)
+                                 else v for v in vs]
+    return {name: _full_type(vs) for name, vs in columns.items()}
+
+
 def tenant_schema_inference(d):
     conf = M.configured(d)
-    acc = collections.defaultdict(list)
+    groups = collections.defaultdict(list)
     for r, i, ev in M.events(d):
         t = M.tenant_of(ev)
-        if t not in conf:
-            continue
-        day = M.utc_day(r["arrival_ts"])
-        for p, v in _leaves(ev):
-            acc[(t, day, "_".join(p))].append((v, p[0] == "Metadata"))
+        if t in conf:
+            groups[(t, M.utc_day(r["arrival_ts"]))].append(ev)
+    return {(*g, name): (kind,) for g, evs in groups.items() for name, kind in schema_of(evs).items()}
+
+
+def daily_schema_pins(d, seconds=60):
+    conf, fields = M.configured(d), _metric_fields(d)
+    groups = collections.defaultdict(list)
+    for r, i, ev in M.events(d):
+        t = M.tenant_of(ev)
+        if t in conf:
+            groups[(t, M.utc_day(r["arrival_ts"]))].append((M.floor_to(r["arrival_ts"], seconds), ev))
     out = {}
-    for k, vs in acc.items():
-        tags = [_tag(v, meta) for v, meta in vs]
-        present = [t for t in tags if t is not None]
-        if present and all(t == "array" for t in present):
-            elems = [_tag(e, False) for v, _ in vs if isinstance(v, list) for e in v]
-            out[k] = (f"array<{_type_of(elems)}>",)
-        elif "array" in present:
-            out[k] = ("string",)
-        else:
-            out[k] = (_type_of(tags),)
+    for (t, day), evs in groups.items():
+        first = min(at for at, _ in evs)
+        schema = schema_of([ev for at, ev in evs if at == first])
+        for name, kind in schema.items():
+            out[(t, day, name)] = (kind, _role(name, kind, fields[t]), _naive(first))
+        out[(t, day, "Geohash")] = ("string", "dimension", _naive(first))
     return out
 
 
@@ -677,8 +715,7 @@ def _metric_fields(d):
     out = collections.defaultdict(set)
     for t in M.read(d, "tenants"):
         for m in t["metrics"] or []:
-            if m["aggregationType"] in ("min", "max", "avg", "sum", "count",
-                                        "approx_count_distinct") and (m["fieldName"] or "").strip():
+            if (m["fieldName"] or "").strip():
                 out[t["projectId"]].add(m["fieldName"].lower())
     return out
 
