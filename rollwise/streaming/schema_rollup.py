@@ -1,14 +1,14 @@
 """The whole streaming job: per-tenant rollups whose columns follow a daily pinned schema.
 
-Every micro-batch is split by tenant and processing (arrival) day. The first
-batch of a tenant's day infers that tenant's schema from its events and pins
-it in ``pins/`` (partitioned by tenant and day); later batches of the same day
-read the pin, so columns that appear mid-day wait for the next day and a
-column never switches between dimension and measure within a day. Pins are
-stored, so a restart keeps them.
-
-Per batch there is one inference aggregate (for all tenant-days not pinned
-yet), one pin write and one rollup aggregation for all tenant-days (see
+A tenant's schema of a day is that of its first interval (a minute by default) with
+an event, and holds until midnight UTC: columns that appear later wait for the next
+day, and a column never switches between dimension and measure within a day.
+
+What is stored in ``pins/`` are the kinds of values seen at each path in that first
+interval. They combine by bitwise or, so it does not matter how the interval is
+spread over micro-batches, whether a batch is replayed or the job restarted.
+
+Per batch there is one pin write and one rollup aggregation for all tenant-days (see
 autorollup.long_rollup), written under
 ``rollup/destination=<prefix>-<tenant>-<yyyyMMdd>/batch_id=<n>`` with dynamic
 partition overwrite, so a replayed batch replaces its own rows.
@@ -21,59 +21,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollwise.functions.timeparse import floor_time, utc_date
 from rollwise.operators import autorollup as A
-from rollwise.operators.joins import broadcast_if_bounded
+from rollwise.operators import feed
+from rollwise.operators.schema import column_types, merged_kinds, path_kinds, with_geohash, with_roles
 from rollwise.operators.sinks import write_partitioned
-from rollwise.operators.tenants import valid_metrics
-from rollwise.plans.autorollup import tenant_schemas
-from rollwise.streaming.jobs import batch_events, checkpoint_of
+from rollwise.operators.tenants import configured_only, valid_metrics
+from rollwise.streaming.jobs import checkpoint_of
 from rollwise.streaming.source import distinct_records, payload_stream, start
 
-PIN_SCHEMA = ("column_name string, path array<string>, data_type string, role string, "
-              "pinned_batch bigint, tenant_id bigint, day date")
+PIN_INTERVAL_SECONDS = 60
+PIN_SCHEMA = ("path array<string>, depth int, kinds int, pinned_at timestamp, "
+              "tenant_id bigint, day date, batch_id bigint")
+KEYS = ["tenant_id", "day"]
 
 
-def _read_pins(spark: SparkSession, pins_dir: str) -> DataFrame | None:
+def _stored_kinds(spark: SparkSession, out_dir: str) -> DataFrame:
+    path = f"{out_dir}/pins"
     try:
-        return spark.read.schema(PIN_SCHEMA).option("basePath", pins_dir).parquet(pins_dir)
-    except AnalysisException:
-        return None
+        return spark.read.schema(PIN_SCHEMA).option("basePath", path).parquet(path)
+    except AnalysisException:  # nothing is pinned yet
+        return spark.createDataFrame([], PIN_SCHEMA)
+
+
+def _pin(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Kinds of values that a batch adds to the pinning intervals of its tenant-days."""
+    seen = events.groupBy(*KEYS).agg(F.min("interval").alias("seen"))
+    known = stored.groupBy(*KEYS).agg(F.min("pinned_at").alias("known"))
+    first = seen.join(known, KEYS, "left").select(*KEYS, F.coalesce("known", "seen").alias("interval"))
+    keys = [*KEYS, "interval"]
+    return path_kinds(events.join(first, keys, "left_semi"), keys).withColumnRenamed("interval", "pinned_at")
 
 
 def schema_pinned_rollup(spark: SparkSession, source: str | DataFrame, tenants: DataFrame,
                          ranges: DataFrame, out_dir: str, prefix: str = "rollup",
                          max_files_per_trigger: int = 1,
                          trigger: dict | None = None,
-                         output: dict | None = None) -> StreamingQuery:
+                         output: dict | None = None,
+                         pin_seconds: int = PIN_INTERVAL_SECONDS) -> StreamingQuery:
     """Start the per-tenant, schema-pinned five-minute rollup stream."""
     s = distinct_records(payload_stream(spark, source, max_files_per_trigger))
     metrics = A.metric_lists(valid_metrics(tenants))
-    pins_dir = f"{out_dir}/pins"
-    keys = ["tenant_id", "day"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ev = batch_events(batch, tenants, ranges, ("tenant_id", "event_time", "bucket"),
-                          with_ev=True).persist()
+        ev = feed.located_record_events(batch, ranges, ("tenant_id", "event_time", "bucket"), with_ev=True)
+        ev = (configured_only(ev, tenants).withColumn("day", utc_date(F.col("arrival_ts")))
+              .withColumn("interval", floor_time(F.col("arrival_ts"), pin_seconds))).persist()
         try:
-            groups = sorted(tuple(r) for r in ev.select(*keys).distinct().collect())
-            if not groups:
+            if ev.isEmpty():
                 return
-            pins = _read_pins(spark, pins_dir)
-            have = set()
-            if pins is not None:
-                have = {tuple(r) for r in pins.select(*keys).distinct().collect()}
-            missing = [g for g in groups if g not in have]
-            if missing:
-                todo = spark.createDataFrame(missing, "tenant_id bigint, day date")
-                new = tenant_schemas(ev.join(broadcast_if_bounded(todo, len(missing)), keys,
-                                             "left_semi"), tenants,
-                                     tuple(keys))
-                write_partitioned(new.withColumn("pinned_batch", F.lit(batch_id).cast("long")),
-                                  pins_dir, keys)
-            wanted = spark.createDataFrame(groups, "tenant_id bigint, day date")
-            pinned = _read_pins(spark, pins_dir).join(
-                broadcast_if_bounded(wanted, len(groups)), keys, "left_semi")
-            roll = A.long_rollup(ev, A.role_maps(pinned, keys), metrics, keys)
+            new = _pin(ev, _stored_kinds(spark, out_dir)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            # The result depends on the table it is added to, so it is complete before the write.
+            write_partitioned(new.checkpoint(eager=True), f"{out_dir}/pins", [*KEYS, "batch_id"])
+            present = ev.select(*KEYS).distinct()
+            pinned = pinned_columns(_stored_kinds(spark, out_dir).join(present, KEYS, "left_semi"), tenants)
+            roll = A.long_rollup(ev.filter(F.col("event_time").isNotNull()), A.role_maps(pinned, KEYS), metrics, KEYS)
             dest = F.concat(F.lit(prefix + "-"), F.col("tenant_id").cast("string"), F.lit("-"),
                             F.date_format("day", "yyyyMMdd"))
             roll = (roll.withColumn("destination", dest)
@@ -85,10 +87,16 @@ def schema_pinned_rollup(spark: SparkSession, source: str | DataFrame, tenants:
     return start(s.writeStream.foreachBatch(each), checkpoint_of(out_dir), trigger)
 
 
-def read_pins(spark: SparkSession, out_dir: str) -> DataFrame:
+def pinned_columns(stored: DataFrame, tenants: DataFrame) -> DataFrame:
+    """tenant_id, day, pinned_at, column_name, data_type and role from stored kinds of values."""
+    keys = [*KEYS, "pinned_at"]
+    return with_roles(with_geohash(column_types(merged_kinds(stored, keys), keys), keys), tenants)
+
+
+def read_pins(spark: SparkSession, out_dir: str, tenants: DataFrame) -> DataFrame:
     """The pinned schemas: one row per tenant, day and column."""
-    pins = _read_pins(spark, f"{out_dir}/pins")
-    return pins.select("tenant_id", "day", "column_name", "data_type", "role", "pinned_batch")
+    pins = pinned_columns(_stored_kinds(spark, out_dir), tenants)
+    return pins.select("tenant_id", "day", "column_name", "data_type", "role", "pinned_at")
 
 
 ROLLUP_SCHEMA = ("tenant_id bigint, day date, bucket timestamp, Geohash string, "

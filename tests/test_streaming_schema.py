@@ -21,7 +21,7 @@ def test_a_schema_is_pinned_until_midnight_and_survives_a_restart(spark, tmp_pat
     for seq, arrival, event in steps:
         land(spark, src, seq, arrival, [event])
         schema_rollup.schema_pinned_rollup(spark, src, tenants, ranges, out).awaitTermination()
-    pins = schema_rollup.read_pins(spark, out).collect()
+    pins = schema_rollup.read_pins(spark, out, tenants).collect()
     assert {p.day.day for p in pins if p.column_name == "Added"} == {2}
     assert {(p.day.day, p.data_type, p.role) for p in pins if p.column_name == "Value"} == {
         (1, "double", "measure"), (2, "double", "measure")}
@@ -30,6 +30,22 @@ def test_a_schema_is_pinned_until_midnight_and_survives_a_restart(spark, tmp_pat
     assert sum(r.value for r in rolled if r.kind == "count") == 3
 
 
+def test_a_pin_does_not_depend_on_how_its_interval_is_split(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    tenants, ranges = tables(spark)
+    first = dt.datetime(2024, 1, 1, 9, 30)
+    steps = [(0, {"Value": 1, "Code": None}), (20, {"Value": 1.5, "Code": [[7]]}), (59, {"Untimed": True, "EventDate": None}),
+             (60, {"Value": "text", "Late": 1})]
+    for seconds, more in steps:
+        land(spark, src, seconds, first + dt.timedelta(seconds=seconds), [ev(1) | more])
+        schema_rollup.schema_pinned_rollup(spark, src, tenants, ranges, out).awaitTermination()
+    pins = schema_rollup.read_pins(spark, out, tenants).collect()
+    types = {p.column_name: p.data_type for p in pins}
+    assert len(pins) == len(types) and {p.pinned_at for p in pins} == {first}
+    assert (types["Value"], types["Code"], types["Untimed"]) == ("double", "array<array<bigint>>", "boolean")
+    assert "Late" not in types and types["Geohash"] == "string"
+
+
 def test_ingest_reads_and_writes_other_formats(spark, tmp_path):
     src, orc, out = str(tmp_path / "in"), str(tmp_path / "orc"), str(tmp_path / "out")
     land(spark, src, 1, dt.datetime(2024, 1, 1, 9, 30), [ev(1), ev(2) | {"TargetId": 42.0}])
