@@ -36,19 +36,37 @@ def _first_char(text: Column) -> Column:
     return F.substring(F.regexp_replace(text, r"^[ \t\r\n]+", ""), 1, 1)
 
 
-def _text_kind(s: Column) -> Column:
-    """Kind of an element given as text by the lenient reader.
+# Put before every string by mark_strings.
+MARK = "~"
+
+
+def _plain_quotes(text: Column) -> Column:
+    """JSON text in which quotation marks only delimit strings; escaped ones become codes."""
+    return F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+
+
+def mark_strings(text: Column) -> Column:
+    """JSON text whose strings, member names included, all start with MARK.
 
-    The reader hands objects and arrays back as JSON text, JSON null as NULL and
-    scalars as their bare text, so strings and numbers are told apart by syntax.
+    The lenient reader hands strings back without their quotation marks. The mark
+    tells the string ``"42"`` from the number and ``"{}"`` from an object.
     """
+    return F.regexp_replace(_plain_quotes(text), '"([^"]*)"', f'"{MARK}$1"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.replace(_plain_quotes(text), F.lit(f'"{MARK}'), F.lit('"'))
+
+
+def _text_kind(s: Column) -> Column:
+    """Kind of an element given as text by the lenient reader, its strings marked."""
     first = F.substring(s, 1, 1)
     return (F.when(s.isNull(), "null")
+            .when(first == MARK, "string")
             .when(first == "{", "object")
             .when(first == "[", "array")
             .when(s.isin("true", "false"), "boolean")
-            .when(s.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$"), "number")
-            .otherwise("string"))
+            .otherwise("number"))
 
 
 def _fast_elements(body: Column) -> Column:
@@ -61,7 +79,7 @@ def _fast_elements(body: Column) -> Column:
 def _slow_elements(arr_text: Column) -> Column:
     def one(s: Column) -> Column:
         kind = _text_kind(s)
-        parsed = F.when(kind == "object", F.try_parse_json(s))
+        parsed = F.when(kind == "object", F.try_parse_json(_unmarked(s)))
         return F.struct(kind.alias("kind"),
                         ((kind == "object") & parsed.isNotNull()).alias("is_event"),
                         parsed.alias("ev"))
@@ -100,13 +118,14 @@ def decode_text(df: DataFrame, text_col: str = "text", unwrap_data: bool = True)
 
     # Path 2: valid JSON that repeats a key somewhere, or not JSON at all.
     lead = _first_char(text)
+    text = mark_strings(text)
     values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT_JSON)
     member_of = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", _STRICT_JSON)
     text = F.when((F.size(values) == 1) & (~text.rlike(CLOSES_EARLY) | member_of.isNotNull()), values[0])
     as_array = F.from_json(text, "array<string>", _STRICT_JSON)
     as_object = F.from_json(text, "map<string,string>", _STRICT_JSON)
     if unwrap_data:
-        data_text = F.element_at(as_object, F.lit("data"))
+        data_text = F.element_at(as_object, F.lit(f"{MARK}data"))
         slow_valid = ((lead == "[") & as_array.isNotNull()) | ((lead == "{") & as_object.isNotNull())
         slow_has_data = (lead == "{") & as_object.isNotNull() & data_text.isNotNull()
         slow_arr = (F.when(slow_has_data, F.from_json(data_text, "array<string>", _STRICT_JSON))

@@ -44,15 +44,17 @@ def spread_for_decode(df: DataFrame) -> DataFrame:
 def record_events(payloads: DataFrame, fields: tuple[str, ...] = (), keep: tuple[str, ...] = (),
                   with_ev: bool = False, dedup: bool = True,
                   where: Callable[[DataFrame], DataFrame] | None = None,
-                  arrival: bool = True) -> DataFrame:
+                  arrival: bool = True, spread: bool = True) -> DataFrame:
     """One row per event of each distinct record.
 
     Columns: shard_id, seq_no, idx, arrival_ts (unless ``arrival`` is false),
     then ``keep`` record columns, the requested ``fields`` (see
     events.with_fields) and optionally ``ev``. ``where`` filters events before
     copies are dropped, so rows a job does not want never reach the shuffle.
+    Records that come out of a shuffle need no further ``spread``.
     """
-    recs = spread_for_decode(payloads.select("shard_id", "seq_no", "arrival_ts", "payload", *keep))
+    recs = payloads.select("shard_id", "seq_no", "arrival_ts", "payload", *keep)
+    recs = spread_for_decode(recs) if spread else recs
     ev = with_fields(events_of(decode_records(recs)), *fields)
     cols = [*EVENT_KEY, *(["arrival_ts"] if arrival else []), *keep, *_expand(fields),
             *(["ev"] if with_ev else [])]

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from rollwise.session import cut_lineage
+
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                       mode: str = "overwrite", files_per_partition: int | None = None,
@@ -43,40 +45,41 @@ def read_partitioned(spark: SparkSession, path: str, schema: str, fmt: str = "pa
     return spark.read.schema(schema).option("basePath", path).format(fmt).load(path)
 
 
-def upsert_partitions(spark: SparkSession, table_path: str, updates: DataFrame,
-                      keys: list[str], partition_cols: list[str], schema: str,
-                      merge) -> None:
-    """Merge ``updates`` into the table at ``table_path`` by ``keys``.
-
-    Only partitions the updates touch are read and rewritten: the touched
-    partition values (a small set, one per tenant and day in the batch) are
-    collected, the stored rows of those partitions are merged with the
-    updates by ``merge(stored_and_updates) -> merged``, and the result replaces
-    exactly those partitions. Stored rows in untouched partitions, and stored
-    rows whose key the updates do not contain, stay as they were.
+def touched_rows(spark: SparkSession, table_path: str, updates: DataFrame, partition_cols: list[str],
+                 schema: str) -> DataFrame | None:
+    """Stored rows of the partitions that ``updates`` falls into; None if there is no table yet.
+
+    The values of each partition column prune the folders to read, one list per
+    column; a semi join then keeps exactly the touched combinations.
     """
-    touched = [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
-    if not touched:
-        return
     try:
         stored = read_partitioned(spark, table_path, schema)
-    except AnalysisException:  # the table does not exist yet
-        stored = None
-    combined = updates
-    if stored is not None:
-        cond = None
-        for values in touched:
-            clause = None
-            for c, v in zip(partition_cols, values):
-                term = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-                clause = term if clause is None else clause & term
-            cond = clause if cond is None else cond | clause
-        combined = stored.filter(cond).unionByName(updates.select(*stored.columns))
-    merged = merge(combined)
+    except AnalysisException:
+        return None
+    touched = updates.select(*partition_cols).distinct()
+    for c in partition_cols:
+        values = [r[0] for r in touched.select(c).distinct().collect()]
+        known = F.col(c).isin([v for v in values if v is not None])
+        stored = stored.filter(known | F.col(c).isNull() if None in values else known)
+    same = [stored[c].eqNullSafe(touched[c]) for c in partition_cols]
+    return stored.join(touched, same, "left_semi")
+
+
+def upsert_partitions(spark: SparkSession, table_path: str, updates: DataFrame,
+                      partition_cols: list[str], schema: str, merge) -> None:
+    """Merge ``updates`` into the table at ``table_path``.
+
+    Only partitions the updates touch are read and rewritten: their stored rows are
+    merged with the updates by ``merge(stored_and_updates) -> merged``, and the result
+    replaces exactly those partitions. Stored rows in untouched partitions, and stored
+    rows whose key the updates do not contain, stay as they were.
+    """
+    updates = cut_lineage(updates)
+    stored = touched_rows(spark, table_path, updates, partition_cols, schema)
+    combined = updates if stored is None else stored.unionByName(updates.select(*stored.columns))
     # The merge reads the partitions it is about to replace, so the result is
     # materialized before the overwrite.
-    merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, table_path, partition_cols)
+    write_partitioned(cut_lineage(merge(combined)), table_path, partition_cols)
 
 
 def replace_keys(spark: SparkSession, table_path: str, updates: DataFrame, keys: list[str],
@@ -88,22 +91,10 @@ def replace_keys(spark: SparkSession, table_path: str, updates: DataFrame, keys:
     were updated are replaced, everything else is kept. Re-applying the same
     updates (a replayed batch) leaves the same table.
     """
-    touched = [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
-    if not touched:
-        return
-    try:
-        stored = read_partitioned(spark, table_path, schema)
-    except AnalysisException:
-        stored = None
+    updates = cut_lineage(updates)
+    stored = touched_rows(spark, table_path, updates, partition_cols, schema)
     combined = updates
     if stored is not None:
-        cond = None
-        for values in touched:
-            clause = None
-            for c, v in zip(partition_cols, values):
-                term = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-                clause = term if clause is None else clause & term
-            cond = clause if cond is None else cond | clause
-        kept = stored.filter(cond).join(updates.select(*keys), keys, "left_anti")
+        kept = stored.join(updates.select(*keys), keys, "left_anti")
         combined = kept.unionByName(updates.select(*stored.columns))
-    write_partitioned(combined.checkpoint(eager=True), table_path, partition_cols)
+    write_partitioned(cut_lineage(combined), table_path, partition_cols)

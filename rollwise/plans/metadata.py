@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollwise.functions.timeparse import utc_date
@@ -43,27 +43,21 @@ def metadata_key_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("data_type", dtype)
 
 
-def numeric_keys(m: DataFrame) -> DataFrame:
-    """(tenant_id, key) pairs whose every non-NULL value is numeric.
+def metadata_measure_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute statistics of each numeric Metadata key per configured tenant.
 
-    An aggregate followed by a join (rather than a window over tenant and key)
-    so a hot key is combined map-side instead of gathered into one task.
+    A key is numeric if all its values are, those of untimed events included. That is
+    decided from the statistics per bucket, so the payloads are decoded once and a hot
+    key is combined before the shuffle.
     """
-    return (m.filter("present").groupBy("tenant_id", "key")
-            .agg(F.bool_and(F.col("number").isNotNull()).alias("numeric"))
-            .filter("numeric").select("tenant_id", "key"))
-
-
-def metadata_measure_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute statistics of each numeric Metadata key per configured tenant."""
-    m = _metadata_rows(spark, data_dir, ("tenant_id", "event_time", "bucket"))
-    keys = numeric_keys(m)
-    timed = m.filter(F.col("event_time").isNotNull() & F.col("present"))
-    timed = timed.join(keys, ["tenant_id", "key"], "left_semi")
-    return timed.groupBy("tenant_id", "bucket", "key").agg(
+    m = _metadata_rows(spark, data_dir, ("tenant_id", "event_time", "bucket")).filter("present")
+    stats = m.groupBy("tenant_id", "bucket", "key").agg(
         F.min("number").alias("min_value"), F.max("number").alias("max_value"),
         F.avg("number").alias("avg_value"), F.sum("number").alias("sum_value"),
-        F.count("number").alias("count_value"))
+        F.count("number").alias("count_value"), F.count(F.lit(1)).alias("_values"))
+    all_numeric = F.bool_and(F.col("count_value") == F.col("_values")).over(Window.partitionBy("tenant_id", "key"))
+    return (stats.withColumn("_numeric", all_numeric).filter(F.col("_numeric") & F.col("bucket").isNotNull())
+            .drop("_numeric", "_values"))
 
 
 def _configured(spark: SparkSession, data_dir: str, exact: bool,

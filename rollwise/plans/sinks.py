@@ -16,7 +16,7 @@ from rollwise.operators.rollup import core_rollup, merge_partials, partial_rollu
 from rollwise.operators.sinks import read_partitioned, upsert_partitions, write_partitioned
 from rollwise.operators.tenants import configured_only
 from rollwise.plans.ingest import rejects
-from rollwise.session import fresh_dir
+from rollwise.session import cut_lineage, fresh_dir
 from rollwise.sources import tables
 
 INGEST_FIELDS = ("tenant_id", "event_time", "bucket", "event_type", "target_id", "user_id")
@@ -38,7 +38,7 @@ def ingest_events(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
     records = payloads.select("shard_id", "seq_no", "arrival_ts", "payload")
     if not records.isStreaming:
         records = records.distinct()
-    return typed_events(feed.record_events(records, with_ev=True, dedup=False), ranges)
+    return typed_events(feed.record_events(records, with_ev=True, dedup=False, spread=False), ranges)
 
 
 def typed_events(events: DataFrame, ranges: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -128,8 +128,9 @@ def rollup_upsert_job(spark: SparkSession, data_dir: str,
     ev = _partial_input(spark, data_dir)
     epoch = calendar.timegm(dt.datetime.strptime(split_at, "%Y-%m-%d %H:%M:%S").timetuple())
     cut = F.timestamp_seconds(F.lit(epoch))
-    before = partial_rollup(ev.filter(F.col("arrival_ts") < cut), ROLLUP_KEY)
-    after = partial_rollup(ev.filter(F.col("arrival_ts") >= cut), ROLLUP_KEY)
+    # Both batches come from one pass over the payloads.
+    both = cut_lineage(partial_rollup(ev.withColumn("later", F.col("arrival_ts") >= cut), [*ROLLUP_KEY, "later"]))
+    before, after = both.filter("not later").drop("later"), both.filter("later").drop("later")
     day = utc_date(F.col("bucket"))
     write_partitioned(before.withColumn("bucket_day", day), table, ["tenant_id", "bucket_day"])
 
@@ -137,7 +138,7 @@ def rollup_upsert_job(spark: SparkSession, data_dir: str,
         merged = merge_partials(rows, [*ROLLUP_KEY, "bucket_day"], count_rows_as=None)
         return merged
 
-    upsert_partitions(spark, table, after.withColumn("bucket_day", day), ROLLUP_KEY,
+    upsert_partitions(spark, table, after.withColumn("bucket_day", day),
                       ["tenant_id", "bucket_day"], STORED_PARTIAL_SCHEMA, merge)
     stored = read_partitioned(spark, table, STORED_PARTIAL_SCHEMA)
     return stored.select(*ROLLUP_KEY, "event_count", "value_min", "value_max", "value_avg",

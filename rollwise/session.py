@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every rollwise job relies on. Times are computed zone-independently,
 # but a UTC session keeps displayed timestamps and date casts unambiguous.
@@ -53,6 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and stored in the shared work folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A path under the shared work folder that no earlier run used."""
     root = checkpoint_root(spark)

@@ -27,6 +27,7 @@ from rollwise.operators import feed
 from rollwise.operators.schema import column_types, merged_kinds, path_kinds, with_geohash, with_roles
 from rollwise.operators.sinks import write_partitioned
 from rollwise.operators.tenants import configured_only, valid_metrics
+from rollwise.session import cut_lineage
 from rollwise.streaming.jobs import checkpoint_of
 from rollwise.streaming.source import distinct_records, payload_stream, start
 
@@ -72,7 +73,7 @@ def schema_pinned_rollup(spark: SparkSession, source: str | DataFrame, tenants:
                 return
             new = _pin(ev, _stored_kinds(spark, out_dir)).withColumn("batch_id", F.lit(batch_id).cast("long"))
             # The result depends on the table it is added to, so it is complete before the write.
-            write_partitioned(new.checkpoint(eager=True), f"{out_dir}/pins", [*KEYS, "batch_id"])
+            write_partitioned(cut_lineage(new), f"{out_dir}/pins", [*KEYS, "batch_id"])
             present = ev.select(*KEYS).distinct()
             pinned = pinned_columns(_stored_kinds(spark, out_dir).join(present, KEYS, "left_semi"), tenants)
             roll = A.long_rollup(ev.filter(F.col("event_time").isNotNull()), A.role_maps(pinned, KEYS), metrics, KEYS)
