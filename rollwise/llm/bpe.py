@@ -16,6 +16,7 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -161,27 +162,25 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
         vocab, special = vocabulary(tokenizer_json)
         piece_of, shared = dict(vocab), known.value
         own: dict[str, tuple[str, bytes]] = {}
-        for batch in batches:
+        # A few texts at a time, results included: their ids would otherwise outgrow the texts.
+        for batch in (part.slice(at, TEXTS_AT_ONCE) for part in batches for at in range(0, len(part), TEXTS_AT_ONCE)):
+            split = [text_words(value.as_py() or "", special) for value in batch.column(1)]
+            if len(own) > OWN_WORDS:
+                own.clear()
+            rare = list({word for words in split for word in words if word not in shared and word not in own})
+            for word, coded_word in zip(rare, tokenizer.encode_batch(rare, add_special_tokens=False)):
+                own[word] = (",".join(map(str, coded_word.ids)),
+                             b"".join(map(piece_of.__getitem__, coded_word.ids)))
             counts, id_hashes, text_hashes, id_lists = [], [], [], []
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                split = [text_words(value.as_py() or "", special)
-                         for value in batch.column(1).slice(at, TEXTS_AT_ONCE)]
-                if len(own) > OWN_WORDS:
-                    own.clear()
-                rare = list({word for words in split for word in words
-                             if word not in shared and word not in own})
-                for word, coded_word in zip(rare, tokenizer.encode_batch(rare, add_special_tokens=False)):
-                    own[word] = (",".join(map(str, coded_word.ids)),
-                                 b"".join(map(piece_of.__getitem__, coded_word.ids)))
-                for words in split:
-                    found = [shared.get(word) or own[word] for word in words]
-                    ids = ",".join([ids for ids, _ in found if ids])
-                    decoded = b"".join([raw for _, raw in found]).decode("utf-8", "replace").encode("utf-8")
-                    counts.append(ids.count(",") + 1 if ids else 0)
-                    id_hashes.append(hashlib.sha256(ids.encode()).hexdigest())
-                    text_hashes.append(hashlib.sha256(decoded).hexdigest())
-                    if with_ids:
-                        id_lists.append([int(i) for i in ids.split(",")] if ids else [])
+            for words in split:
+                found = [shared.get(word) or own[word] for word in words]
+                ids = ",".join([ids for ids, _ in found if ids])
+                decoded = b"".join([raw for _, raw in found]).decode("utf-8", "replace").encode("utf-8")
+                counts.append(ids.count(",") + 1 if ids else 0)
+                id_hashes.append(hashlib.sha256(ids.encode()).hexdigest())
+                text_hashes.append(hashlib.sha256(decoded).hexdigest())
+                if with_ids:
+                    id_lists.append(np.fromstring(ids, np.int32, sep=",") if ids else np.zeros(0, np.int32))
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(id_hashes, pa.string()),
                        pa.array(text_hashes, pa.string())]
             names = [id_col, "n_tokens", "ids_sha256", "decoded_sha256"]
