@@ -76,7 +76,8 @@ def schema_pinned_rollup(spark: SparkSession, source: str | DataFrame, tenants:
             write_partitioned(cut_lineage(new), f"{out_dir}/pins", [*KEYS, "batch_id"])
             present = ev.select(*KEYS).distinct()
             pinned = pinned_columns(_stored_kinds(spark, out_dir).join(present, KEYS, "left_semi"), tenants)
-            roll = A.long_rollup(ev.filter(F.col("event_time").isNotNull()), A.role_maps(pinned, KEYS), metrics, KEYS)
+            roles = cut_lineage(A.role_maps(pinned, KEYS))
+            roll = A.long_rollup(ev.filter(F.col("event_time").isNotNull()), roles, metrics, KEYS)
             dest = F.concat(F.lit(prefix + "-"), F.col("tenant_id").cast("string"), F.lit("-"),
                             F.date_format("day", "yyyyMMdd"))
             roll = (roll.withColumn("destination", dest)
