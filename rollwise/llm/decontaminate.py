@@ -12,20 +12,28 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 WINDOW, STEP = 24, 8
 MIN_COSINE = 0.45
-RANK, EXTRA, POWER_ROUNDS = 128, 16, 2
+# Share of its length that every passage keeps, at least, in the space of topics.
+KEPT_LENGTH = 0.95
+EXTRA, POWER_ROUNDS = 16, 2
 COPY_SHARE, PARAPHRASE_SHARE, ANSWER_SHARE = 0.8, 0.55, 0.6
 ANSWER_WORDS = 6
-# Passages compared in one pass over the documents; more take further passes.
+# Passages whose words are counted in one pass over the documents.
 BLOCK_ITEMS = 20_000
+# Passages that share a space and a search pass. Unrelated passages need a dimension each,
+# so this bounds the memory of a space; more passages take further passes.
+SPACE_ITEMS = 512
 # ASCII letters and digits and all bytes of other letters stay, the rest separates words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -54,14 +62,15 @@ def document_counts(docs: DataFrame, words: set[bytes], text_col: str) -> tuple[
     return uses.pop(None, 0), uses
 
 
-def topic_space(items: DataFrame, ids: dict[bytes, int], weights: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Right singular vectors (words by rank) of the items' TF-IDF matrix, by randomised SVD.
+def topic_space(context: SparkContext, vectors: list[tuple[np.ndarray, np.ndarray]], n_words: int) -> np.ndarray:
+    """Right singular vectors (words by rank) of the passages' TF-IDF matrix, by randomised SVD.
 
-    Every pass multiplies the rows of each partition with the current basis and adds
-    the partial products in a tree; only matrices of words by rank reach the driver.
+    The rank is the smallest at which every passage keeps ``KEPT_LENGTH`` of its length,
+    so a copy of any of them stays close to it. Every pass multiplies the rows of each
+    partition with the current basis and adds the partial products in a tree; only
+    matrices of words by rank reach the driver.
     """
-    context = items.sparkSession.sparkContext
-    rows = items.select("body").rdd.map(lambda row: item_vector(row[0], ids, weights)).cache()
+    rows = context.parallelize(vectors, min(len(vectors), context.defaultParallelism)).cache()
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
         sent = context.broadcast(basis)
@@ -75,14 +84,16 @@ def topic_space(items: DataFrame, ids: dict[bytes, int], weights: np.ndarray, ra
 
         return rows.mapPartitions(partial).treeReduce(np.add)
 
-    width = min(rank + EXTRA, len(weights))
-    basis = np.random.default_rng(11).standard_normal((len(weights), width))
+    width = min(len(vectors) + EXTRA, n_words)
+    basis = np.random.default_rng(11).standard_normal((n_words, width))
     for _ in range(POWER_ROUNDS + 1):
         basis, _ = np.linalg.qr(gram_times(basis))
     values, turn = np.linalg.eigh(basis.T @ gram_times(basis))
     rows.unpersist()
-    keep = np.argsort(-values)[:rank]
-    return basis @ turn[:, keep[values[keep] > 1e-9]]
+    order = np.argsort(-values)
+    space = basis @ turn[:, order[values[order] > 1e-9]]
+    kept = np.cumsum([(values @ space[at]) ** 2 for at, values in vectors], axis=1).min(axis=0)
+    return space[:, :np.searchsorted(kept, KEPT_LENGTH ** 2) + 1]
 
 
 def item_vector(text: str | None, ids: dict[bytes, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,31 +137,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body"), answer.alias("answer"))
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
-    found = [_search(docs, items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block), id_col, text_col, item_col)
-             for block in range(blocks)]
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
-
-
-def _search(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_col: str) -> DataFrame:
-    context = docs.sparkSession.sparkContext
     schema = (f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, `{item_col}` "
               f"{items.schema['item'].dataType.simpleString()}, cosine double, common_share double, answer_share double")
-    rows = [r for r in items.collect() if plain_words(r.body)]
-    if not rows:
-        return docs.sparkSession.createDataFrame([], schema)
+    found = []
+    for block in range(blocks):
+        part = items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
+        rows = [r for r in part.collect() if plain_words(r.body)]
+        if rows:
+            total, uses = document_counts(docs, {w for r in rows for w in plain_words(r.body)}, text_col)
+            item_type = to_arrow_type(items.schema["item"].dataType)
+            found += [_search(docs.select(id_col, text_col), rows[at:at + SPACE_ITEMS], total, uses, item_type, schema)
+                      for at in range(0, len(rows), SPACE_ITEMS)]
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
+
+
+def _search(docs: DataFrame, rows: list[Row], total: int, uses: dict[bytes, int], item_type: pa.DataType,
+            schema: str) -> DataFrame:
+    """Leaks of a few items; ``docs`` has an id and a text column, ``uses`` the documents per word."""
+    context = docs.sparkSession.sparkContext
     words = sorted({w for r in rows for w in plain_words(r.body)})
     ids = {word: i for i, word in enumerate(words)}
-    total, uses = document_counts(docs, set(words), text_col)
     weights = np.log((total + 2) / (np.array([uses.get(w, 0) for w in words]) + 1))
-    space = topic_space(items, ids, weights)
+    vectors = [item_vector(r.body, ids, weights) for r in rows]
+    space = topic_space(context, vectors, len(words))
     # One column per item: what each word of a window adds to the cosine.
-    places = np.zeros((len(rows), space.shape[1]))
-    for i, row in enumerate(rows):
-        at, values = item_vector(row.body, ids, weights)
-        places[i] = values @ space[at]
+    places = np.array([values @ space[at] for at, values in vectors])
     places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-12)
     unknown = len(words)
     topics = np.vstack([weights[:, None] * space, np.zeros(space.shape[1])]).astype(np.float32)
@@ -158,7 +169,7 @@ def _search(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_
     passages = [[ids[w] for w in plain_words(r.body)] for r in rows]
     answers = [({ids[w] for w in plain_words(r.answer) if w in ids} or set(p[-ANSWER_WORDS:]))
                for r, p in zip(rows, passages)]
-    item_type = to_arrow_type(items.schema["item"].dataType)
+    columns_out = StructType.fromDDL(schema).names
     shared = context.broadcast((ids, topics, squares, places.astype(np.float32).T, passages, answers,
                                 [r.item for r in rows]))
 
@@ -198,6 +209,6 @@ def _search(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns[0], item_type),
                  *(pa.array(c, pa.float64()) for c in columns[1:])],
-                names=[id_col, item_col, "cosine", "common_share", "answer_share"])
+                names=columns_out)
 
-    return docs.select(id_col, text_col).mapInArrow(search, schema)
+    return docs.mapInArrow(search, schema)
