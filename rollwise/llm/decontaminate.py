@@ -3,8 +3,8 @@
 Latent semantic retrieval in three steps. Benchmark passages become TF-IDF vectors,
 weighted by document counts over the whole corpus, and a randomised SVD, computed in
 parallel over the passages, gives a low-rank space of their topics. Windows of every
-document are compared with the passages by cosine in that space. What comes close is
-checked on the words themselves: the longest common subsequence has to cover most of
+document are compared by cosine in that space with passages of about their length, or
+with the parts of longer ones. What comes close is checked on the words themselves: the longest common subsequence has to cover most of
 the passage, or half of it together with the words of its answer.
 """
 
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-WINDOW, STEP = 24, 8
+# Words in a window. Passages are compared with the shortest that holds them, longer ones in parts.
+WINDOWS = (3, 6, 12, 24)
 MIN_COSINE = 0.45
 # Share of its length that every passage keeps, at least, in the space of topics.
 KEPT_LENGTH = 0.95
@@ -31,9 +32,9 @@ COPY_SHARE, PARAPHRASE_SHARE, ANSWER_SHARE = 0.8, 0.55, 0.6
 ANSWER_WORDS = 6
 # Passages whose words are counted in one pass over the documents.
 BLOCK_ITEMS = 20_000
-# Passages that share a space and a search pass. Unrelated passages need a dimension each,
-# so this bounds the memory of a space; more passages take further passes.
-SPACE_ITEMS = 512
+# Parts of passages that share a space and a search pass. Unrelated parts need a dimension
+# each, so this bounds the memory of a space; more parts take further passes.
+SPACE_PARTS = 512
 # ASCII letters and digits and all bytes of other letters stay, the rest separates words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -96,11 +97,40 @@ def topic_space(context: SparkContext, vectors: list[tuple[np.ndarray, np.ndarra
     return space[:, :np.searchsorted(kept, KEPT_LENGTH ** 2) + 1]
 
 
-def item_vector(text: str | None, ids: dict[bytes, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word ids and unit-length TF-IDF weights of a passage."""
-    at, uses = np.unique([ids[word] for word in plain_words(text)] or np.zeros(0, np.int64), return_counts=True)
+def window_parts(words: list) -> list[list]:
+    """A passage's words in equal parts that each fit into a window."""
+    n = -(-len(words) // WINDOWS[-1])
+    return [words[len(words) * i // n:len(words) * (i + 1) // n] for i in range(n)]
+
+
+def part_vector(words: list[int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word ids and unit-length TF-IDF weights of a part of a passage."""
+    at, uses = np.unique(words, return_counts=True)
     values = weights[at] * (1 + np.log(uses))
-    return at, values / (np.linalg.norm(values) or 1.0)
+    return at, values / np.linalg.norm(values)
+
+
+def near_windows(at: np.ndarray, width: int, adds: np.ndarray, squares: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """Start, part and cosine of the windows of a text that come close to a part of a passage.
+
+    ``at`` holds word ids, ``len(adds)`` for words of no passage; those lie outside the
+    space and do not count. ``adds`` is what each word adds to the product with each
+    part, ``squares`` are the squared word weights.
+    """
+    unknown, step = len(adds), width // 3
+    padded = np.append(at, np.full(width, unknown))
+    held = np.lib.stride_tricks.sliding_window_view(padded, width)[:max(1, len(at) - width + step):step]
+    near = np.flatnonzero((held < unknown).any(axis=1))
+    for first in range(0, len(near), 32):
+        rows = near[first:first + 32]
+        words, local = np.unique(held[rows], return_inverse=True)
+        cells = local.reshape(len(rows), width) + len(words) * np.arange(len(rows))[:, None]
+        uses = np.bincount(cells.ravel(), minlength=len(rows) * len(words)).reshape(len(rows), -1)
+        words = words[:np.searchsorted(words, unknown)]
+        uses = uses[:, :len(words)].astype(np.float32)
+        score = uses @ adds[words] / np.sqrt(uses @ squares[words])[:, None]
+        for row, part in zip(*np.nonzero(score >= MIN_COSINE)):
+            yield int(rows[row]) * step, int(part), float(score[row, part])
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -117,6 +147,9 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
 
 def _judge(item: list[int], answer: set[int], span: list[int]) -> tuple[float, float, bool]:
     """Common share of the item, share of its answer words present, and whether it leaked."""
+    held = set(span)
+    if sum(word in held for word in item) < PARAPHRASE_SHARE * len(item):
+        return 0.0, 0.0, False
     share = common_subsequence(item, span) / len(item)
     if share < PARAPHRASE_SHARE:
         return share, 0.0, False
@@ -146,8 +179,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         if rows:
             total, uses = document_counts(docs, {w for r in rows for w in plain_words(r.body)}, text_col)
             item_type = to_arrow_type(items.schema["item"].dataType)
-            found += [_search(docs.select(id_col, text_col), rows[at:at + SPACE_ITEMS], total, uses, item_type, schema)
-                      for at in range(0, len(rows), SPACE_ITEMS)]
+            ends = np.cumsum([len(window_parts(plain_words(r.body))) for r in rows])
+            groups = np.split(np.arange(len(rows)), np.flatnonzero(np.diff((ends - 1) // SPACE_PARTS)) + 1)
+            found += [_search(docs.select(id_col, text_col), [rows[i] for i in group], total, uses, item_type, schema)
+                      for group in groups]
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
 
 
@@ -158,23 +193,25 @@ def _search(docs: DataFrame, rows: list[Row], total: int, uses: dict[bytes, int]
     words = sorted({w for r in rows for w in plain_words(r.body)})
     ids = {word: i for i, word in enumerate(words)}
     weights = np.log((total + 2) / (np.array([uses.get(w, 0) for w in words]) + 1))
-    vectors = [item_vector(r.body, ids, weights) for r in rows]
+    passages = [[ids[w] for w in plain_words(r.body)] for r in rows]
+    parts = [(item, part) for item, passage in enumerate(passages) for part in window_parts(passage)]
+    vectors = [part_vector(part, weights) for _, part in parts]
     space = topic_space(context, vectors, len(words))
-    # One column per item: what each word of a window adds to the cosine.
     places = np.array([values @ space[at] for at, values in vectors])
     places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-12)
+    adds = ((weights[:, None] * space) @ places.T).astype(np.float32)
+    widths = np.array([min(w for w in WINDOWS if w >= len(part)) for _, part in parts])
+    owners = np.array([item for item, _ in parts])
+    searches = [(int(w), owners[widths == w].tolist(), np.ascontiguousarray(adds[:, widths == w])) for w in np.unique(widths)]
     unknown = len(words)
-    topics = np.vstack([weights[:, None] * space, np.zeros(space.shape[1])]).astype(np.float32)
-    squares = np.append(weights ** 2, np.log(total + 2) ** 2)
-    passages = [[ids[w] for w in plain_words(r.body)] for r in rows]
+    squares = (weights ** 2).astype(np.float32)
     answers = [({ids[w] for w in plain_words(r.answer) if w in ids} or set(p[-ANSWER_WORDS:]))
                for r, p in zip(rows, passages)]
     columns_out = StructType.fromDDL(schema).names
-    shared = context.broadcast((ids, topics, squares, places.astype(np.float32).T, passages, answers,
-                                [r.item for r in rows]))
+    shared = context.broadcast((ids, squares, searches, passages, answers, [r.item for r in rows]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, topics, squares, places, passages, answers, names = shared.value
+        ids, squares, searches, passages, answers, names = shared.value
         for batch in batches:
             hits = []
             for row, value in enumerate(batch.column(1)):
@@ -182,26 +219,13 @@ def _search(docs: DataFrame, rows: list[Row], total: int, uses: dict[bytes, int]
                 if not words:
                     continue
                 at = np.array(words)
-                mass = squares[at]
-                sums = np.concatenate([[0.0], np.cumsum(mass)])
-                known = np.concatenate([[0.0], np.cumsum(np.where(at == unknown, 0.0, mass))])
-                starts = np.arange(0, max(1, len(at) - WINDOW + STEP), STEP)
-                ends = np.minimum(starts + WINDOW, len(at))
-                norms = sums[ends] - sums[starts]
-                # The cosine cannot exceed the share of the window that passages know at all.
-                near = np.flatnonzero(known[ends] - known[starts] >= MIN_COSINE ** 2 * norms)
-                best: dict[int, tuple[float, int]] = {}
-                for part in range(0, len(near), 512):
-                    some = near[part:part + 512]
-                    inside = np.minimum(starts[some, None] + np.arange(WINDOW), len(at) - 1)
-                    held = np.where(starts[some, None] + np.arange(WINDOW) < len(at), at[inside], unknown)
-                    score = topics[held].sum(axis=1) @ places / np.sqrt(np.maximum(norms[some], 1e-9))[:, None]
-                    for w, item in zip(*np.nonzero(score >= MIN_COSINE)):
-                        if score[w, item] > best.get(item, (0.0, 0))[0]:
-                            best[item] = float(score[w, item]), int(starts[some[w]])
-                for item, (cosine, start) in best.items():
+                best: dict[int, tuple[float, int, int]] = {}
+                for width, owners, adds in searches:
+                    for start, part, cosine in near_windows(at, width, adds, squares):
+                        best[owners[part]] = max(best.get(owners[part], (0.0, 0, 0)), (cosine, start, start + width))
+                for item, (cosine, start, end) in best.items():
                     passage = passages[item]
-                    span = words[max(0, start - len(passage)):start + WINDOW + len(passage)]
+                    span = words[max(0, start - len(passage)):end + len(passage)]
                     share, answered, leaked = _judge(passage, answers[item], span)
                     if leaked:
                         hits.append((row, names[item], min(1.0, cosine), share, answered))
