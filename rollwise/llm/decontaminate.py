@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 
 # Words in a window. Passages are compared with the shortest that holds them, longer ones in parts.
 WINDOWS = (3, 6, 12, 24)
+# Weight of a word by its uses in a window, as in passages.
+USE_WEIGHTS = np.append(0, 1 + np.log(np.arange(1, WINDOWS[-1] + 1))).astype(np.float32)
 MIN_COSINE = 0.45
 # Share of its length that every passage keeps, at least, in the space of topics.
 KEPT_LENGTH = 0.95
@@ -127,12 +129,24 @@ def near_windows(at: np.ndarray, width: int, adds: np.ndarray, squares: np.ndarr
         cells = local.reshape(len(rows), width) + len(words) * np.arange(len(rows))[:, None]
         uses = np.bincount(cells.ravel(), minlength=len(rows) * len(words)).reshape(len(rows), -1)
         words = words[:np.searchsorted(words, unknown)]
-        uses = uses[:, :len(words)].astype(np.float32)
-        score = uses @ adds[words] / np.sqrt(uses @ squares[words])[:, None]
+        uses = USE_WEIGHTS[uses[:, :len(words)]]
+        score = uses @ adds[words] / np.sqrt(uses ** 2 @ squares[words])[:, None]
         for row, part in zip(*np.nonzero(score >= MIN_COSINE)):
             yield int(rows[row]) * step, int(part), float(score[row, part])
 
 
+def joined_places(windows: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    """Start, end and highest cosine of the places where windows stand close together, closest match first."""
+    places: list[tuple[int, int, float]] = []
+    for start, end, cosine in sorted(windows):
+        if places and start - places[-1][0] <= WINDOWS[-1]:
+            first, last, best = places[-1]
+            places[-1] = first, max(last, end), max(best, cosine)
+        else:
+            places.append((start, end, cosine))
+    return sorted(places, key=lambda place: -place[2])
+
+
 def common_subsequence(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence, by bit-parallel rows."""
     places: dict[int, int] = {}
@@ -162,7 +176,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Documents with the benchmark items they hold.
 
     Returns one row per document and item: both ids, ``cosine`` of the closest
-    window, ``common_share`` (of the item's words, in order) and ``answer_share``.
+    window at the place found, ``common_share`` (of the item's words, in order) and ``answer_share``.
     Without ``answer_col`` an item's last words stand for its answer. Null or
     wordless texts and items match nothing; repeated rows give repeated results.
     """
@@ -219,16 +233,18 @@ def _search(docs: DataFrame, rows: list[Row], total: int, uses: dict[bytes, int]
                 if not words:
                     continue
                 at = np.array(words)
-                best: dict[int, tuple[float, int, int]] = {}
+                near: dict[int, list[tuple[int, int, float]]] = {}
                 for width, owners, adds in searches:
                     for start, part, cosine in near_windows(at, width, adds, squares):
-                        best[owners[part]] = max(best.get(owners[part], (0.0, 0, 0)), (cosine, start, start + width))
-                for item, (cosine, start, end) in best.items():
+                        near.setdefault(owners[part], []).append((start, start + width, cosine))
+                for item, windows in near.items():
                     passage = passages[item]
-                    span = words[max(0, start - len(passage)):end + len(passage)]
-                    share, answered, leaked = _judge(passage, answers[item], span)
-                    if leaked:
-                        hits.append((row, names[item], min(1.0, cosine), share, answered))
+                    for start, end, cosine in joined_places(windows):
+                        span = words[max(0, start - len(passage)):end + len(passage)]
+                        share, answered, leaked = _judge(passage, answers[item], span)
+                        if leaked:
+                            hits.append((row, names[item], min(1.0, cosine), share, answered))
+                            break
             rows, *columns = zip(*hits) if hits else ([], [], [], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns[0], item_type),
