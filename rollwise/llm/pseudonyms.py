@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 200, 365
 
+SECRET_NAMES = "(?i:password|passwd|secret|token|api_key)"
 # In order of precedence where several fit at the same place.
 PATTERNS = {
-    "secret": r"\b(?i:password|passwd|secret|token|api_key)\s*[=:]\s*\"?[A-Za-z0-9+/_-]{8,}",
+    "secret": rf"\b{SECRET_NAMES}\s*[=:]\s*\"?[A-Za-z0-9+/_-]{{8,}}",
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?\b",
@@ -175,8 +176,8 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     """
     text = F.col("body")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    # Every pattern needs a digit, an @ or an assignment; most texts have none.
-    found = F.when(text.rlike("[0-9@=]|(?i:password|token|secret)"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    # Every pattern needs a digit, an @, the name of a secret or the start of an access key; most texts have none.
+    found = F.when(text.rlike(f"[0-9@]|AKIA|{SECRET_NAMES}"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     rows = rows.withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
     rows = rows.withColumn("swaps", F.transform("found", lambda v: let(
         kind_of(v), lambda kind: F.struct(kind.alias("kind"), pseudonym(v, kind, key).alias("value")))))
