@@ -17,13 +17,20 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 200, 365
 
+# Length of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+IBAN_FORMS = "|".join(rf"(?:{names})\d{{2}}(?: ?[A-Z0-9]){{{size - 4}}}\b" for size, names in IBAN_LENGTHS.items())
 SECRET_NAMES = "(?i:password|passwd|secret|token|api_key)"
 # In order of precedence where several fit at the same place.
 PATTERNS = {
     "secret": rf"\b{SECRET_NAMES}\s*[=:]\s*\"?[A-Za-z0-9+/_-]{{8,}}",
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?\b",
+    "iban": rf"\b(?=[A-Z]{{2}}\d{{2}})(?:{IBAN_FORMS}|[A-Z]{{2}}\d{{2}}(?: ?\d{{4}}){{3,6}}(?: ?\d{{1,3}})?\b)",
     "date": r"\b(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})\b",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}\b"
@@ -96,6 +103,16 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
+def iban_rest(value: Column) -> Column:
+    """Remainder modulo 97 of an IBAN's number; 1 for a valid one."""
+    def add(rest: Column, char: Column) -> Column:
+        number = F.instr(F.lit(ALPHABETS[0] + ALPHABETS[2]), char) - 1
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    chars = F.regexp_extract_all(value, F.lit("[A-Z0-9]"), F.lit(0))
+    return F.aggregate(F.concat(F.slice(chars, 5, F.size(chars)), F.slice(chars, 1, 4)), F.lit(0), add)
+
+
 def _refill(shape: Column, digits: Column) -> Column:
     """``shape`` with its digits replaced in order by ``digits``."""
     chars = F.regexp_extract_all(shape, F.lit("(?s)."), F.lit(0))
@@ -142,6 +159,8 @@ def kind_of(value: Column) -> Column:
     valid = {"ip": F.forall(octets, lambda o: o.cast("int") <= 255),
              "date": F.coalesce(day.between(0, YEARS * DAYS - 1), F.lit(False)),
              "card": luhn_sum(digits) % 10 == 0,
+             # Letters in the account part could be plain text, so there the check digits decide.
+             "iban": value.rlike("^..[0-9 ]+$") | (iban_rest(value) == 1),
              "ssn": ~value.rlike(r"^(000|666|9)|-00-|-0000$")}
     out = F.lit(None).cast("string")
     for kind in reversed(PATTERNS):
