@@ -47,20 +47,37 @@ def canonical_spelling(url: Column) -> Column:
                   F.concat(host, path, F.regexp_replace(F.regexp_replace(query, "^&", "?"), r"^\?$", "")))
 
 
+def resolve_target(target: Column, page: Column) -> Column:
+    """Address that a link on a page leads to; relative ones start at the page's own address."""
+    origin = F.regexp_extract(page, r"^([^/?#]*://[^/?#]*)", 1)
+    folder = F.regexp_extract(page, r"^[^/?#]*://[^/?#]*([^?#]*/)", 1)
+    joined = (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+              .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+              .when(target.startswith("/"), F.concat(origin, target))
+              .when(target.startswith("?"), F.concat(F.regexp_extract(page, "^([^?#]*)", 1), target))
+              .when(target.startswith("#"), F.concat(F.regexp_extract(page, "^([^#]*)", 1), target))
+              .otherwise(F.concat(origin, F.when(folder == "", "/").otherwise(folder), target)))
+
+    def walk(path: Column, step: Column) -> Column:
+        return (F.when(step == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(1))))
+                .when(step == ".", path).otherwise(F.concat(path, F.array(step))))
+
+    steps = F.split(url_path(joined), "/")
+    path = F.array_join(F.aggregate(F.slice(steps, 2, F.size(steps)), F.array(F.lit("")), walk), "/")
+    return F.when(url_path(joined).rlike(r"/\.\.?(/|$)"), F.concat(
+        F.regexp_extract(joined, r"^([^/?#]*://[^/?#]*)", 1), path,
+        F.regexp_extract(joined, r"^[^?#]*(.*)", 1))).otherwise(joined)
+
+
 def declared_targets(pages: DataFrame, url: str, html: str) -> DataFrame:
     """Edges (url, target) that pages declare themselves: canonical links and refreshes."""
     canonical = F.regexp_extract(F.regexp_extract(html, CANONICAL_TAG, 0),
                                  r"(?i)href\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 0),
                                r"(?i)url\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    origin = F.regexp_extract(url, r"^([^/?#]*://[^/?#]*)", 1)
-    found = pages.filter(F.col(html).contains("canonical") | F.col(html).contains("refresh"))
-    found = found.select(F.col(url).alias("url"), origin.alias("origin"),
-                         F.explode(F.array(canonical, refresh)).alias("target")).filter("target != ''")
-    target = (F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-              .when(F.col("target").startswith("/"), F.concat("origin", "target"))
-              .otherwise(F.col("target")))
-    return found.select("url", target.alias("target")).filter(F.col("target").contains("://"))
+    found = pages.select(F.col(url).alias("url"), F.explode(F.array(canonical, refresh)).alias("target"))
+    found = found.filter("target != ''").select("url", resolve_target(F.col("target"), F.col("url")).alias("target"))
+    return found.filter(F.col("target").rlike("^[^/?#]*://"))
 
 
 def matched_rules(urls: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
