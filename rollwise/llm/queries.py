@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.llm import bpe, decontaminate, exactdedup, langid, pseudonyms, repeats, sharding, similarity, tokencount, urlfilter
+from rollwise.llm import (bpe, decontaminate, divergence, exactdedup, langid, minhash, pseudonyms, repeats, resample,
+                          sharding, similarity, tokencount, urlfilter)
 from rollwise.llm.staging import read_table
 
 SHARDS = 40
@@ -83,3 +84,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language and the words that mark each source."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"), min_docs=30, top_words=50)
+
+
+def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, linked at 80 % shared word 4-grams."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), words_per_gram=4, percent=80)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of the documents that is most like the benchmark, drawn by importance."""
+    return resample.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
