@@ -6,11 +6,11 @@ one that a hash function picks for the bin alone, so equal sets still agree and
 of equal bins stays the Jaccard overlap. Bands of bins are the buckets that bring
 candidates together.
 
-Within a bucket only stars are compared: one member with all others. What a star leaves
-apart is compared again from more centres, until a bucket's members belong together or
-each has been a centre. Copies join in the first star, so a bucket of thousands of them
-never turns into all its pairs, and no linked pair of a bucket is missed. Every link is
-confirmed on the full n-gram sets.
+Within a bucket only a star is compared: its first member with all others, on their full
+n-gram sets. Copies join there, so a bucket of thousands of them never turns into all its
+pairs. Buckets whose members still belong to several groups may hide further links; their
+stragglers are looked up in inverted lists of all members, in parts of bounded size, so
+that no link of a bucket is missed.
 """
 
 from __future__ import annotations
@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.llm.components import connected_components
-from rollwise.llm.similarity import SLICE_TEXTS, gram_sets
+from rollwise.llm.similarity import SLICE_TEXTS, InvertedLists, gram_sets
 from rollwise.llm.staging import staged
 from rollwise.operators.joins import broadcast_if_bounded
 
 # At an overlap of 80 % two sets share no band with a chance of 5 in ten million.
 BANDS, BAND_BINS = 48, 6
-CENTRE_GROWTH = 8
 PROBES = 64
+# N-grams that a part of a straggler search holds, on average.
+PART_GRAMS = 1_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -105,8 +106,37 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(shared * (100 + percent) >= both * percent).select("a", "b").distinct())
 
 
+def straggler_links(members: DataFrame, sets: DataFrame, percent: int, part_grams: int) -> DataFrame:
+    """Links between members of one block that are in different components.
+
+    ``members`` has ``node``, ``block``, ``component`` and ``size``. A block with more
+    than ``part_grams`` n-grams is searched as all pairs of its parts. In each, all but
+    the members of the largest component are looked up.
+    """
+    sizes = members.groupBy("block").agg(F.ceil(F.sum("size") / part_grams).cast("int").alias("parts"))
+    part, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = (members.join(sizes, "block").select("node", "block", "component", part.alias("part"), other.alias("other"))
+             .select("node", "block", "component", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")))
+
+    def search(group: pa.Table) -> pa.Table:
+        nodes, components = group.column("node").to_numpy(), group.column("component").to_numpy()
+        grams = [x.values.to_numpy() for x in group.column("grams")]
+        index = InvertedLists(grams, np.arange(len(grams)))
+        names, counts = np.unique(components, return_counts=True)
+        a, b = [], []
+        for straggler in np.flatnonzero(components != names[counts.argmax()]):
+            found = index.partners(grams[straggler], percent)
+            found = found[components[found] != components[straggler]]
+            one_each = np.unique(components[found], return_index=True)[1]
+            a += [nodes[straggler]] * len(one_each)
+            b += nodes[found[one_each]].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return dealt.join(sets, "node").groupBy("block", "x", "y").applyInArrow(search, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words_per_gram: int = 5, percent: int = 80, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", part_grams: int = PART_GRAMS) -> DataFrame:
     """Connected components of documents whose n-gram sets overlap.
 
     Two documents are linked when 100 * shared n-grams >= ``percent`` * all n-grams
@@ -120,35 +150,30 @@ def near_duplicates(docs: DataFrame, words_per_gram: int = 5, percent: int = 80,
     classes = staged(signed.filter("n_shingles > 0").groupBy(*digest).agg(
         F.min("id").alias("node"), F.first("bands").alias("bands")), "set-classes")
     keys = classes.select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
-    several = keys.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    open_buckets = staged(keys.join(several, "band").withColumn("component", F.col("node")), "buckets")
-    asked = open_buckets.select("node").distinct()
+    centres = (keys.groupBy("band").agg(F.min(F.struct("node", "size")).alias("centre"), F.count("*").alias("n"))
+               .filter("n > 1").select("band", "centre"))
+    buckets = staged(keys.join(centres, "band"), "buckets")
+    asked = buckets.select("node").distinct()
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("body"), F.xxhash64(text_col).alias("version"))
     asked_texts = texts.join(broadcast_if_bounded(asked, asked.count()), "node").dropDuplicates(["node", "version"])
     sets = staged(full_sets(asked_texts, words_per_gram), "full-sets")
 
-    links, found, centres = None, None, 1
-    while not open_buckets.isEmpty():
-        # The smallest id of each of ``centres`` classes of a bucket's members.
-        chosen = open_buckets.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("part")).agg(
-            F.min("node").alias("centre"), F.min_by(F.struct("size", "component"), "node").alias("of"))
-        fits = (F.least("size", "of.size") * 100 >= F.greatest("size", "of.size") * percent)
-        pairs = (open_buckets.join(chosen, "band").filter(F.col("component") != F.col("of.component")).filter(fits)
-                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
-        new = staged(confirmed(pairs, sets, percent), "links")
-        links = new if links is None else links.union(new)
-        found = staged(connected_components(links, "a", "b"), "components")
-        rest = (open_buckets.drop("component").join(chosen.select("band", F.col("centre").alias("node")), ["band", "node"], "left_anti")
-                .join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        apart = rest.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-        open_buckets = staged(rest.join(apart.select("band"), "band"), "buckets")
-        centres *= CENTRE_GROWTH
-
-    out = signed.join(classes.select(*digest, "node"), digest, "left")
-    if found is not None:
-        out = out.join(found, "node", "left")
-    else:
-        out = out.withColumn("component", F.lit(None).cast("long"))
+    fits = F.least("size", "centre.size") * 100 >= F.greatest("size", "centre.size") * percent
+    pairs = buckets.filter(fits & (F.col("node") != F.col("centre.node"))).select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
+    links = staged(confirmed(pairs.distinct(), sets, percent), "links")
+    found = connected_components(links, "a", "b")
+
+    placed = (buckets.filter(F.col("node") != F.col("centre.node")).join(found, "node", "left")
+              .select("band", "node", "size", F.coalesce("component", "node").alias("component")))
+    apart = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                       F.min("node").alias("first")).filter("x < y").select("band", "first")
+    left = staged(placed.join(apart, "band").select("node", "first", "size", "component").distinct(), "stragglers")
+    blocks = connected_components(left, "node", "first").withColumnRenamed("component", "block")
+    members = left.select("node", "size", "component").distinct().join(blocks, "node")
+    more = staged(straggler_links(members, sets, percent, part_grams), "links")
+    found = connected_components(links.union(more), "a", "b")
+
     component = F.coalesce("component", "node", "id")
-    return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                      component.eqNullSafe(F.col("id")).alias("kept"))
+    return (signed.join(classes.select(*digest, "node"), digest, "left").join(found, "node", "left")
+            .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
+                    component.eqNullSafe(F.col("id")).alias("kept")))

@@ -69,7 +69,8 @@ def word_grams(text):
     return {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
 
 
-def test_near_duplicates_equal_all_pairs(spark, docs, empty, texts):
+@pytest.mark.parametrize("part_grams", [1500, 1_000_000])
+def test_near_duplicates_equal_all_pairs(spark, docs, empty, texts, part_grams):
     rng = random.Random(8)
     words = [f"word{i}" for i in range(500)]
     base = rng.choices(words, k=120)
@@ -89,7 +90,7 @@ def test_near_duplicates_equal_all_pairs(spark, docs, empty, texts):
         for a, b in links:
             root[a] = root[b] = min(root[a], root[b])
     table = docs.select("doc_id", "text").union(spark.createDataFrame(variants + small, "doc_id long, text string"))
-    found = minhash.near_duplicates(table, 4, 80).collect()
+    found = minhash.near_duplicates(table, 4, 80, part_grams=part_grams).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
         i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
     assert minhash.near_duplicates(empty).count() == 0
