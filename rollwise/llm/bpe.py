@@ -138,6 +138,19 @@ def decode_ids(coded: DataFrame, tokenizer_json: str, key: str, ids: str = "ids"
     return placed.groupBy(key).agg(joined.alias("raw"))
 
 
+class WordTable:
+    """Words with their ids and bytes, sent to the tasks as columns and looked up there."""
+
+    def __init__(self, columns: pa.Table):
+        self.columns, self.known = columns, None
+
+    def lookup(self) -> dict[str, tuple[str, bytes]]:
+        if self.known is None:
+            words, ids, raw = (column.to_pylist() for column in self.columns.columns)
+            self.known, self.columns = dict(zip(words, zip(ids, raw))), None
+        return self.known
+
+
 def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
                  table_words: int = TABLE_WORDS, with_ids: bool = False) -> DataFrame:
     """Encode every whole text and decode it again.
@@ -154,13 +167,12 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     coded = staged(encode_words(most_used(words, table_words), tokenizer_json), "word-ids")
     table = coded.join(decode_ids(coded, tokenizer_json, "word"), "word").select(
         "word", F.array_join("ids", ",").alias("ids"), "raw")
-    known = spark.sparkContext.broadcast(
-        {word: (ids, bytes(raw)) for word, ids, raw in zip(*table.toArrow().to_pydict().values())})
+    known = spark.sparkContext.broadcast(WordTable(table.toArrow()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_json)
         vocab, special = vocabulary(tokenizer_json)
-        piece_of, shared = dict(vocab), known.value
+        piece_of, shared = dict(vocab), known.value.lookup()
         own: dict[str, tuple[str, bytes]] = {}
         # A few texts at a time, results included: their ids would otherwise outgrow the texts.
         for batch in (part.slice(at, TEXTS_AT_ONCE) for part in batches for at in range(0, len(part), TEXTS_AT_ONCE)):

@@ -24,11 +24,15 @@ IBAN_LENGTHS = {
     25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
     29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
 IBAN_FORMS = "|".join(rf"(?:{names})\d{{2}}(?: ?[A-Z0-9]){{{size - 4}}}\b" for size, names in IBAN_LENGTHS.items())
+# Calling codes: one digit, two digits, else three.
+CALLING_CODE = r"^(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 SECRET_NAMES = "(?i:password|passwd|secret|token|api_key)"
-# In order of precedence where several fit at the same place.
+# In order of precedence where several fit at the same place. No group repeats without a
+# limit: the regex engine would need stack space for every repetition. Domains have at most
+# 127 labels.
 PATTERNS = {
     "secret": rf"\b{SECRET_NAMES}\s*[=:]\s*\"?[A-Za-z0-9+/_-]{{8,}}",
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,126}+",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "iban": rf"\b(?=[A-Z]{{2}}\d{{2}})(?:{IBAN_FORMS}|[A-Z]{{2}}\d{{2}}(?: ?\d{{4}}){{3,6}}(?: ?\d{{1,3}})?\b)",
     "date": r"\b(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})\b",
@@ -85,8 +89,10 @@ def permute_text(text: Column, key: str, tag: str) -> Column:
         even = i % 2 == 0
         digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(tag), i.cast("string"), F.length(state["l"]).cast("string"),
                                     F.when(even, state["r"]).otherwise(state["l"]), F.lit(key)), 512)
-        return F.struct(F.when(even, _shift(state["l"], digest)).otherwise(state["l"]).alias("l"),
-                        F.when(even, state["r"]).otherwise(_shift(state["r"], digest)).alias("r"))
+        # The digest reads half the value, so it must not be computed again for every character.
+        moved = let(digest, lambda by: _shift(F.when(even, state["l"]).otherwise(state["r"]), by))
+        return let(moved, lambda half: F.struct(F.when(even, half).otherwise(state["l"]).alias("l"),
+                                                F.when(even, state["r"]).otherwise(half).alias("r")))
 
     half = F.ceil(F.length(text) / 2).cast("int")
     start = F.struct(F.substr(text, F.lit(1), half).alias("l"), F.substr(text, half + 1).alias("r"))
@@ -113,13 +119,13 @@ def iban_rest(value: Column) -> Column:
     return F.aggregate(F.concat(F.slice(chars, 5, F.size(chars)), F.slice(chars, 1, 4)), F.lit(0), add)
 
 
-def _refill(shape: Column, digits: Column) -> Column:
-    """``shape`` with its digits replaced in order by ``digits``."""
-    chars = F.regexp_extract_all(shape, F.lit("(?s)."), F.lit(0))
-    step = lambda s, c: F.when(c.rlike("[0-9]"), F.struct(
-        F.concat(s["out"], F.substr(digits, s["n"] + 1, F.lit(1))).alias("out"), (s["n"] + 1).alias("n"))).otherwise(
+def _refill(shape: Column, chars: Column, places: str = "[0-9]") -> Column:
+    """``shape`` with the characters that match ``places`` replaced in order by ``chars``."""
+    old = F.regexp_extract_all(shape, F.lit("(?s)."), F.lit(0))
+    step = lambda s, c: F.when(c.rlike(places), F.struct(
+        F.concat(s["out"], F.substr(chars, s["n"] + 1, F.lit(1))).alias("out"), (s["n"] + 1).alias("n"))).otherwise(
         F.struct(F.concat(s["out"], c).alias("out"), s["n"].alias("n")))
-    return F.aggregate(chars, F.struct(F.lit("").alias("out"), F.lit(0).alias("n")), step, lambda s: s["out"])
+    return F.aggregate(old, F.struct(F.lit("").alias("out"), F.lit(0).alias("n")), step, lambda s: s["out"])
 
 
 def _card(value: Column, key: str) -> Column:
@@ -131,6 +137,35 @@ def _card(value: Column, key: str) -> Column:
     return let(F.regexp_replace(value, "[^0-9]", ""), swap)
 
 
+def _iban(value: Column, key: str) -> Column:
+    def swap(plain: Column) -> Column:
+        def checked(account: Column) -> Column:
+            country = F.substring(plain, 1, 2)
+            check = 98 - iban_rest(F.concat(country, F.lit("00"), account))
+            return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+        return _refill(value, let(permute_text(F.substr(plain, F.lit(5)), key, "iban"), checked), "[A-Z0-9]")
+
+    return let(F.replace(value, F.lit(" "), F.lit("")), swap)
+
+
+def _phone(value: Column, key: str) -> Column:
+    def swap(digits: Column) -> Column:
+        code = F.when(value.startswith("+"), F.regexp_extract(digits, CALLING_CODE, 1)).otherwise("")
+        return let(code, lambda c: _refill(value, F.concat(c, permute_text(F.substr(digits, F.length(c) + 1), key, "phone"))))
+
+    return let(F.regexp_replace(value, "[^0-9]", ""), swap)
+
+
+def _email(value: Column, key: str) -> Column:
+    """All but the top-level domain permuted; capitals stay where they were."""
+    end = F.regexp_extract(value, r"(\.[^.]*)$", 1)
+    moved = permute_text(F.lower(F.substr(value, F.lit(1), F.length(value) - F.length(end))), key, "email")
+    chars = lambda text: F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+    cased = F.zip_with(chars(value), chars(moved), lambda old, new: F.when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new))
+    return F.concat(F.array_join(F.filter(cased, lambda c: c.isNotNull()), ""), end)
+
+
 def _ip(value: Column, key: str) -> Column:
     octet = lambda parts, i: F.element_at(parts, i).cast("long")
     return let(F.split(value, r"\."), lambda p: let(
@@ -159,8 +194,7 @@ def kind_of(value: Column) -> Column:
     valid = {"ip": F.forall(octets, lambda o: o.cast("int") <= 255),
              "date": F.coalesce(day.between(0, YEARS * DAYS - 1), F.lit(False)),
              "card": luhn_sum(digits) % 10 == 0,
-             # Letters in the account part could be plain text, so there the check digits decide.
-             "iban": value.rlike("^..[0-9 ]+$") | (iban_rest(value) == 1),
+             "iban": iban_rest(value) == 1,
              "ssn": ~value.rlike(r"^(000|666|9)|-00-|-0000$")}
     out = F.lit(None).cast("string")
     for kind in reversed(PATTERNS):
@@ -179,20 +213,23 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     return (F.when(kind.isNull(), value)
             .when(kind == "card", _card(value, key)).when(kind == "ip", _ip(value, key))
             .when(kind == "date", _date(value, key))
-            .when(kind == "email", keep(r"^()(.*)(\.[^.]*)$", "email"))
-            .when(kind == "phone", keep(r"^(\+\d{1,3}(?=[ .(-])|)(.*)()$", "phone"))
+            .when(kind == "email", _email(value, key)).when(kind == "phone", _phone(value, key))
             .when(kind == "secret", keep(r"^([^=:]*[=:]\s*\"?)(.*)()$", "secret"))
             .when(kind == "access_key", keep(r"^(AKIA)(.*)()$", "access_key"))
-            .when(kind == "iban", keep(r"^(..)(.*)()$", "iban"))
+            .when(kind == "iban", _iban(value, key))
             .otherwise(permute_text(value, key, "number")))
 
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's id and ``text`` with personal values replaced, and ``replaced`` kinds in order.
 
-    Texts without personal values come back unchanged, null as null. One pass over
-    the text, no shuffle, whatever the number of values.
+    Texts without personal values come back unchanged, null as null. A value has one
+    pseudonym however it is spaced, punctuated or capitalised. One pass over the text,
+    no shuffle, whatever the number of values. ``key`` must be kept secret: whoever
+    has it can turn the pseudonyms back.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     text = F.col("body")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     # Every pattern needs a digit, an @, the name of a secret or the start of an access key; most texts have none.

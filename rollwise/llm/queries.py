@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +69,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text with personal values replaced by pseudonyms of the same format."""
-    key = os.environ.get("PSEUDONYM_KEY", "change-me")
+    """Every document's text with personal values replaced by pseudonyms of the same format.
+
+    PSEUDONYM_KEY holds the secret key. Without it each run draws its own, so equal values
+    are linked within the run only.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), key)
 
 
@@ -83,7 +88,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=400)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-                      F.sha2("kept", 256).alias("kept_sha256"))
+                      F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
