@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollwise.llm import bpe, decontaminate, exactdedup, langid, similarity
 from rollwise.llm.queries import tokenizer_file
-from rollwise.llm.staging import read_table, staged
+from rollwise.llm.staging import read_table, staged, workspace
 
 # A document whose main language explains less of it than this is no usable text.
 MIN_LANGUAGE_SHARE = 0.5
@@ -37,8 +37,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     repeated = docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("gone"))
     if repeated.isEmpty():
         return kept
-    again = kept.join(repeated, F.col("doc_id").eqNullSafe(F.col("gone")), "left_semi").dropDuplicates(["doc_id", "text"])
-    single = kept.join(repeated, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    same = kept["doc_id"].eqNullSafe(repeated["gone"])
+    again = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    single = kept.join(repeated, same, "left_anti")
     return single.unionByName(again)
 
 
@@ -71,6 +72,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` of a data folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with workspace(spark) as tidy:
+        for name, stage in STAGES:
+            docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            tidy()
     return docs
