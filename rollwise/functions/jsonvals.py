@@ -23,6 +23,10 @@ NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 LONG_LIMIT = 9223372036854775807
 
+# Put before numbers that were turned into strings to keep their text (see jsontext.mark_numbers).
+# Casts to numbers skip this control character like white space.
+NUMBER_MARK = "\x1f"
+
 
 def path(*names: str) -> str:
     """A variant path for member names, quoted so any name is safe."""
@@ -73,9 +77,21 @@ def as_integer(v: Column) -> Column:
     return F.when(vtype(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
 
 
+def string_text(v: Column) -> Column:
+    """The text of a string, or of a number kept as sent."""
+    return F.ltrim(F.try_variant_get(v, "$", "string"), F.lit(NUMBER_MARK))
+
+
+def is_kept_number(v: Column, t: Column) -> Column:
+    """True for a number that is stored as a marked string."""
+    return (t == "STRING") & F.try_variant_get(v, "$", "string").startswith(NUMBER_MARK)
+
+
 def as_number(v: Column) -> Column:
     """The value as double when it is a JSON number, else NULL."""
-    return F.when(is_number_type(vtype(v)), F.try_variant_get(v, "$", "double"))
+    t = vtype(v)
+    return (F.when(is_number_type(t), F.try_variant_get(v, "$", "double"))
+            .when(is_kept_number(v, t), string_text(v).try_cast("double")))
 
 
 def as_string(v: Column) -> Column:
@@ -97,7 +113,7 @@ def is_whole_fraction(v: Column) -> Column:
 def as_text(v: Column) -> Column:
     """Strings as sent, numbers as their decimal text (``42.0`` keeps its fraction), else NULL."""
     t = vtype(v)
-    text = F.try_variant_get(v, "$", "string")
+    text = string_text(v)
     return (F.when((t == "STRING") | (t == "BIGINT"), text)
             .when(is_whole_fraction(v), F.concat(text, F.lit(".0")))
             .when(is_number_type(t), text))
@@ -112,4 +128,4 @@ def as_number_or_numeric_text(v: Column) -> Column:
     """A JSON number, or a JSON string holding numeric text, as double."""
     t = vtype(v)
     return (F.when(is_number_type(t), F.try_variant_get(v, "$", "double"))
-            .when(t == "STRING", numeric_text_value(F.try_variant_get(v, "$", "string"))))
+            .when(t == "STRING", numeric_text_value(string_text(v))))

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollwise.functions.jsontext import mark_numbers, plain_quotes
 from rollwise.functions.jsonvals import is_object, json_kind, member
 
 # Options for the lenient element split: standard JSON only.
@@ -40,22 +41,17 @@ def _first_char(text: Column) -> Column:
 MARK = "~"
 
 
-def _plain_quotes(text: Column) -> Column:
-    """JSON text in which quotation marks only delimit strings; escaped ones become codes."""
-    return F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
-
-
 def mark_strings(text: Column) -> Column:
     """JSON text whose strings, member names included, all start with MARK.
 
     The lenient reader hands strings back without their quotation marks. The mark
     tells the string ``"42"`` from the number and ``"{}"`` from an object.
     """
-    return F.regexp_replace(_plain_quotes(text), '"([^"]*)"', f'"{MARK}$1"')
+    return F.regexp_replace(plain_quotes(text), '"([^"]*)"', f'"{MARK}$1"')
 
 
 def _unmarked(text: Column) -> Column:
-    return F.replace(_plain_quotes(text), F.lit(f'"{MARK}'), F.lit('"'))
+    return F.replace(plain_quotes(text), F.lit(f'"{MARK}'), F.lit('"'))
 
 
 def _text_kind(s: Column) -> Column:
@@ -170,9 +166,14 @@ def payload_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Decode payload records: adds text, status, body_from, elements."""
-    return decode_text(records.withColumn("text", payload_text(F.col("payload"))), "text")
+def decode_records(records: DataFrame, exact_numbers: bool = False) -> DataFrame:
+    """Decode payload records: adds text, status, body_from, elements.
+
+    ``exact_numbers`` keeps every number's text (see jsontext.mark_numbers), for jobs
+    that compare or print values.
+    """
+    text = payload_text(F.col("payload"))
+    return decode_text(records.withColumn("text", mark_numbers(text) if exact_numbers else text), "text")
 
 
 def explode_elements(decoded: DataFrame) -> DataFrame:

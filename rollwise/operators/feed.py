@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollwise.functions.jsontext import mark_numbers
 from rollwise.operators.envelope import decode_records, decode_text, events_of, explode_elements
 from rollwise.operators.events import with_fields
 from rollwise.operators.geo import locate
@@ -44,18 +45,19 @@ def spread_for_decode(df: DataFrame) -> DataFrame:
 def record_events(payloads: DataFrame, fields: tuple[str, ...] = (), keep: tuple[str, ...] = (),
                   with_ev: bool = False, dedup: bool = True,
                   where: Callable[[DataFrame], DataFrame] | None = None,
-                  arrival: bool = True, spread: bool = True) -> DataFrame:
+                  arrival: bool = True, spread: bool = True, exact_numbers: bool = False) -> DataFrame:
     """One row per event of each distinct record.
 
     Columns: shard_id, seq_no, idx, arrival_ts (unless ``arrival`` is false),
     then ``keep`` record columns, the requested ``fields`` (see
     events.with_fields) and optionally ``ev``. ``where`` filters events before
     copies are dropped, so rows a job does not want never reach the shuffle.
-    Records that come out of a shuffle need no further ``spread``.
+    Records that come out of a shuffle need no further ``spread``. With
+    ``exact_numbers`` the text of numbers is kept as sent.
     """
     recs = payloads.select("shard_id", "seq_no", "arrival_ts", "payload", *keep)
     recs = spread_for_decode(recs) if spread else recs
-    ev = with_fields(events_of(decode_records(recs)), *fields)
+    ev = with_fields(events_of(decode_records(recs, exact_numbers)), *fields)
     cols = [*EVENT_KEY, *(["arrival_ts"] if arrival else []), *keep, *_expand(fields),
             *(["ev"] if with_ev else [])]
     ev = ev.select(*dict.fromkeys(cols))
@@ -98,7 +100,7 @@ def located_record_events(payloads: DataFrame, ranges: DataFrame,
     return located(ev, ranges)
 
 
-def line_elements(lines: DataFrame) -> DataFrame:
+def line_elements(lines: DataFrame, exact_numbers: bool = False) -> DataFrame:
     """Decode archive lines: one row per line with status, body_from, elements.
 
     Lines empty after trimming white space are skipped. An object line is one
@@ -106,12 +108,14 @@ def line_elements(lines: DataFrame) -> DataFrame:
     """
     kept = spread_for_decode(lines).filter(
         F.regexp_replace(F.col("line"), r"[ \t\r\n]+", "") != "")
-    return decode_text(kept.withColumn("text", F.col("line")), "text", unwrap_data=False)
+    text = mark_numbers(F.col("line")) if exact_numbers else F.col("line")
+    return decode_text(kept.withColumn("text", text), "text", unwrap_data=False)
 
 
-def line_events(lines: DataFrame, fields: tuple[str, ...] = (), with_ev: bool = False) -> DataFrame:
+def line_events(lines: DataFrame, fields: tuple[str, ...] = (), with_ev: bool = False,
+                exact_numbers: bool = False) -> DataFrame:
     """One row per event of the archive lines (repeated lines stay separate)."""
-    ev = with_fields(events_of(line_elements(lines)), *fields)
+    ev = with_fields(events_of(line_elements(lines, exact_numbers)), *fields)
     cols = [*LINE_KEY, *_expand(fields), *(["ev"] if with_ev else [])]
     return ev.select(*dict.fromkeys(cols))
 

@@ -26,7 +26,7 @@ def metadata_map(ev: Column) -> Column:
 def raw_text(v: Column) -> Column:
     """A string value unchanged, other values as compact JSON, JSON null as NULL."""
     return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-            .when(J.vtype(v) == "STRING", F.try_variant_get(v, "$", "string"))
+            .when(J.vtype(v) == "STRING", J.string_text(v))
             .otherwise(scalar_json(v)))
 
 

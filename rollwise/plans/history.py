@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwise.functions.jsontext import sent_json
 from rollwise.functions.timeparse import utc_date
 from rollwise.operators import feed
 from rollwise.operators.sinks import read_partitioned, write_partitioned
@@ -21,18 +22,18 @@ def event_history(payloads: DataFrame, lines: DataFrame) -> DataFrame:
     """Every different event once, with the number of its copies in both sources.
 
     Events are equal when their parsed JSON is: the JSON text lists members in a fixed
-    order, and the type text beside it tells 7 from 7.0. Stream copies are preferred,
+    order and every number as it was sent, so 7 and 7.0 differ. Stream copies are preferred,
     the earliest first. Copies are summed before the shuffle, so an event sent very
     often costs one row per task.
     """
-    text, kind = F.to_json("ev"), F.schema_of_variant("ev")
-    content = [F.sha2(F.concat_ws("\n", kind, text), 256).alias("digest"), text.alias("event_json"), *FIELDS]
-    stream = feed.drop_copies(feed.record_events(payloads, FIELDS, with_ev=True, dedup=False).select(
+    text = sent_json(F.col("ev"))
+    content = [F.sha2(text, 256).alias("digest"), text.alias("event_json"), *FIELDS]
+    stream = feed.drop_copies(feed.record_events(payloads, FIELDS, with_ev=True, dedup=False, exact_numbers=True).select(
         *feed.EVENT_KEY, "arrival_ts", *content), feed.EVENT_KEY)
     stream = stream.select(
         F.lit(0).alias("archived"), "arrival_ts", F.col("shard_id").alias("place"), F.col("seq_no").alias("number"),
         "idx", "digest", "event_json", *FIELDS)
-    archive = feed.line_events(lines, FIELDS, with_ev=True).select(
+    archive = feed.line_events(lines, FIELDS, with_ev=True, exact_numbers=True).select(
         F.lit(1).alias("archived"), F.lit(None).cast("timestamp").alias("arrival_ts"), F.col("file_name").alias("place"),
         F.col("line_no").alias("number"), "idx", *content)
     best = F.min(F.struct("archived", "arrival_ts", "place", "number", "idx", *FIELDS, "event_json"))

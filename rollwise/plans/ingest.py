@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.functions.geohash import valid_coordinates, with_geohash
-from rollwise.functions.jsontext import scalar_json
+from rollwise.functions.jsontext import scalar_json, sent_json
 from rollwise.functions.jsonvals import member
 from rollwise.functions.timeparse import FIVE_MINUTES, bucket_start, utc_date
 from rollwise.operators import feed
@@ -232,21 +232,18 @@ def duplicate_event_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events repeating an identical event, per configured tenant and arrival day.
 
     Two events are identical when their parsed JSON is equal: member order and
-    white space do not matter, strings compare after unescaping. The variant's
-    JSON text (members in a fixed order) is paired with its type description,
-    which keeps an integer 7 apart from a 7.0.
+    white space do not matter, strings compare after unescaping, and numbers by
+    the text they were sent with, which keeps 7 apart from 7.0.
     """
     ev = feed.record_events(tables.payloads(spark, data_dir), ("tenant_id",), with_ev=True,
-                            dedup=False)
-    ev = ev.select(*feed.EVENT_KEY, "arrival_ts", "tenant_id",
-                   F.to_json(F.col("ev")).alias("ev_json"),
-                   F.schema_of_variant(F.col("ev")).alias("ev_type"))
+                            dedup=False, exact_numbers=True)
+    ev = ev.select(*feed.EVENT_KEY, "arrival_ts", "tenant_id", F.sha2(sent_json(F.col("ev")), 256).alias("content"))
     ev = feed.drop_copies(ev, feed.EVENT_KEY)
     ev = configured_only(ev, tables.tenants(spark, data_dir))
     ev = ev.withColumn("day", utc_date(F.col("arrival_ts")))
     out = ev.groupBy("tenant_id", "day").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_distinct("ev_json", "ev_type").alias("distinct_events"))
+        F.count_distinct("content").alias("distinct_events"))
     return out.withColumn("duplicates", F.col("events") - F.col("distinct_events"))
 
 

@@ -17,7 +17,7 @@ from rollwise.sources import tables
 
 def metadata_typing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event and Metadata member: key, original text and numeric value."""
-    ev = feed.record_events(tables.payloads(spark, data_dir), with_ev=True, dedup=False)
+    ev = feed.record_events(tables.payloads(spark, data_dir), with_ev=True, dedup=False, exact_numbers=True)
     m = explode_metadata(ev).select("shard_id", "seq_no", "idx", "key", "raw_text", "number")
     return feed.drop_copies(m, [*feed.EVENT_KEY, "key"])
 

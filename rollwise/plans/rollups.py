@@ -21,7 +21,7 @@ ROLLUP_FIELDS = ("tenant_id", "event_time", "bucket", "event_type", "target_id",
 
 def timed_configured_events(spark: SparkSession, data_dir: str,
                             fields: tuple[str, ...] = ROLLUP_FIELDS,
-                            locate: bool = True) -> DataFrame:
+                            locate: bool = True, exact_numbers: bool = False) -> DataFrame:
     """Distinct-record events of configured tenants with a parsed event time."""
     payloads = tables.payloads(spark, data_dir)
     tenants = tables.tenants(spark, data_dir)
@@ -33,7 +33,7 @@ def timed_configured_events(spark: SparkSession, data_dir: str,
     if locate:
         return feed.located_record_events(payloads, tables.ip_ranges(spark, data_dir), fields,
                                           where=wanted, arrival=False)
-    return feed.record_events(payloads, fields, where=wanted, arrival=False)
+    return feed.record_events(payloads, fields, where=wanted, arrival=False, exact_numbers=exact_numbers)
 
 
 def _core(spark: SparkSession, data_dir: str, time_key: str, time_col, exact: bool,
@@ -117,7 +117,7 @@ def target_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily events and distinct users per content target for each tenant."""
     ev = timed_configured_events(spark, data_dir,
                                  ("tenant_id", "event_time", "target_id", "user_id"),
-                                 locate=False)
+                                 locate=False, exact_numbers=True)
     ev = ev.filter(F.col("target_id").isNotNull()).withColumn("day", utc_date(F.col("event_time")))
     return (ev.groupBy("tenant_id", "day", F.col("target_id").alias("target"))
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")))

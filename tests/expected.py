@@ -238,7 +238,8 @@ def configured_metrics(d):
     metrics = collections.defaultdict(list)
     for t in M.read(d, "tenants"):
         for pos, m in enumerate(t["metrics"] or []):
-            if (m["fieldName"] or "").strip():
+            known = m["aggregationType"] in ("min", "max", "avg", "sum", "count", "approx_count_distinct")
+            if (m["fieldName"] or "").strip() and known:
                 metrics[t["projectId"]].append((pos, m["fieldName"], m["aggregationType"]))
     vals = collections.defaultdict(list)
     for r, i, ev, t, tm in _timed(d):
