@@ -19,7 +19,7 @@ from rollwise.functions import jsonvals as J
 from rollwise.operators.metadata import field_value, raw_text
 from rollwise.operators.joins import broadcast_if_bounded, counted_rows
 from rollwise.operators.rollup import IDENTITY_RSD, METRIC_RSD
-from rollwise.operators.schema import column_name, leaves
+from rollwise.operators.schema import column_name, dotted, leaves
 
 # Identity columns always counted, with the member path they are read from.
 IDENTITY_COLUMNS = (("Identity_UserId", ["Identity", "UserId"]), ("TargetId", ["TargetId"]))
@@ -173,7 +173,7 @@ def long_rollup(events: DataFrame, roles: DataFrame, metrics: DataFrame, keys: l
     # Leaves and dimensions are used several times, so each becomes a column
     # computed once per event.
     ev = ev.withColumn("_lv", F.transform(leaves(F.col("ev")), lambda l: F.named_struct(
-        F.lit("name"), column_name(l["path"]), F.lit("v"), l["v"])))
+        F.lit("name"), column_name(l["path"]), F.lit("field"), dotted(l["path"]), F.lit("v"), l["v"])))
     lv = F.col("_lv")
 
     def role(l: Column) -> Column:
@@ -181,14 +181,17 @@ def long_rollup(events: DataFrame, roles: DataFrame, metrics: DataFrame, keys: l
 
     sorted_dims = F.array_sort(F.filter(
         F.transform(F.filter(lv, lambda l: role(l) == "dimension"),
-                    lambda l: F.named_struct(F.lit("name"), l["name"],
+                    lambda l: F.named_struct(F.lit("name"), l["name"], F.lit("field"), l["field"],
                                              F.lit("value"), raw_text(l["v"]))),
         lambda d: d["value"].isNotNull()))
     ev = ev.withColumn("_dims", sorted_dims)
-    # Two paths can give one column name (Context.Os and Context_Os); the
-    # smallest value under a name is kept so the name is a unique map key.
-    dims = F.filter(F.col("_dims"), lambda d, i: (i == 0) | (
-        d["name"] != F.element_at(F.col("_dims"), i)["name"]))
+    # Two paths can give one column name (Context.Os and Context_Os). Such an event keeps
+    # both values, each under the name and its own path.
+    beside = lambda i: F.get(F.col("_dims"), i)["name"]
+    dims = F.transform(F.col("_dims"), lambda d, i: F.named_struct(
+        F.lit("name"), F.when(beside(i - 1).eqNullSafe(d["name"]) | beside(i + 1).eqNullSafe(d["name"]),
+                              F.concat(d["name"], F.lit(" ("), d["field"], F.lit(")"))).otherwise(d["name"]),
+        F.lit("value"), d["value"]))
     measures = F.transform(F.filter(lv, lambda l: role(l) == "measure"), lambda l: item(
         "measure", l["name"],
         _number_as(l["v"], role_map[l["name"]]["data_type"], l["name"].startswith("Metadata_")),

@@ -51,12 +51,12 @@ def partial_rollup(events: DataFrame, keys: list[str]) -> DataFrame:
     return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("event_count"), *value_stats())
 
 
-def merge_partials(partials: DataFrame, keys: list[str],
-                   count_rows_as: str | None = "partial_rows") -> DataFrame:
+def merge_partials(partials: DataFrame, keys: list[str], count_rows_as: str | None = "partial_rows",
+                   extra: dict[str, Column] | None = None) -> DataFrame:
     """Merge partial rollup rows per key.
 
     Counts and sums add, minima and maxima combine, the mean is recomputed as
-    value_sum / value_count (NULL when no values).
+    value_sum / value_count (NULL when no values). ``extra`` names further aggregates.
     """
     aggs = [F.sum("event_count").cast("long").alias("event_count"),
             F.min("value_min").alias("value_min"), F.max("value_max").alias("value_max"),
@@ -64,6 +64,7 @@ def merge_partials(partials: DataFrame, keys: list[str],
             F.sum("value_count").cast("long").alias("value_count")]
     if count_rows_as:
         aggs.append(F.count(F.lit(1)).alias(count_rows_as))
+    aggs += [agg.alias(name) for name, agg in (extra or {}).items()]
     merged = partials.groupBy(*keys).agg(*aggs)
     merged = merged.withColumn(
         "value_sum", F.when(F.col("value_count") > 0, F.col("value_sum")))
@@ -73,4 +74,4 @@ def merge_partials(partials: DataFrame, keys: list[str],
             "value_count"]
     if count_rows_as:
         cols.append(count_rows_as)
-    return merged.select(*cols)
+    return merged.select(*cols, *(extra or {}))

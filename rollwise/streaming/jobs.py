@@ -20,6 +20,7 @@ from rollwise.functions.timeparse import FIVE_MINUTES, utc_date
 from rollwise.operators import feed
 from rollwise.operators.rollup import IDENTITY_RSD, METRIC_RSD, merge_partials, value_stats
 from rollwise.operators.sinks import read_partitioned, replace_keys, write_partitioned
+from rollwise.operators.sketches import distinct_sketch, merged_distinct
 from rollwise.operators.tenants import configured_only
 from rollwise.plans.ingest import rejects
 from rollwise.plans.sinks import ingest_events
@@ -101,8 +102,8 @@ def microbatch_rollup(spark: SparkSession, source: str | DataFrame, tenants: Dat
         ev = batch_events(batch, tenants, ranges)
         part = ev.groupBy("tenant_id", "day", "bucket", "event_type", "geohash").agg(
             F.count(F.lit(1)).alias("event_count"), *value_stats(),
-            F.approx_count_distinct("user_id", rsd).alias("distinct_users_estimate"),
-            F.approx_count_distinct("target_id", rsd).alias("distinct_targets_estimate"))
+            distinct_sketch(F.col("user_id"), rsd).alias("users"),
+            distinct_sketch(F.col("target_id"), rsd).alias("targets"))
         write_partitioned(part.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/rollup",
                           ["tenant_id", "day", "batch_id"], **(output or {}))
 
@@ -111,14 +112,20 @@ def microbatch_rollup(spark: SparkSession, source: str | DataFrame, tenants: Dat
 
 PARTIAL_SCHEMA = ("bucket timestamp, event_type string, geohash string, event_count bigint, "
                   "value_min double, value_max double, value_avg double, value_sum double, "
-                  "value_count bigint, distinct_users_estimate bigint, "
-                  "distinct_targets_estimate bigint, tenant_id bigint, day date, batch_id bigint")
+                  "value_count bigint, users binary, targets binary, "
+                  "tenant_id bigint, day date, batch_id bigint")
 
 
 def read_merged_rollup(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Appended partial rows merged per key; ``partial_rows`` counts the rows merged."""
+    """Appended partial rows merged per key; ``partial_rows`` counts the rows merged.
+
+    Distinct users and targets are estimated from the rows' merged summaries, so one
+    that appears in several micro-batches counts once.
+    """
     rows = read_partitioned(spark, f"{out_dir}/rollup", PARTIAL_SCHEMA, fmt)
-    return merge_partials(rows, ROLLUP_KEY)
+    return merge_partials(rows, ROLLUP_KEY, extra={
+        "distinct_users_estimate": merged_distinct(F.col("users")),
+        "distinct_targets_estimate": merged_distinct(F.col("targets"))})
 
 
 # --- running state ---------------------------------------------------------------------

@@ -67,3 +67,19 @@ def test_golden_rollup(spark):
     assert ("09:00", "click", None, "Metadata_Duration") not in got
     dims = {k for r in rows for k in r.dimensions}
     assert dims == {"EventType"}
+
+
+def test_paths_with_one_column_name_both_stay(spark):
+    both = {**event("09:00:00", "view", 1), "Context": {"Os": "ios"}, "Context_Os": "android"}
+    one = {**event("09:00:00", "view", 2), "Context": {"Os": "ios"}}
+    payloads = spark.createDataFrame(
+        [(1, "s", "inst", dt.datetime(2024, 1, 1, 9, 10), bytearray(json.dumps([both, one]).encode("utf-8")))],
+        "seq_no bigint, shard_id string, partition_key string, arrival_ts timestamp, payload binary")
+    tenants = spark.createDataFrame([(101, "t", [], [])], "projectId bigint, projectName string, dimensions array<string>, "
+                                    "metrics array<struct<fieldName: string, fieldType: string, aggregationType: string>>")
+    ranges = spark.createDataFrame([], "ip_lo bigint, ip_hi bigint, latitude double, longitude double, accuracy_km int")
+    ev = feed.located_record_events(payloads, ranges, ("tenant_id", "event_time", "bucket"), with_ev=True)
+    rows = schema_driven_rollup(spark, configured_only(ev, tenants), tenants, "collision").filter("kind = 'count'").collect()
+    systems = [{k: v for k, v in r.dimensions.items() if k.startswith("Context")} for r in rows]
+    assert sorted(systems, key=len) == [{"Context_Os": "ios"},
+                                        {"Context_Os (Context.Os)": "ios", "Context_Os (Context_Os)": "android"}]
