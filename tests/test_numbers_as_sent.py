@@ -26,8 +26,8 @@ def test_values_print_as_sent_and_read_as_numbers(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
     v = F.variant_get(F.try_parse_json(mark_numbers(F.concat(F.lit('{"v":'), "t", F.lit("}")))), "$.v", "variant")
     rows = df.select("i", scalar_json(v).alias("text"), J.as_number(v).alias("number")).orderBy("i").collect()
-    plain = [value.replace(r'\\\\', r'\\') if "say" in value else value for value in values]
-    assert [r.text for r in rows if r.i != 11] == [p for i, p in enumerate(plain) if i != 11]
+    assert [json.loads(r.text) for r in rows] == [json.loads(value) for value in values]
+    assert [r.text for r in rows if r.i != 11] == [value for value in values if "say" not in value]
     assert [r.number for r in rows[:7]] == [7.0, 7.0, 1.5, -1000.0, 200000.0, 1.05, 0.0]
     assert [r.number for r in rows[7:12]] == [None] * 5
 
