@@ -29,7 +29,7 @@ USE_WEIGHTS = np.append(0, 1 + np.log(np.arange(1, WINDOWS[-1] + 1))).astype(np.
 MIN_COSINE = 0.45
 # Share of its length that every passage keeps, at least, in the space of topics.
 KEPT_LENGTH = 0.95
-EXTRA, POWER_ROUNDS = 16, 2
+POWER_ROUNDS = 2
 COPY_SHARE, PARAPHRASE_SHARE, ANSWER_SHARE = 0.8, 0.55, 0.6
 ANSWER_WORDS = 6
 # Passages whose words are counted in one pass over the documents.
@@ -65,38 +65,75 @@ def document_counts(docs: DataFrame, words: set[bytes], text_col: str) -> tuple[
     return uses.pop(None, 0), uses
 
 
-def topic_space(context: SparkContext, vectors: list[tuple[np.ndarray, np.ndarray]], n_words: int) -> np.ndarray:
-    """Right singular vectors (words by rank) of the passages' TF-IDF matrix, by randomised SVD.
+def topic_space(context: SparkContext, vectors: list[tuple[np.ndarray, np.ndarray]],
+                n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Left singular vectors and singular values of the passages' TF-IDF matrix, by randomised SVD.
 
     The rank is the smallest at which every passage keeps ``KEPT_LENGTH`` of its length,
-    so a copy of any of them stays close to it. Every pass multiplies the rows of each
-    partition with the current basis and adds the partial products in a tree; only
-    matrices of words by rank reach the driver.
+    so a copy of any of them stays close to it. Each task holds some of the words' columns
+    and multiplies them with the current basis; the partial products are added in a tree.
+    What travels are matrices of passages by rank, whatever the number of words.
     """
-    rows = context.parallelize(vectors, min(len(vectors), context.defaultParallelism)).cache()
+    owners = np.repeat(np.arange(len(vectors)), [len(at) for at, _ in vectors])
+    words, values = (np.concatenate(parts) for parts in zip(*vectors))
+    blocks = min(n_words, context.defaultParallelism)
+    dealt = [(owners[mine], words[mine] // blocks, values[mine])
+             for mine in (words % blocks == block for block in range(blocks))]
+    columns = context.parallelize(dealt, blocks).cache()
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
         sent = context.broadcast(basis)
 
-        def partial(vectors):
+        def partial(parts):
             total = np.zeros_like(sent.value)
-            for at, values in vectors:
-                if len(at):
-                    total[at] += np.outer(values, values @ sent.value[at])
+            for owners, words, values in parts:
+                held = np.zeros((len(total), -(-n_words // blocks)))
+                held[owners, words] = values
+                total += held @ (held.T @ sent.value)
             yield total
 
-        return rows.mapPartitions(partial).treeReduce(np.add)
+        product = columns.mapPartitions(partial).treeReduce(np.add)
+        sent.destroy()
+        return product
 
-    width = min(len(vectors) + EXTRA, n_words)
-    basis = np.random.default_rng(11).standard_normal((n_words, width))
+    basis = np.random.default_rng(11).standard_normal((len(vectors), min(len(vectors), n_words)))
     for _ in range(POWER_ROUNDS + 1):
         basis, _ = np.linalg.qr(gram_times(basis))
-    values, turn = np.linalg.eigh(basis.T @ gram_times(basis))
-    rows.unpersist()
-    order = np.argsort(-values)
-    space = basis @ turn[:, order[values[order] > 1e-9]]
-    kept = np.cumsum([(values @ space[at]) ** 2 for at, values in vectors], axis=1).min(axis=0)
-    return space[:, :np.searchsorted(kept, KEPT_LENGTH ** 2) + 1]
+    squares, turn = np.linalg.eigh(basis.T @ gram_times(basis))
+    columns.unpersist()
+    order = np.argsort(-squares)
+    order = order[squares[order] > 1e-9]
+    left, sizes = basis @ turn[:, order], np.sqrt(squares[order])
+    kept = np.cumsum((left * sizes) ** 2, axis=1).min(axis=0)
+    rank = np.searchsorted(kept, KEPT_LENGTH ** 2) + 1
+    return left[:, :rank], sizes[:rank]
+
+
+class TopicSearch:
+    """What each word of a text adds to its product with every passage part, per window width.
+
+    Sent to the tasks as the parts' vectors and their products in the topic space; the
+    table of words by parts is made there.
+    """
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, sizes: np.ndarray,
+                 weights: np.ndarray, owners: np.ndarray, widths: np.ndarray):
+        places = left * sizes
+        places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-12)
+        self.vectors, self.products = vectors, ((left / sizes) @ places.T).astype(np.float32)
+        self.weights, self.owners, self.widths = weights.astype(np.float32), owners, widths
+        self.made = None
+
+    def tables(self) -> list[tuple[int, list[int], np.ndarray]]:
+        """(window width, item of each part, words by parts), for each width in use."""
+        if self.made is None:
+            adds = np.zeros((len(self.weights), len(self.vectors)), np.float32)
+            for (at, values), products in zip(self.vectors, self.products):
+                adds[at] += np.outer(values, products)
+            adds *= self.weights[:, None]
+            self.made = [(int(w), self.owners[self.widths == w].tolist(), np.ascontiguousarray(adds[:, self.widths == w]))
+                         for w in np.unique(self.widths)]
+        return self.made
 
 
 def window_parts(words: list) -> list[list]:
@@ -210,22 +247,19 @@ def _search(docs: DataFrame, rows: list[Row], total: int, uses: dict[bytes, int]
     passages = [[ids[w] for w in plain_words(r.body)] for r in rows]
     parts = [(item, part) for item, passage in enumerate(passages) for part in window_parts(passage)]
     vectors = [part_vector(part, weights) for _, part in parts]
-    space = topic_space(context, vectors, len(words))
-    places = np.array([values @ space[at] for at, values in vectors])
-    places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-12)
-    adds = ((weights[:, None] * space) @ places.T).astype(np.float32)
     widths = np.array([min(w for w in WINDOWS if w >= len(part)) for _, part in parts])
     owners = np.array([item for item, _ in parts])
-    searches = [(int(w), owners[widths == w].tolist(), np.ascontiguousarray(adds[:, widths == w])) for w in np.unique(widths)]
+    topics = TopicSearch(vectors, *topic_space(context, vectors, len(words)), weights, owners, widths)
     unknown = len(words)
     squares = (weights ** 2).astype(np.float32)
     answers = [({ids[w] for w in plain_words(r.answer) if w in ids} or set(p[-ANSWER_WORDS:]))
                for r, p in zip(rows, passages)]
     columns_out = StructType.fromDDL(schema).names
-    shared = context.broadcast((ids, squares, searches, passages, answers, [r.item for r in rows]))
+    shared = context.broadcast((ids, squares, topics, passages, answers, [r.item for r in rows]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, squares, searches, passages, answers, names = shared.value
+        ids, squares, topics, passages, answers, names = shared.value
+        searches = topics.tables()
         for batch in batches:
             hits = []
             for row, value in enumerate(batch.column(1)):
