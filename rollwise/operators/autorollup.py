@@ -1,242 +1,224 @@
 """Schema-driven rollup: group keys and aggregates follow each tenant's inferred schema.
 
-For one tenant, every flattened column gets a role (see schema.role_of):
-dimensions are group keys together with the time bucket and the geohash
-cell; measures get min, max, mean, sum and count; the identity columns get
-distinct-count estimates; configured metrics apply the tenant's chosen
-function to a Metadata field. The column list is data, not code, so a tenant's
-plan is built from its schema rows (a bounded list collected to the driver).
+For one tenant, every flattened column gets a role (see schema.role_of): dimensions are
+group keys together with the time bucket and the geohash cell; measures get min, max,
+mean, sum and count; the identity columns get distinct-count estimates; configured
+metrics apply the tenant's chosen function to a Metadata field.
+
+All tenants share one aggregation although their columns differ. A tenant's plan numbers
+its measures, and an event carries its measures as an array in that order, so the first
+number of one tenant and the first number of another meet in the same aggregate column.
+Every event enters the aggregate as one row, and its dimension values cross the network
+once per group. The result is packed; ``long_form`` and ``wide_form`` unpack it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollwise.functions import jsonvals as J
+from rollwise.operators.joins import broadcast_if_bounded
 from rollwise.operators.metadata import field_value, raw_text
-from rollwise.operators.joins import broadcast_if_bounded, counted_rows
 from rollwise.operators.rollup import IDENTITY_RSD, METRIC_RSD
 from rollwise.operators.schema import column_name, dotted, leaves
 
 # Identity columns always counted, with the member path they are read from.
 IDENTITY_COLUMNS = (("Identity_UserId", ["Identity", "UserId"]), ("TargetId", ["TargetId"]))
+DISTINCT = "approx_count_distinct"
 
+# Largest number of plans to broadcast; each holds all columns of a tenant (or
+# tenant-day), so the limit is lower than for plain lookup rows.
+MAX_PLANS = 200_000
 
-@dataclass
-class TenantPlan:
-    """What one tenant's rollup groups by and aggregates."""
+PACKED_TYPES = {"dims": "array<struct<name: string, value: string>>",
+                "numbers": "array<struct<min: double, max: double, sum: double, count: bigint>>",
+                "distincts": "array<bigint>"}
+SLOTS = "array<struct<kind: string, name: string, field: string, function: string, data_type: string>>"
+STATISTIC = ("struct<kind: string, statistic: string, min: double, max: double, avg: double, "
+             "sum: double, count: bigint, value: double>")
 
-    tenant_id: int
-    dimensions: list[tuple[str, list[str], str]] = field(default_factory=list)
-    measures: list[tuple[str, list[str], str]] = field(default_factory=list)
-    distinct: list[tuple[str, list[str]]] = field(default_factory=list)
-    metrics: list[tuple[int, str, str]] = field(default_factory=list)
 
+def rollup_plans(schema: DataFrame, metrics: DataFrame, keys: list[str]) -> DataFrame:
+    """What to group by and aggregate, one row per group of ``keys`` (tenant or tenant-day).
 
-def plan_from_rows(tenant_id: int, rows: list, metrics: list) -> TenantPlan:
-    """Build a plan from schema rows (column_name, path, data_type, role) and metrics.
-
-    ``metrics`` rows carry (position, field_name, function) of valid metrics.
+    ``roles`` maps a column name to its role and type, ``numbers`` lists the measures and
+    the configured metrics that need numbers or counts, ``distincts`` the configured
+    distinct counts. A metric configured twice is listed once. Size follows the width of
+    the schemas, not the events. Store the result (``cut_lineage``) before using it.
     """
-    plan = TenantPlan(tenant_id)
-    for r in sorted(rows, key=lambda r: r["column_name"]):
-        path = list(r["path"]) if r["path"] is not None else [r["column_name"]]
-        if r["role"] == "dimension" and r["column_name"] != "Geohash":
-            plan.dimensions.append((r["column_name"], path, r["data_type"]))
-        elif r["role"] == "measure":
-            plan.measures.append((r["column_name"], path, r["data_type"]))
-        elif r["role"] == "distinct":
-            plan.distinct.append((r["column_name"], path))
-    # The identity counts are always produced; a column no event carries counts 0.
-    present = {n.lower() for n, _ in plan.distinct}
-    for name, path in IDENTITY_COLUMNS:
-        if name.lower() not in present:
-            plan.distinct.append((name, path))
-    plan.distinct.sort()
-    plan.metrics = sorted((int(m["position"]), m["field_name"], m["function"]) for m in metrics)
-    return plan
-
-
-def _typed(ev: Column, path: list[str], data_type: str) -> Column:
-    v = J.member(ev, *path)
-    if data_type == "bigint":
-        return J.as_integer(v)
-    if data_type == "double":
-        if path and path[0] == "Metadata":
-            return J.as_number_or_numeric_text(v)
-        return J.as_number(v)
-    if data_type == "boolean":
-        return F.when(J.vtype(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-    if data_type.startswith("decimal"):
-        return F.try_variant_get(v, "$", data_type)
-    return raw_text(v)
-
-
-def typed_frame(events: DataFrame, plan: TenantPlan) -> DataFrame:
-    """Project a tenant's events (with bucket, geohash, ev) onto its typed columns."""
-    ev = F.col("ev")
-    cols = [F.col("bucket"), F.col("geohash").alias("Geohash")]
-    cols += [_typed(ev, p, t).alias(n) for n, p, t in plan.dimensions]
-    cols += [_typed(ev, p, t).alias(n) for n, p, t in plan.measures]
-    cols += [raw_text(J.member(ev, *p)).alias(n) for n, p in plan.distinct]
-    for pos, fname, fn in plan.metrics:
-        v = field_value(ev, F.lit(fname))
-        col = J.as_number_or_numeric_text(v) if fn in ("min", "max", "avg", "sum") else raw_text(v)
-        cols.append(col.alias(f"_metric_{pos}"))
-    return events.select(*cols)
-
-
-def rollup(typed: DataFrame, plan: TenantPlan, identity_rsd: float = IDENTITY_RSD,
-           metric_rsd: float = METRIC_RSD) -> DataFrame:
-    """Group by bucket, Geohash and every dimension; aggregate measures, ids and metrics.
-
-    Output columns: the group keys, ``event_count``, ``<measure>_<function>``,
-    ``<id>_approx_count_distinct`` and ``Metadata_<field>_<function>``.
+    column = F.struct("column_name", "role", "data_type")
+    chosen = metrics.groupBy("tenant_id").agg(
+        F.array_sort(F.collect_set(F.struct("field_name", "function"))).alias("metrics"))
+    plans = (schema.groupBy(*keys).agg(F.array_sort(F.collect_list(column)).alias("columns"))
+             .join(chosen, "tenant_id", "left"))
+    nothing = F.lit(None).cast("string")
+    measures = F.transform(F.filter("columns", lambda c: c["role"] == "measure"), lambda c: F.struct(
+        F.lit("measure"), c["column_name"], nothing, nothing, c["data_type"]))
+    configured = F.transform(
+        F.coalesce("metrics", F.array().cast("array<struct<field_name: string, function: string>>")),
+        lambda m: F.struct(F.lit("metric"), F.concat(F.lit("Metadata_"), m["field_name"], F.lit("_"), m["function"]),
+                           m["field_name"], m["function"], nothing)).cast(SLOTS)
+    roles = F.map_from_entries(F.transform("columns", lambda c: F.struct(
+        c["column_name"], F.struct(c["role"].alias("role"), c["data_type"].alias("data_type")))))
+    return plans.select(
+        *keys, roles.alias("roles"),
+        F.concat(measures.cast(SLOTS), F.filter(configured, lambda m: m["function"] != DISTINCT)).alias("numbers"),
+        F.filter(configured, lambda m: m["function"] == DISTINCT).alias("distincts"))
+
+
+def _with_plans(rows: DataFrame, plans: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(broadcast_if_bounded(plans, plans.count(), MAX_PLANS), keys)
+
+
+def _dimensions(found: Column, role_map: Column) -> Column:
+    """Sorted (name, field, value) of an event's non-NULL dimension values."""
+    named = F.transform(F.filter(found, lambda l: role_map[l["name"]]["role"] == "dimension"),
+                        lambda l: F.struct(l["name"].alias("name"), l["field"].alias("field"),
+                                           raw_text(l["v"]).alias("value")))
+    return F.array_sort(F.filter(named, lambda d: d["value"].isNotNull()))
+
+
+def _told_apart(dims: Column) -> Column:
+    """(name, value) per dimension. Two paths can give one column name (Context.Os and
+    Context_Os); such an event keeps both values, each under the name and its own path."""
+    def beside(i: Column) -> Column:
+        return F.get(dims, i)["name"]
+    return F.transform(dims, lambda d, i: F.struct(
+        F.when(beside(i - 1).eqNullSafe(d["name"]) | beside(i + 1).eqNullSafe(d["name"]),
+               F.concat(d["name"], F.lit(" ("), d["field"], F.lit(")"))).otherwise(d["name"]).alias("name"),
+        d["value"].alias("value")))
+
+
+def _event_numbers(found: Column, slots: Column) -> Column:
+    """min, max, sum and count of an event's own values for every slot of its plan.
+
+    A configured ``count`` counts every value that is not NULL, the others only numbers.
     """
-    keys = ["bucket", "Geohash", *[n for n, _, _ in plan.dimensions]]
-    aggs = [F.count(F.lit(1)).alias("event_count")]
-    for name, _, _ in plan.measures:
-        c = F.col(name)
-        aggs += [F.min(c).alias(f"{name}_min"), F.max(c).alias(f"{name}_max"),
-                 F.avg(c).alias(f"{name}_avg"), F.sum(c).alias(f"{name}_sum"),
-                 F.count(c).alias(f"{name}_count")]
-    for name, _ in plan.distinct:
-        aggs.append(F.approx_count_distinct(name, identity_rsd)
-                    .alias(f"{name}_approx_count_distinct"))
-    for pos, fname, fn in plan.metrics:
-        c = F.col(f"_metric_{pos}")
-        agg = {"min": F.min, "max": F.max, "avg": F.avg, "sum": F.sum, "count": F.count}.get(fn)
-        out = agg(c) if agg else F.approx_count_distinct(c, metric_rsd)
-        aggs.append(out.alias(f"Metadata_{fname}_{fn}"))
-    return typed.groupBy(*keys).agg(*aggs)
-
-
-# --- all tenants in one aggregation ---------------------------------------------
-
-LONG_ITEM = "struct<kind: string, name: string, num: double, text: string>"
-# Largest number of per-tenant (or per-tenant-day) schema rows to broadcast;
-# each row holds a map over that tenant's columns, so the limit is lower than
-# for plain lookup rows.
-MAX_SCHEMA_ROWS = 200_000
-
-
-def role_maps(schema: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group of ``keys``: map column_name -> struct(role, data_type).
-
-    One row per tenant (or tenant-day) with one entry per column, so it is
-    bounded by the schema width, not by the events.
+    def measured(slot: Column) -> Column:
+        in_metadata = slot["name"].startswith("Metadata_")
+        values = F.transform(F.filter(found, lambda l: l["name"] == slot["name"]), lambda l: (
+            F.when(slot["data_type"] == "bigint", J.as_integer(l["v"]).cast("double"))
+            .when(in_metadata, J.as_number_or_numeric_text(l["v"])).otherwise(J.as_number(l["v"]))))
+        return F.filter(values, lambda v: v.isNotNull())
+
+    def configured(slot: Column) -> Column:
+        sent = field_value(F.col("ev"), slot["field"])
+        number = J.as_number_or_numeric_text(sent)
+        counted = F.when(slot["function"] == "count", raw_text(sent).isNotNull()).otherwise(number.isNotNull())
+        return F.struct(number.alias("min"), number.alias("max"), number.alias("sum"),
+                        counted.cast("long").alias("count"))
+
+    def one(slot: Column) -> Column:
+        values = measured(slot)
+        total = F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda a, v: a + v))
+        return F.when(slot["kind"] == "measure", F.struct(
+            F.array_min(values).alias("min"), F.array_max(values).alias("max"), total.alias("sum"),
+            F.size(values).cast("long").alias("count"))).otherwise(configured(slot))
+    return F.transform(slots, one).cast(PACKED_TYPES["numbers"])
+
+
+def packed_rollup(events: DataFrame, plans: DataFrame, keys: list[str], identity_rsd: float = IDENTITY_RSD,
+                  metric_rsd: float = METRIC_RSD) -> DataFrame:
+    """One row per (keys, bucket, Geohash, dimension values), all groups in one aggregation.
+
+    ``events`` has the keys, bucket, geohash and the event variant ``ev``; ``plans`` comes
+    from rollup_plans. ``numbers`` and ``distincts`` follow the order of the plan's lists;
+    entries beyond a plan's length are empty.
     """
-    entry = F.struct(F.col("column_name").alias("key"),
-                     F.struct("role", "data_type").alias("value"))
-    return schema.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("roles"))
-
-
-def metric_lists(metrics: DataFrame) -> DataFrame:
-    """Per tenant: array of its valid metrics (position, field_name, function)."""
-    m = F.struct(F.col("position").cast("int").alias("position"), "field_name", "function")
-    return metrics.groupBy("tenant_id").agg(F.array_sort(F.collect_list(m)).alias("metrics"))
+    width = plans.agg(F.max(F.size("numbers")), F.max(F.size("distincts"))).first()
+    n_numbers, n_distincts = (w or 0 for w in width)
+    found = F.transform(leaves(F.col("ev")), lambda l: F.struct(
+        column_name(l["path"]).alias("name"), dotted(l["path"]).alias("field"), l["v"].alias("v")))
+    # Leaves and dimensions are used several times, so each is a column computed once per event.
+    ev = _with_plans(events, plans, keys).withColumn("_found", found)
+    ev = ev.withColumn("_dims", _dimensions(F.col("_found"), F.col("roles")))
+    texts = F.transform("distincts", lambda m: raw_text(field_value(F.col("ev"), m["field"])))
+    ids = [raw_text(J.member(F.col("ev"), *path)).alias(name) for name, path in IDENTITY_COLUMNS]
+    rows = ev.select(*keys, "bucket", F.col("geohash").alias("Geohash"),
+                     _told_apart(F.col("_dims")).cast(PACKED_TYPES["dims"]).alias("dims"), *ids,
+                     _event_numbers(F.col("_found"), F.col("numbers")).alias("_n"), texts.alias("_t"))
+    at = [F.get("_n", F.lit(i)) for i in range(n_numbers)]
+    numbers = [F.struct(F.min(n["min"]), F.max(n["max"]), F.sum(n["sum"]), F.coalesce(F.sum(n["count"]), F.lit(0)))
+               for n in at]
+    distincts = [F.approx_count_distinct(F.get("_t", F.lit(i)), metric_rsd) for i in range(n_distincts)]
+    return rows.groupBy(*keys, "bucket", "Geohash", "dims").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        *[F.approx_count_distinct(name, identity_rsd).alias(name) for name, _ in IDENTITY_COLUMNS],
+        F.array(*numbers).cast(PACKED_TYPES["numbers"]).alias("numbers"),
+        F.array(*distincts).cast(PACKED_TYPES["distincts"]).alias("distincts"))
 
 
-def _number_as(v: Column, data_type: Column, metadata: Column) -> Column:
-    return (F.when(data_type == "bigint", J.as_integer(v).cast("double"))
-            .when(metadata, J.as_number_or_numeric_text(v))
-            .otherwise(J.as_number(v)))
+def _mean(n: Column) -> Column:
+    return F.when(n["count"] > 0, n["sum"] / n["count"])
 
 
-def item(kind: str, name: Column, num: Column, text: Column) -> Column:
-    """One statistic input of an event: kind, statistic name, number, text."""
-    return F.named_struct(F.lit("kind"), F.lit(kind), F.lit("name"), name,
-                          F.lit("num"), num.cast("double"), F.lit("text"), text)
+def _metric_value(n: Column, function: Column) -> Column:
+    return (F.when(function == "min", n["min"]).when(function == "max", n["max"])
+            .when(function == "sum", n["sum"]).when(function == "count", n["count"].cast("double"))
+            .when(function == "avg", _mean(n)))
 
 
-def long_rollup(events: DataFrame, roles: DataFrame, metrics: DataFrame, keys: list[str],
-                identity_rsd: float = IDENTITY_RSD,
-                metric_rsd: float = METRIC_RSD) -> DataFrame:
-    """Schema-driven rollup of every group of ``keys`` in one aggregation.
+def long_form(packed: DataFrame, plans: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group and statistic of a packed rollup.
 
-    ``events`` has keys, bucket, geohash and the event variant ``ev``;
-    ``roles`` comes from role_maps (same keys) and ``metrics`` from
-    metric_lists. Output: one row per (keys, bucket, Geohash, dimensions,
-    statistic) where ``dimensions`` maps each dimension column to its text and
-    ``statistic`` is ``event_count``, an identity column, a measure column or
-    a configured metric (``Metadata_<field>_<function>``).
+    ``dimensions`` maps each dimension column to its text; ``statistic`` is
+    ``event_count``, an identity column, a measure column the group has numbers for, or a
+    configured metric (``Metadata_<field>_<function>``).
     """
-    # Both lookups hold one row per tenant (or tenant-day); they are counted
-    # and broadcast only under the limit, else joined with a shuffle.
-    roles = broadcast_if_bounded(roles, counted_rows(roles), MAX_SCHEMA_ROWS)
-    metrics = broadcast_if_bounded(metrics, counted_rows(metrics), MAX_SCHEMA_ROWS)
-    ev = events.join(roles, keys).join(metrics, "tenant_id", "left")
-    role_map = F.col("roles")
-    # Leaves and dimensions are used several times, so each becomes a column
-    # computed once per event.
-    ev = ev.withColumn("_lv", F.transform(leaves(F.col("ev")), lambda l: F.named_struct(
-        F.lit("name"), column_name(l["path"]), F.lit("field"), dotted(l["path"]), F.lit("v"), l["v"])))
-    lv = F.col("_lv")
-
-    def role(l: Column) -> Column:
-        return role_map[l["name"]]["role"]
-
-    sorted_dims = F.array_sort(F.filter(
-        F.transform(F.filter(lv, lambda l: role(l) == "dimension"),
-                    lambda l: F.named_struct(F.lit("name"), l["name"], F.lit("field"), l["field"],
-                                             F.lit("value"), raw_text(l["v"]))),
-        lambda d: d["value"].isNotNull()))
-    ev = ev.withColumn("_dims", sorted_dims)
-    # Two paths can give one column name (Context.Os and Context_Os). Such an event keeps
-    # both values, each under the name and its own path.
-    beside = lambda i: F.get(F.col("_dims"), i)["name"]
-    dims = F.transform(F.col("_dims"), lambda d, i: F.named_struct(
-        F.lit("name"), F.when(beside(i - 1).eqNullSafe(d["name"]) | beside(i + 1).eqNullSafe(d["name"]),
-                              F.concat(d["name"], F.lit(" ("), d["field"], F.lit(")"))).otherwise(d["name"]),
-        F.lit("value"), d["value"]))
-    measures = F.transform(F.filter(lv, lambda l: role(l) == "measure"), lambda l: item(
-        "measure", l["name"],
-        _number_as(l["v"], role_map[l["name"]]["data_type"], l["name"].startswith("Metadata_")),
-        F.lit(None).cast("string")))
-    ids = F.array(*[item("distinct", F.lit(n), F.lit(None).cast("double"),
-                         raw_text(J.member(F.col("ev"), *p)))
-                    for n, p in IDENTITY_COLUMNS])
-    count_item = F.array(item("count", F.lit("event_count"), F.lit(None).cast("double"),
-                              F.lit(None).cast("string")))
-
-    def metric_item(m: Column) -> Column:
-        v = field_value(F.col("ev"), m["field_name"])
-        return item("metric", F.concat(F.lit("Metadata_"), m["field_name"], F.lit("_"),
-                                       m["function"]),
-                    J.as_number_or_numeric_text(v), raw_text(v))
-
-    # A metric configured twice is one statistic; counting it twice would double its sums.
-    metric_items = F.array_distinct(F.transform(F.coalesce(F.col("metrics"), F.array()), metric_item))
-    items = F.concat(count_item.cast(f"array<{LONG_ITEM}>"), ids.cast(f"array<{LONG_ITEM}>"),
-                     measures.cast(f"array<{LONG_ITEM}>"),
-                     metric_items.cast(f"array<{LONG_ITEM}>"))
-    fn_of = F.when(F.col("kind") == "metric", F.substring_index(F.col("statistic"), "_", -1))
-    rows = ev.select(*keys, "bucket", F.col("geohash").alias("Geohash"),
-                     dims.alias("dims"), F.explode(items).alias("item"))
-    rows = rows.select(*keys, "bucket", "Geohash", "dims", F.col("item.kind").alias("kind"),
-                       F.col("item.name").alias("statistic"), F.col("item.num").alias("num"),
-                       F.col("item.text").alias("text"))
-    agg = rows.groupBy(*keys, "bucket", "Geohash", "dims", "kind", "statistic").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("num").alias("min"), F.max("num").alias("max"),
-        F.avg("num").alias("avg"), F.sum("num").alias("sum"), F.count("num").alias("count"),
-        F.count("text").alias("text_count"),
-        F.approx_count_distinct("text", identity_rsd).alias("_coarse"),
-        F.approx_count_distinct("text", metric_rsd).alias("_fine"))
-    fn = fn_of
-    value = (F.when(F.col("kind") == "count", F.col("rows").cast("double"))
-             .when(F.col("kind") == "distinct", F.col("_coarse").cast("double"))
-             .when(fn == "min", F.col("min")).when(fn == "max", F.col("max"))
-             .when(fn == "avg", F.col("avg")).when(fn == "sum", F.col("sum"))
-             .when(fn == "count", F.col("text_count").cast("double"))
-             .when(fn == "distinct", F.col("_fine").cast("double")))
-    is_measure = F.col("kind") == "measure"
-    return agg.select(
-        *keys, "bucket", "Geohash", F.map_from_entries("dims").alias("dimensions"),
-        "kind", "statistic",
-        F.when(is_measure, F.col("min")).alias("min"), F.when(is_measure, F.col("max")).alias("max"),
-        F.when(is_measure, F.col("avg")).alias("avg"), F.when(is_measure, F.col("sum")).alias("sum"),
-        F.when(is_measure, F.col("count")).alias("count"),
-        F.when(~is_measure, value).alias("value"))
+    none = F.lit(None)
+
+    def single(kind: str, name: Column, value: Column) -> Column:
+        return F.struct(F.lit(kind), name, none, none, none, none, none, value).cast(STATISTIC)
+
+    def number(slot: Column, i: Column) -> Column:
+        n = F.get("_values", i)
+        return F.when(slot["kind"] == "measure", F.struct(
+            slot["kind"], slot["name"], n["min"], n["max"], _mean(n), n["sum"], n["count"], none)
+            .cast(STATISTIC)).otherwise(single("metric", slot["name"], _metric_value(n, slot["function"])))
+    rows = _with_plans(packed.withColumnsRenamed({"numbers": "_values", "distincts": "_estimates"}), plans, keys)
+    fixed = F.array(single("count", F.lit("event_count"), F.col("event_count")),
+                    *[single("distinct", F.lit(name), F.col(name)) for name, _ in IDENTITY_COLUMNS])
+    statistics = F.concat(fixed, F.transform("numbers", number), F.transform(
+        "distincts", lambda s, i: single("metric", s["name"], F.get("_estimates", i))))
+    statistics = F.filter(statistics, lambda s: (s["kind"] != "measure") | (s["count"] > 0))
+    return rows.select(*keys, "bucket", "Geohash", F.map_from_entries("dims").alias("dimensions"),
+                       F.inline(statistics))
+
+
+def wide_form(packed: DataFrame, plan: Row, dimensions: Iterable[str]) -> DataFrame:
+    """The packed rows of one plan's groups with one column per dimension and aggregate.
+
+    Columns: bucket, Geohash, the given dimensions, ``event_count``,
+    ``<id>_approx_count_distinct``, ``<measure>_<function>`` and
+    ``Metadata_<field>_<function>``. Booleans and long integers get their own type, other
+    dimensions are text. Names that differ only in case would be one column to Spark, so
+    the later ones get a number.
+    """
+    columns = [("bucket", F.col("bucket")), ("Geohash", F.col("Geohash"))]
+    for name in sorted(dimensions):
+        data_type = plan["roles"][name]["data_type"] if name in plan["roles"] else "string"
+        value = F.col("_by_name")[name]
+        typed = data_type == "boolean" or data_type.startswith("decimal")
+        columns.append((name, value.try_cast(data_type) if typed else value))
+    columns.append(("event_count", F.col("event_count")))
+    columns += [(f"{name}_{DISTINCT}", F.col(name)) for name, _ in IDENTITY_COLUMNS]
+    for i, slot in enumerate(plan["numbers"]):
+        n = F.get("numbers", F.lit(i))
+        if slot["kind"] == "metric":
+            columns.append((slot["name"], _metric_value(n, F.lit(slot["function"]))))
+            continue
+        columns += [(f"{slot['name']}_{function}", value) for function, value in (
+            ("min", n["min"]), ("max", n["max"]), ("avg", _mean(n)), ("sum", n["sum"]), ("count", n["count"]))]
+    columns += [(slot["name"], F.get("distincts", F.lit(i))) for i, slot in enumerate(plan["distincts"])]
+    taken: set[str] = set()
+    named = []
+    for name, value in columns:
+        free, number = name, 2
+        while free.lower() in taken:
+            free, number = f"{name}_{number}", number + 1
+        taken.add(free.lower())
+        named.append(value.alias(free))
+    return packed.withColumn("_by_name", F.map_from_entries("dims")).select(*named)

@@ -1,14 +1,16 @@
 """Schema-driven rollups: every tenant grouped by its own dimensions and measures.
 
-The located events are written once, partitioned by tenant, to the shared
-work folder. Each tenant's schema is inferred from that table in one
-aggregate, its plan is built on the driver from the (bounded) schema rows,
-and each tenant's rollup reads only its own partition.
+The located events are written once, partitioned by tenant, to the shared work folder.
+All tenants' schemas are inferred from that table in one aggregate, and all their rollups
+come from a second one. The result is read in long form, or written as one wide table per
+tenant.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.functions.timeparse import utc_date
@@ -18,7 +20,7 @@ from rollwise.operators.geo import locate
 from rollwise.operators.schema import infer_types, with_roles
 from rollwise.operators.tenants import configured_only, valid_metrics
 from rollwise.operators.sinks import write_partitioned
-from rollwise.session import fresh_dir
+from rollwise.session import cut_lineage, fresh_dir
 from rollwise.sources import tables
 
 STORED_EVENTS_SCHEMA = "bucket timestamp, geohash string, ev variant, tenant_id bigint"
@@ -37,26 +39,6 @@ def tenant_schemas(stored: DataFrame, tenants: DataFrame,
     return with_roles(infer_types(stored, list(keys)), tenants)
 
 
-def tenant_plans(stored: DataFrame, tenants: DataFrame) -> dict[int, A.TenantPlan]:
-    """Per-tenant plans; only schema rows and metric config reach the driver."""
-    rows = tenant_schemas(stored, tenants).collect()
-    metrics = valid_metrics(tenants).collect()
-    by_tenant: dict[int, list] = {}
-    for r in rows:
-        by_tenant.setdefault(r["tenant_id"], []).append(r)
-    return {t: A.plan_from_rows(t, rs, [m for m in metrics if m["tenant_id"] == t])
-            for t, rs in by_tenant.items()}
-
-
-def tenant_fanout(stored: DataFrame, tenants: DataFrame) -> dict[int, DataFrame]:
-    """One rollup per tenant present in ``stored``, each with its own columns."""
-    out = {}
-    for t, plan in sorted(tenant_plans(stored, tenants).items()):
-        typed = A.typed_frame(stored.filter(F.col("tenant_id") == F.lit(t)), plan)
-        out[t] = A.rollup(typed, plan).withColumn("tenant_id", F.lit(t).cast("long"))
-    return out
-
-
 def _stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = feed.located_record_events(tables.payloads(spark, data_dir),
                                     tables.ip_ranges(spark, data_dir),
@@ -65,18 +47,48 @@ def _stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return configured_only(ev, tables.tenants(spark, data_dir))
 
 
-def schema_driven_rollup(spark: SparkSession, events: DataFrame, tenants: DataFrame,
-                         name: str) -> DataFrame:
-    """Every tenant rolled up by its own inferred schema, in one aggregation.
+def packed_tenants(spark: SparkSession, events: DataFrame, tenants: DataFrame,
+                   name: str) -> tuple[DataFrame, DataFrame]:
+    """Every tenant's events rolled up by its own inferred schema: (packed rows, plans).
 
-    The located events are written once (partitioned by tenant) and read twice:
-    once to infer each tenant's schema and roles, once to aggregate. Output is
-    long: one row per tenant, bucket, Geohash, dimension values and statistic.
+    The located events are written once (partitioned by tenant) and read twice: once to
+    infer each tenant's schema and roles, once to aggregate.
     """
     stored = store_by_tenant(spark, events, name)
     schema = tenant_schemas(stored, tenants, ("tenant_id",))
-    return A.long_rollup(stored, A.role_maps(schema, ["tenant_id"]),
-                         A.metric_lists(valid_metrics(tenants)), ["tenant_id"])
+    plans = cut_lineage(A.rollup_plans(schema, valid_metrics(tenants), ["tenant_id"]))
+    return A.packed_rollup(stored, plans, ["tenant_id"]), plans
+
+
+def schema_driven_rollup(spark: SparkSession, events: DataFrame, tenants: DataFrame, name: str) -> DataFrame:
+    """Long form: one row per tenant, bucket, Geohash, dimension values and statistic."""
+    packed, plans = packed_tenants(spark, events, tenants, name)
+    return A.long_form(packed, plans, ["tenant_id"])
+
+
+def write_destinations(spark: SparkSession, packed: DataFrame, plans: DataFrame, path: str,
+                       prefix: str = "rollup", side_by_side: int = 8) -> DataFrame:
+    """Write one wide table per tenant to ``<path>/<prefix>-<tenant>``; return one line per table.
+
+    The packed rows are stored once by tenant. Each tenant's table is then a projection of
+    its own partition, without a shuffle, and several are written at the same time. Only
+    plans and column names reach the driver. Writing again replaces the tables.
+    """
+    rows = f"{path}/packed"
+    write_partitioned(packed, rows, ["tenant_id"])
+    stored = spark.read.schema(packed.schema).parquet(rows)
+    names = F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.transform("dims", lambda d: d["name"])))))
+    lines = cut_lineage(stored.groupBy("tenant_id").agg(
+        names.alias("dimensions"), F.count(F.lit(1)).alias("rollup_rows"), F.sum("event_count").alias("events"))
+        .withColumn("destination", F.concat(F.lit(f"{prefix}-"), F.col("tenant_id").cast("string"))))
+
+    def write(line: Row) -> None:
+        own = stored.filter(F.col("tenant_id") == line["tenant_id"])
+        wide = A.wide_form(own, line, line["dimensions"])
+        wide.write.mode("overwrite").parquet(f"{path}/{line['destination']}")
+    with ThreadPoolExecutor(side_by_side) as pool:
+        list(pool.map(write, lines.join(plans, "tenant_id").collect()))
+    return lines
 
 
 def auto_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,27 +104,20 @@ def auto_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenant_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per tenant present: its rollup's dimension, measure and metric columns,
-    its number of rollup groups and events. Tenants without events do not appear.
+    """Write each tenant's rollup as its own wide table and list the tables.
 
-    Built from the single-aggregation rollup, so the per-tenant split costs no
-    extra pass; ``tenant_fanout`` gives each tenant's rollup as its own wide
-    DataFrame when a caller wants separate outputs.
+    One line per tenant present: its destination, the dimension, measure and metric columns
+    of its rollup, its number of rollup groups and events. Tenants without events do not appear.
     """
     tenants = tables.tenants(spark, data_dir)
-    long = schema_driven_rollup(spark, _stream_events(spark, data_dir), tenants, "tenant-fanout")
-    groups = long.filter(F.col("kind") == "count")
-    per_tenant = groups.groupBy("tenant_id").agg(
-        F.count(F.lit(1)).alias("rollup_rows"), F.sum("value").cast("long").alias("events"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.map_keys("dimensions")))))
-        .alias("dimensions"))
-    stats = long.groupBy("tenant_id").agg(
-        F.array_sort(F.collect_set(F.when(F.col("kind") == "measure", F.col("statistic"))))
-        .alias("measures"),
-        F.array_sort(F.collect_set(F.when(F.col("kind") == "metric", F.col("statistic"))))
-        .alias("metrics"))
-    return per_tenant.join(stats, "tenant_id").select(
-        "tenant_id", "dimensions", "measures", "metrics", "rollup_rows", "events")
+    packed, plans = packed_tenants(spark, _stream_events(spark, data_dir), tenants, "tenant-fanout")
+    lines = write_destinations(spark, packed, plans, fresh_dir(spark, "tenant-rollups"))
+
+    def names(slots: Column, kind: str) -> Column:
+        return F.array_sort(F.transform(F.filter(slots, lambda s: s["kind"] == kind), lambda s: s["name"]))
+    return lines.join(plans, "tenant_id").select(
+        "tenant_id", "destination", "dimensions", names(F.col("numbers"), "measure").alias("measures"),
+        names(F.concat("numbers", "distincts"), "metric").alias("metrics"), "rollup_rows", "events")
 
 
 def file_backfill_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ interval. They combine by bitwise or, so it does not matter how the interval is
 spread over micro-batches, whether a batch is replayed or the job restarted.
 
 Per batch there is one pin write and one rollup aggregation for all tenant-days (see
-autorollup.long_rollup), written under
+autorollup.packed_rollup), written under
 ``rollup/destination=<prefix>-<tenant>-<yyyyMMdd>/batch_id=<n>`` with dynamic
 partition overwrite, so a replayed batch replaces its own rows.
 """
@@ -62,7 +62,7 @@ def schema_pinned_rollup(spark: SparkSession, source: str | DataFrame, tenants:
                          pin_seconds: int = PIN_INTERVAL_SECONDS) -> StreamingQuery:
     """Start the per-tenant, schema-pinned five-minute rollup stream."""
     s = distinct_records(payload_stream(spark, source, max_files_per_trigger))
-    metrics = A.metric_lists(valid_metrics(tenants))
+    metrics = valid_metrics(tenants)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ev = feed.located_record_events(batch, ranges, ("tenant_id", "event_time", "bucket"), with_ev=True)
@@ -76,8 +76,9 @@ def schema_pinned_rollup(spark: SparkSession, source: str | DataFrame, tenants:
             write_partitioned(cut_lineage(new), f"{out_dir}/pins", [*KEYS, "batch_id"])
             present = ev.select(*KEYS).distinct()
             pinned = pinned_columns(_stored_kinds(spark, out_dir).join(present, KEYS, "left_semi"), tenants)
-            roles = cut_lineage(A.role_maps(pinned, KEYS))
-            roll = A.long_rollup(ev.filter(F.col("event_time").isNotNull()), roles, metrics, KEYS)
+            plans = cut_lineage(A.rollup_plans(pinned, metrics, KEYS))
+            timed = ev.filter(F.col("event_time").isNotNull())
+            roll = A.long_form(A.packed_rollup(timed, plans, KEYS), plans, KEYS)
             dest = F.concat(F.lit(prefix + "-"), F.col("tenant_id").cast("string"), F.lit("-"),
                             F.date_format("day", "yyyyMMdd"))
             roll = (roll.withColumn("destination", dest)

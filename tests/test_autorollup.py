@@ -10,7 +10,7 @@ import json
 
 from rollwise.operators import feed
 from rollwise.operators.tenants import configured_only
-from rollwise.plans.autorollup import schema_driven_rollup
+from rollwise.plans.autorollup import packed_tenants, schema_driven_rollup, write_destinations
 
 SPOT = {"Latitude": 57.64911, "Longitude": 10.40744}
 
@@ -83,3 +83,48 @@ def test_paths_with_one_column_name_both_stay(spark):
     systems = [{k: v for k, v in r.dimensions.items() if k.startswith("Context")} for r in rows]
     assert sorted(systems, key=len) == [{"Context_Os": "ios"},
                                         {"Context_Os (Context.Os)": "ios", "Context_Os (Context_Os)": "android"}]
+
+
+def _one_record(spark, events):
+    body = bytearray(json.dumps(events).encode("utf-8"))
+    payloads = spark.createDataFrame(
+        [(1, "s", "inst", dt.datetime(2024, 1, 1, 9, 10), body)],
+        "seq_no bigint, shard_id string, partition_key string, arrival_ts timestamp, payload binary")
+    ranges = spark.createDataFrame([], "ip_lo bigint, ip_hi bigint, latitude double, longitude double, accuracy_km int")
+    return feed.located_record_events(payloads, ranges, ("tenant_id", "event_time", "bucket"), with_ev=True)
+
+
+def _tenants(spark, metrics):
+    return spark.createDataFrame([(t, "t", [], m) for t, m in metrics.items()], "projectId bigint, projectName string, "
+                                 "dimensions array<string>, metrics array<struct<fieldName: string, fieldType: string, aggregationType: string>>")
+
+
+def test_each_destination_has_a_column_per_dimension_and_aggregate(spark, tmp_path):
+    shop = [event("09:00:00", "view", 1, "a", "10", "d1") | {"Paid": True, "Value": 1.5},
+            event("09:01:00", "view", 2, "a", "x", "d2") | {"Paid": True, "Value": 2}]
+    other = {"ProjectId": 102, "EventDate": "2024-01-01T09:00:00", "Plan": "pro", "plan": "free", "Seats": 3}
+    tenants = _tenants(spark, {101: [("DeviceId", "", "approx_count_distinct"), ("Duration", "", "avg"),
+                                     ("Duration", "", "count"), ("Duration", "", "avg")], 102: []})
+    events = configured_only(_one_record(spark, [*shop, other]), tenants)
+    packed, plans = packed_tenants(spark, events, tenants, "wide")
+    lines = write_destinations(spark, packed, plans, str(tmp_path), prefix="out")
+    assert {(r.tenant_id, r.destination, r.rollup_rows, r.events) for r in lines.collect()} == {
+        (101, "out-101", 1, 2), (102, "out-102", 1, 1)}
+    nine = dt.datetime(2024, 1, 1, 9)
+    assert [r.asDict() for r in spark.read.parquet(str(tmp_path / "out-101")).collect()] == [{
+        "bucket": nine, "Geohash": "u4pruy", "EventType": "view", "Paid": True, "event_count": 2,
+        "Identity_UserId_approx_count_distinct": 2, "TargetId_approx_count_distinct": 1,
+        "Value_min": 1.5, "Value_max": 2.0, "Value_avg": 1.75, "Value_sum": 3.5, "Value_count": 2,
+        "Metadata_Duration_avg": 10.0, "Metadata_Duration_count": 2.0, "Metadata_DeviceId_approx_count_distinct": 2}]
+    assert [r.asDict() for r in spark.read.parquet(str(tmp_path / "out-102")).collect()] == [{
+        "bucket": nine, "Geohash": None, "Plan": "pro", "plan_2": "free", "event_count": 1,
+        "Identity_UserId_approx_count_distinct": 0, "TargetId_approx_count_distinct": 0,
+        "Seats_min": 3.0, "Seats_max": 3.0, "Seats_avg": 3.0, "Seats_sum": 3.0, "Seats_count": 1}]
+
+
+def test_an_event_enters_the_aggregate_as_one_row(spark):
+    tenants = _tenants(spark, {101: [("Duration", "", "sum")]})
+    events = configured_only(_one_record(spark, [event("09:00:00", "view", 1, "a", "10", "d1")]), tenants)
+    packed, _ = packed_tenants(spark, events, tenants, "plan")
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Generate" not in plan and "Expand" not in plan
