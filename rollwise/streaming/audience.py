@@ -19,7 +19,7 @@ from rollwise.operators.sinks import read_partitioned, write_partitioned
 from rollwise.operators.sketches import distinct_sketch, merged_distinct
 from rollwise.operators.tenants import configured_only
 from rollwise.streaming.jobs import checkpoint_of
-from rollwise.streaming.source import distinct_records, payload_stream, start
+from rollwise.streaming.source import each_new_record, payload_stream, start
 
 SUMMARY_SCHEMA = ("bucket timestamp, events bigint, users binary, targets binary, "
                   "tenant_id bigint, bucket_day date, batch_id bigint")
@@ -35,7 +35,7 @@ def audience_summaries(spark: SparkSession, source: str | DataFrame, tenants: Da
 
     A replayed batch replaces its own rows.
     """
-    s = distinct_records(payload_stream(spark, source, max_files_per_trigger))
+    s = payload_stream(spark, source, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ev = feed.record_events(batch, ("tenant_id", "event_time", "bucket", "user_id", "target_id"))
@@ -46,7 +46,7 @@ def audience_summaries(spark: SparkSession, source: str | DataFrame, tenants: Da
         part = part.withColumn("bucket_day", utc_date(F.col("bucket"))).withColumn("batch_id", F.lit(batch_id))
         write_partitioned(part, f"{out_dir}/summaries", ["tenant_id", "bucket_day", "batch_id"], **(output or {}))
 
-    return start(s.writeStream.foreachBatch(each), checkpoint_of(out_dir), trigger)
+    return start(s.writeStream.foreachBatch(each_new_record(spark, out_dir, each)), checkpoint_of(out_dir), trigger)
 
 
 def audience_by_period(summaries: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from rollwise.operators.sketches import distinct_sketch, merged_distinct
 from rollwise.operators.tenants import configured_only
 from rollwise.plans.ingest import rejects
 from rollwise.plans.sinks import ingest_events
-from rollwise.streaming.source import distinct_records, payload_stream, start
+from rollwise.streaming.source import distinct_records, each_new_record, payload_stream, start
 
 ROLLUP_KEY = ["tenant_id", "bucket", "event_type", "geohash"]
 ROLLUP_FIELDS = ("tenant_id", "event_time", "bucket", "event_type", "target_id", "user_id",
@@ -59,20 +59,16 @@ def event_ingest(spark: SparkSession, source: str | DataFrame, ranges: DataFrame
     Writes ``events/`` partitioned by tenant_id, arrival_day and batch_id, and
     ``rejects/`` partitioned by batch_id.
     """
-    s = distinct_records(payload_stream(spark, source, max_files_per_trigger))
+    s = payload_stream(spark, source, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            ev = ingest_events(batch, ranges).withColumn("batch_id", F.lit(batch_id))
-            write_partitioned(ev, f"{out_dir}/events", ["tenant_id", "arrival_day", "batch_id"],
-                              **(output or {}))
-            rej = rejects(batch).withColumn("batch_id", F.lit(batch_id))
-            write_partitioned(rej, f"{out_dir}/rejects", ["batch_id"], **(output or {}))
-        finally:
-            batch.unpersist()
+        ev = ingest_events(batch, ranges).withColumn("batch_id", F.lit(batch_id))
+        write_partitioned(ev, f"{out_dir}/events", ["tenant_id", "arrival_day", "batch_id"],
+                          **(output or {}))
+        rej = rejects(batch).withColumn("batch_id", F.lit(batch_id))
+        write_partitioned(rej, f"{out_dir}/rejects", ["batch_id"], **(output or {}))
 
-    return start(s.writeStream.foreachBatch(each), checkpoint_of(out_dir), trigger)
+    return start(s.writeStream.foreachBatch(each_new_record(spark, out_dir, each)), checkpoint_of(out_dir), trigger)
 
 
 # --- per-batch rollup (partial rows) -----------------------------------------------------
@@ -92,11 +88,11 @@ def microbatch_rollup(spark: SparkSession, source: str | DataFrame, tenants: Dat
                       output: dict | None = None) -> StreamingQuery:
     """Roll up each micro-batch on its own and append its partial rows.
 
-    A late event adds a partial row to an old bucket; readers merge the rows.
+    A late event, however old, adds a partial row to its bucket; readers merge the rows.
     Rows go to ``rollup/`` under tenant_id, processing (arrival) day and
     batch_id; read them merged with ``read_merged_rollup``.
     """
-    s = distinct_records(payload_stream(spark, source, max_files_per_trigger))
+    s = payload_stream(spark, source, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ev = batch_events(batch, tenants, ranges)
@@ -107,7 +103,7 @@ def microbatch_rollup(spark: SparkSession, source: str | DataFrame, tenants: Dat
         write_partitioned(part.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/rollup",
                           ["tenant_id", "day", "batch_id"], **(output or {}))
 
-    return start(s.writeStream.foreachBatch(each), checkpoint_of(out_dir), trigger)
+    return start(s.writeStream.foreachBatch(each_new_record(spark, out_dir, each)), checkpoint_of(out_dir), trigger)
 
 
 PARTIAL_SCHEMA = ("bucket timestamp, event_type string, geohash string, event_count bigint, "

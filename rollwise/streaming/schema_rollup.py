@@ -29,7 +29,7 @@ from rollwise.operators.sinks import write_partitioned
 from rollwise.operators.tenants import configured_only, valid_metrics
 from rollwise.session import cut_lineage
 from rollwise.streaming.jobs import checkpoint_of
-from rollwise.streaming.source import distinct_records, payload_stream, start
+from rollwise.streaming.source import each_new_record, payload_stream, start
 
 PIN_INTERVAL_SECONDS = 60
 PIN_SCHEMA = ("path array<string>, depth int, kinds int, pinned_at timestamp, "
@@ -61,7 +61,7 @@ def schema_pinned_rollup(spark: SparkSession, source: str | DataFrame, tenants:
                          output: dict | None = None,
                          pin_seconds: int = PIN_INTERVAL_SECONDS) -> StreamingQuery:
     """Start the per-tenant, schema-pinned five-minute rollup stream."""
-    s = distinct_records(payload_stream(spark, source, max_files_per_trigger))
+    s = payload_stream(spark, source, max_files_per_trigger)
     metrics = valid_metrics(tenants)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -87,7 +87,7 @@ def schema_pinned_rollup(spark: SparkSession, source: str | DataFrame, tenants:
         finally:
             ev.unpersist()
 
-    return start(s.writeStream.foreachBatch(each), checkpoint_of(out_dir), trigger)
+    return start(s.writeStream.foreachBatch(each_new_record(spark, out_dir, each)), checkpoint_of(out_dir), trigger)
 
 
 def pinned_columns(stored: DataFrame, tenants: DataFrame) -> DataFrame:

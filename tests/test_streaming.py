@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from rollwise.streaming import jobs
+from rollwise.streaming import jobs, source
 from rollwise.operators.sinks import read_partitioned
 
 SCHEMA = ("seq_no bigint, shard_id string, partition_key string, arrival_ts timestamp, "
@@ -91,3 +91,32 @@ def test_records_of_a_lagging_shard_count_once(spark, tmp_path):
     for shard, minute, hour in (("a", 0, 10), ("a", 1, 10), ("b", 50, 9), ("a", 0, 10)):
         land(shard, minute, hour)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_records_of_any_age_count_once(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    tenants, ranges = tables(spark)
+    now, old = dt.datetime(2024, 1, 10, 9, 30), dt.datetime(2024, 1, 2, 9, 30)
+    for steps in ([(1, now, 1)], [(2, old, 2), (1, now, 1), (2, old, 2)], [(2, old, 2), (3, old, 3)]):
+        for seq, arrival, minute in steps:
+            land(spark, src, seq, arrival, [ev(minute)])
+        jobs.microbatch_rollup(spark, src, tenants, ranges, out, max_files_per_trigger=4).awaitTermination()
+    assert [(r.event_count, r.partial_rows) for r in jobs.read_merged_rollup(spark, out).collect()] == [(3, 3)]
+
+
+def test_a_replayed_batch_finds_its_records_new(spark, tmp_path):
+    index = str(tmp_path / "seen")
+    rows = [("a", 1, dt.datetime(2024, 1, 10, 9)), ("a", 2, None), (None, None, None)]
+    batch = spark.createDataFrame(rows, "shard_id string, seq_no bigint, arrival_ts timestamp")
+    assert [source.unseen_records(spark, batch, n, index).count() for n in (0, 0, 1, 0)] == [3, 3, 0, 3]
+
+
+def test_one_large_file_is_read_in_capped_micro_batches(spark, tmp_path):
+    src, cut, out = str(tmp_path / "in"), str(tmp_path / "cut"), str(tmp_path / "out")
+    rows = [(n, "s", "inst", dt.datetime(2024, 1, 1), bytearray(b"[]")) for n in range(25)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(src)
+    source.split_files(spark, src, cut, max_records=10).awaitTermination()
+    query = jobs.payload_intake(spark, f"{cut}/records", out, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert sorted(p["numInputRows"] for p in query.recentProgress if p["numInputRows"]) == [5, 10, 10]
+    assert sorted(r.seq_no for r in spark.read.parquet(f"{out}/records").collect()) == list(range(25))
