@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from rollwise.operators.geo import ip_lookup, range_problems
 from rollwise.operators.rollup import merge_partials, partial_rollup
-from rollwise.plans import rollups, sinks
+from rollwise.plans import rollups, schema, sinks
 
 
 def plan_text(df) -> str:
@@ -23,6 +23,12 @@ def test_core_rollup_plan_has_no_nested_loop_or_python(spark, small_dir):
     assert "BroadcastHashJoin" in text
 
 
+def test_flattening_drops_copies_before_it_makes_leaves(spark, small_dir):
+    text = plan_text(schema.flatten_event_fields_job(spark, small_dir))
+    assert "HashAggregate" in text
+    assert text.index("HashAggregate") > text.rindex("Generate")
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(rollups.identity_distinct_exact_job(spark, small_dir))
     assert "payload" in text and "partition_key" not in text
