@@ -7,6 +7,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rollwise.operators.events import with_fields
 from rollwise.operators.geo import ip_lookup, range_problems
 from rollwise.operators.rollup import merge_partials, partial_rollup
 from rollwise.plans import rollups, schema, sinks
@@ -29,6 +30,14 @@ def test_flattening_drops_copies_before_it_makes_leaves(spark, small_dir):
     assert text.index("HashAggregate") > text.rindex("Generate")
 
 
+def test_event_members_are_looked_up_once(spark):
+    # A made-up event.
+    ev = spark.createDataFrame([('{"EventDate": "2026-03-02T10:00:00Z"}',)], "text string").selectExpr(
+        "parse_json(text) AS ev")
+    plan = with_fields(ev, "event_time").select("event_time")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("EventDate") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(rollups.identity_distinct_exact_job(spark, small_dir))
     assert "payload" in text and "partition_key" not in text
