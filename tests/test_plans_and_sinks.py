@@ -38,6 +38,11 @@ def test_event_members_are_looked_up_once(spark):
     assert plan.count("EventDate") == 1
 
 
+def test_field_collisions_decode_the_events_once(spark, small_dir):
+    # What is left to plan reads the stored sets of paths, not the payloads.
+    assert "payload" not in plan_text(schema.field_collision_check_job(spark, small_dir))
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(rollups.identity_distinct_exact_job(spark, small_dir))
     assert "payload" in text and "partition_key" not in text
