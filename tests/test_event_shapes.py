@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from rollwise.operators.schema import column_name, leaves
+from rollwise.operators.schema import column_name, explode_leaves, leaves, path_kinds
 from rollwise.plans.autorollup import uncovered_line_events
 
 
@@ -31,3 +31,21 @@ def test_a_day_is_covered_only_if_the_stream_accepted_records(spark):
         "file_name string, line_no bigint, line string")
     accepted = spark.createDataFrame([(dt.date(2024, 1, 2),)], "day date")
     assert {r.line_no for r in uncovered_line_events(lines, accepted).collect()} == {0, 2}
+
+
+def test_exploded_leaves_are_those_of_the_event(spark):
+    texts = ['{"a": 1, "b": {"c": null, "d": {"e": {"f": [1, {"g": 2}]}, "h": {}}}, "i": {}, "": {"": "x"}}', "{}"]
+    events = spark.createDataFrame([(t,) for t in texts], "text string").select(F.try_parse_json("text").alias("ev"))
+    for empty_objects in (False, True):
+        inside = events.select(F.inline(leaves(F.col("ev"), empty_objects))).select("path", F.to_json("v"))
+        rows = explode_leaves(events, "ev", empty_objects).select("path", F.to_json("v"))
+        assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, inside.collect()))
+
+
+def test_leaves_are_combined_before_their_kinds_are_taken_apart(spark):
+    events = spark.sql("""select 1 as tenant_id, try_parse_json('{"a": [[1], [2.5]], "Metadata": {"n": "3"}}') as ev
+                          from range(3)""")
+    kinds = path_kinds(events, ["tenant_id"])
+    assert kinds._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 2
+    assert {(*r["path"], r["depth"]): r["kinds"] for r in kinds.collect()} == {
+        ("a", 0): 32, ("a", 1): 32, ("a", 2): 2 | 8, ("Metadata", "n", 0): 8}
