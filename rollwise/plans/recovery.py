@@ -16,10 +16,11 @@ from rollwise.functions.jsonprefix import body_objects
 from rollwise.operators import feed
 from rollwise.operators.envelope import decode_records
 from rollwise.operators.events import TENANT_FIELD
+from rollwise.operators.joins import broadcast_if_bounded, counted_rows
 from rollwise.operators.sinks import read_partitioned, write_partitioned
 from rollwise.plans.ingest import rejects
 from rollwise.plans.sinks import EVENT_COLUMNS, EVENTS_TABLE_SCHEMA, ingest_events, typed_events
-from rollwise.session import fresh_dir
+from rollwise.session import cut_lineage, fresh_dir
 from rollwise.sources import tables
 
 RECOVERED_SCHEMA = f"{EVENTS_TABLE_SCHEMA}, arrival_ts timestamp, reason string, recovered boolean"
@@ -55,6 +56,13 @@ def recovered_events(payloads: DataFrame) -> DataFrame:
     return events.filter(is_event).drop("whole")
 
 
+def refused_as_a_whole(payloads: DataFrame, refused: DataFrame) -> DataFrame:
+    """The records that quarantine lists without an element, so that only those are decoded again."""
+    keys = refused.filter(F.col("idx").isNull()).select(*feed.RECORD_KEY).distinct()
+    same = [payloads[c].eqNullSafe(keys[c]) for c in feed.RECORD_KEY]
+    return payloads.join(broadcast_if_bounded(keys, counted_rows(keys)), same, "left_semi")
+
+
 def recover_rejected_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events saved from quarantined records, stored in one table with the ingested ones.
 
@@ -67,10 +75,10 @@ def recover_rejected_events_job(spark: SparkSession, data_dir: str) -> DataFrame
     partitions = ["recovered", "tenant_id", "arrival_day"]
     write_partitioned(ingest_events(payloads, ranges).withColumn("recovered", F.lit(False)),
                       f"{out_dir}/events", partitions)
-    saved = typed_events(recovered_events(payloads), ranges, keep=("arrival_ts", "reason"))
+    refused = cut_lineage(rejects(payloads))
+    saved = typed_events(recovered_events(refused_as_a_whole(payloads, refused)), ranges, keep=("arrival_ts", "reason"))
     write_partitioned(saved.withColumn("recovered", F.lit(True)), f"{out_dir}/events", partitions)
     stored = read_partitioned(spark, f"{out_dir}/events", RECOVERED_SCHEMA).filter("recovered")
-    refused = rejects(payloads)
     emptied = stored.select(*feed.RECORD_KEY).distinct()
     refused.join(emptied, feed.RECORD_KEY, "left_anti").write.parquet(f"{out_dir}/rejects")
     return stored.select(*feed.EVENT_KEY, "reason", "tenant_id", "event_time", "arrival_ts")

@@ -7,6 +7,9 @@ import json
 import pytest
 
 from rollwise.functions.jsonprefix import body_objects
+from rollwise.plans.ingest import rejects
+from rollwise.plans.recovery import refused_as_a_whole
+from rollwise.sources.tables import PAYLOADS_SCHEMA
 
 # Event bodies made up for the test.
 EVENTS = [{"a": 1, "s": 'x"]}\\'}, 7, {"b": {"c": [{}, -1.5e3]}}, [{"no": 1}], {}]
@@ -35,3 +38,12 @@ def test_truncated_anywhere(wrap):
 ])
 def test_odd_bodies(text, found):
     assert body_objects(text) == found
+
+
+def test_only_refused_records_are_decoded_again(spark):
+    # Payloads made up for the test: a sound one, a truncated one, one with a refused element.
+    payloads = spark.createDataFrame(
+        [(n, shard, "k", None, body) for n, (shard, body) in enumerate([
+            ("a", b'[{"ProjectId": 1}]'), (None, b'[{"ProjectId": 1}, {"Pro'), ("a", b"[7]")])], PAYLOADS_SCHEMA)
+    again = refused_as_a_whole(payloads, rejects(payloads))
+    assert [r.seq_no for r in again.collect()] == [1]
