@@ -1,11 +1,12 @@
 """Locating events: IP range lookup as an equi-join, then a geohash cell.
 
 An IP range lookup has no equality key, and a bare range predicate would plan
-as a nested-loop join. Each range is therefore listed once per /16 block it
-touches, and events join on (block, address between bounds). Since ranges do
-not overlap, a block is shared by at most two partial ranges at its edges plus
-the ranges inside it, so the listed table has at most ``ranges + 65536`` rows:
-it grows with the range table, never with the events.
+as a nested-loop join. Each range is therefore listed once per block of addresses
+it touches, and events join on (block, address between bounds). The more ranges
+there are, the smaller the blocks (``block_width``), so an event is compared with a
+few ranges however long the table is. Since ranges do not overlap, the listed table
+has at most half as many rows again as the range table, or ``ranges + 65536``: it
+grows with the range table, never with the events.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 
 from rollwise.functions.geohash import valid_coordinates, with_geohash
 from rollwise.functions.ipv4 import BLOCK_BITS, MAX_ADDRESS, address_block
-from rollwise.operators.joins import broadcast_if_bounded, counted_rows, spread_null_key
+from rollwise.operators.joins import broadcast_if_bounded, spread_null_key
 
-BLOCKS = 1 << (32 - BLOCK_BITS)
 
 
 def range_problems(ranges: DataFrame) -> DataFrame:
@@ -39,13 +39,13 @@ def range_problems(ranges: DataFrame) -> DataFrame:
     return simple.unionByName(overlaps)
 
 
-def _listed_by_block(ranges: DataFrame) -> DataFrame:
-    """Ranges with ordered bounds, one row per /16 block they touch.
+def _listed_by_block(ranges: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
+    """Ranges with ordered bounds, one row per block of 2**bits addresses they touch.
 
     What lies below or above the address space counts as one more block on each side.
     """
     def block(address: Column) -> Column:
-        return F.greatest(F.lit(-1), F.least(F.lit(BLOCKS), address_block(address).cast("bigint")))
+        return F.greatest(F.lit(-1), F.least(F.lit(1 << (32 - bits)), address_block(address, bits).cast("bigint")))
     lo, hi = F.col("ip_lo"), F.col("ip_hi")
     return ranges.filter(lo <= hi).withColumn("block", F.explode(F.sequence(block(lo), block(hi))))
 
@@ -73,7 +73,20 @@ def overlapping_ranges(ranges: DataFrame) -> DataFrame:
     return (flagged.filter(F.col("overlaps")).select("ip_lo", "ip_hi").distinct())
 
 
-def lookup_table(ranges: DataFrame, drop_overlaps: bool = True) -> DataFrame:
+def block_width(ranges: DataFrame) -> tuple[int, int]:
+    """(bits, rows): the block width to look addresses up by, and the rows of that lookup table.
+
+    These are the smallest blocks that add at most half as many rows as there are ranges,
+    which leaves about three ranges to a block. Few wide ranges keep the widest blocks.
+    """
+    lo, hi = F.col("ip_lo"), F.col("ip_hi")
+    listed = [F.coalesce(F.sum(address_block(hi, b) - address_block(lo, b) + 1), F.lit(0)) for b in range(BLOCK_BITS + 1)]
+    count, *rows = _inside_space(ranges).filter(lo <= hi).agg(F.count(F.lit(1)), *listed).first()
+    bits = next((b for b, n in enumerate(rows) if n <= 1.5 * count), BLOCK_BITS)
+    return bits, rows[bits]
+
+
+def lookup_table(ranges: DataFrame, drop_overlaps: bool = True, bits: int = BLOCK_BITS) -> DataFrame:
     """Ranges ready for lookup: (block, ip_lo, ip_hi, latitude, longitude).
 
     Overlapping ranges are left out so that an address matches at most one
@@ -81,7 +94,7 @@ def lookup_table(ranges: DataFrame, drop_overlaps: bool = True) -> DataFrame:
     left out first, so it takes no other range with it.
     """
     ranges = _inside_space(ranges)
-    listed = _listed_by_block(ranges)
+    listed = _listed_by_block(ranges, bits)
     if drop_overlaps:
         listed = listed.join(overlapping_ranges(ranges).select("ip_lo"), "ip_lo", "left_anti")
     return listed.select("block", "ip_lo", "ip_hi", "latitude", "longitude")
@@ -92,19 +105,19 @@ def ip_lookup(events: DataFrame, ranges: DataFrame, ip_col: str = "ip_num",
     """Left-join each event's address to its range.
 
     Adds ip_lo, ip_latitude, ip_longitude (NULL on a miss). Exactly one output
-    row per input row. The range side is broadcast when the counted range table
-    bounds it under the broadcast limit; otherwise the join shuffles on the
+    row per input row. The range side is broadcast when its counted rows are under
+    the broadcast limit; otherwise the join shuffles on the
     block, with NULL addresses spread so they cannot pile onto one task, and
     AQE splits a hot block.
     """
-    bound = counted_rows(ranges) + BLOCKS
-    table = lookup_table(ranges).select(
+    bits, bound = block_width(ranges)
+    table = lookup_table(ranges, bits=bits).select(
         F.col("block").alias("_r_block"), F.col("ip_lo"),
         F.col("ip_hi").alias("_r_hi"),
         F.col("latitude").alias("ip_latitude"), F.col("longitude").alias("ip_longitude"))
     table = broadcast_if_bounded(table, bound)
     present = [c for c in key_cols if c in events.columns] or [ip_col]
-    ev = events.withColumn("_e_block", spread_null_key(address_block(F.col(ip_col)), *present))
+    ev = events.withColumn("_e_block", spread_null_key(address_block(F.col(ip_col), bits), *present))
     cond = ((F.col("_e_block") == F.col("_r_block"))
             & F.col(ip_col).between(F.col("ip_lo"), F.col("_r_hi")))
     return ev.join(table, cond, "left").drop("_e_block", "_r_block", "_r_hi")
