@@ -92,32 +92,36 @@ def _told_apart(dims: Column) -> Column:
         d["value"].alias("value")))
 
 
-def _event_numbers(found: Column, slots: Column) -> Column:
+def _event_numbers(found: Column, role_map: Column, slots: Column) -> Column:
     """min, max, sum and count of an event's own values for every slot of its plan.
 
     A configured ``count`` counts every value that is not NULL, the others only numbers.
+    Values are read once per event, not once per slot and statistic.
     """
-    def measured(slot: Column) -> Column:
-        in_metadata = slot["name"].startswith("Metadata_")
-        values = F.transform(F.filter(found, lambda l: l["name"] == slot["name"]), lambda l: (
-            F.when(slot["data_type"] == "bigint", J.as_integer(l["v"]).cast("double"))
-            .when(in_metadata, J.as_number_or_numeric_text(l["v"])).otherwise(J.as_number(l["v"]))))
-        return F.filter(values, lambda v: v.isNotNull())
+    def number(leaf: Column) -> Column:
+        return (F.when(role_map[leaf["name"]]["data_type"] == "bigint", J.as_integer(leaf["v"]).cast("double"))
+                .when(leaf["name"].startswith("Metadata_"), J.as_number_or_numeric_text(leaf["v"]))
+                .otherwise(J.as_number(leaf["v"])))
+
+    def measured(sent: Column, slot: Column) -> Column:
+        own = F.transform(F.filter(sent, lambda m: m["name"] == slot["name"]), lambda m: m["number"])
+        return J.computed_once(own, lambda values: F.struct(
+            F.array_min(values).alias("min"), F.array_max(values).alias("max"),
+            F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda a, v: a + v)).alias("sum"),
+            F.size(values).cast("long").alias("count")))
 
     def configured(slot: Column) -> Column:
-        sent = field_value(F.col("ev"), slot["field"])
-        number = J.as_number_or_numeric_text(sent)
-        counted = F.when(slot["function"] == "count", raw_text(sent).isNotNull()).otherwise(number.isNotNull())
-        return F.struct(number.alias("min"), number.alias("max"), number.alias("sum"),
-                        counted.cast("long").alias("count"))
-
-    def one(slot: Column) -> Column:
-        values = measured(slot)
-        total = F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda a, v: a + v))
-        return F.when(slot["kind"] == "measure", F.struct(
-            F.array_min(values).alias("min"), F.array_max(values).alias("max"), total.alias("sum"),
-            F.size(values).cast("long").alias("count"))).otherwise(configured(slot))
-    return F.transform(slots, one).cast(PACKED_TYPES["numbers"])
+        def statistics(sent: Column) -> Column:
+            counted = (slot["function"] == "count") & raw_text(sent).isNotNull()
+            return J.computed_once(J.as_number_or_numeric_text(sent), lambda n: F.struct(
+                n.alias("min"), n.alias("max"), n.alias("sum"), (counted | n.isNotNull()).cast("long").alias("count")))
+        return J.computed_once(field_value(F.col("ev"), slot["field"]), statistics)
+
+    measures = F.transform(F.filter(found, lambda l: role_map[l["name"]]["role"] == "measure"), lambda l: F.struct(
+        l["name"].alias("name"), number(l).alias("number")))
+    return J.computed_once(F.filter(measures, lambda m: m["number"].isNotNull()), lambda sent: F.transform(
+        slots, lambda slot: F.when(slot["kind"] == "measure", measured(sent, slot)).otherwise(configured(slot)))
+        .cast(PACKED_TYPES["numbers"]))
 
 
 def packed_rollup(events: DataFrame, plans: DataFrame, keys: list[str], identity_rsd: float = IDENTITY_RSD,
@@ -139,7 +143,7 @@ def packed_rollup(events: DataFrame, plans: DataFrame, keys: list[str], identity
     ids = [raw_text(J.member(F.col("ev"), *path)).alias(name) for name, path in IDENTITY_COLUMNS]
     rows = ev.select(*keys, "bucket", F.col("geohash").alias("Geohash"),
                      _told_apart(F.col("_dims")).cast(PACKED_TYPES["dims"]).alias("dims"), *ids,
-                     _event_numbers(F.col("_found"), F.col("numbers")).alias("_n"), texts.alias("_t"))
+                     _event_numbers(F.col("_found"), F.col("roles"), F.col("numbers")).alias("_n"), texts.alias("_t"))
     at = [F.get("_n", F.lit(i)) for i in range(n_numbers)]
     numbers = [F.struct(F.min(n["min"]), F.max(n["max"]), F.sum(n["sum"]), F.coalesce(F.sum(n["count"]), F.lit(0)))
                for n in at]

@@ -9,8 +9,10 @@ import datetime as dt
 import json
 
 from rollwise.operators import feed
+from rollwise.operators.autorollup import packed_rollup, rollup_plans
 from rollwise.operators.tenants import configured_only
 from rollwise.plans.autorollup import packed_tenants, schema_driven_rollup, write_destinations
+from rollwise.session import cut_lineage
 
 SPOT = {"Latitude": 57.64911, "Longitude": 10.40744}
 
@@ -128,3 +130,15 @@ def test_an_event_enters_the_aggregate_as_one_row(spark):
     packed, _ = packed_tenants(spark, events, tenants, "plan")
     plan = packed._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan and "Generate" not in plan and "Expand" not in plan
+
+
+def test_measures_are_read_once_per_event(spark):
+    events = spark.sql("""select 101L as tenant_id, timestamp'2024-01-01 09:00:00' as bucket, 'u4pruy' as geohash,
+                       parse_json('{"Metadata": {"Duration": "10"}}') as ev""")
+    schema = spark.createDataFrame([(101, "Metadata_Duration", "measure", "double")],
+                                   "tenant_id bigint, column_name string, role string, data_type string")
+    metrics = spark.createDataFrame([], "tenant_id bigint, field_name string, function string")
+    packed = packed_rollup(events, cut_lineage(rollup_plans(schema, metrics, ["tenant_id"])), ["tenant_id"])
+    assert [tuple(n) for n in packed.first()["numbers"]] == [(10.0, 10.0, 10.0, 1)]
+    # The name is tested where a value is read, so each further mention is a further reading.
+    assert packed._jdf.queryExecution().analyzed().toString().count("Metadata_") == 1
