@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from rollwise.operators import envelope
 from rollwise.operators import feed
 from rollwise.plans.ingest import rejects
 
@@ -79,3 +80,9 @@ def test_event_fields_follow_json_types(spark):
         (None, "42", None, None)
     assert (got[2].tenant_id, got[2].event_type, got[2].value) == (None, None, 3.0)
     assert (got[3].tenant_id, got[3].event_time) == (None, None)
+
+
+def test_each_step_of_decoding_is_planned_once(spark):
+    records = spark.createDataFrame([(bytearray(b"[]"),)], "payload binary")
+    plan = envelope.decode_records(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 6
