@@ -200,8 +200,9 @@ def watermarked_rollup(spark: SparkSession, source: str | DataFrame, tenants: Da
     # One watermark per query: copies of a record are dropped on the event key
     # plus event time, so the state is evicted by the same event-time watermark
     # and a copy arriving after that is late for the rollup anyway.
-    ev = ev.dropDuplicates([*feed.EVENT_KEY, "event_time"])
-    ev = feed.located(configured_only(ev, tenants), ranges)
+    # Only events that can reach the rollup are kept there.
+    ev = configured_only(ev, tenants).dropDuplicates([*feed.EVENT_KEY, "event_time"])
+    ev = feed.located(ev, ranges)
     out = ev.groupBy(F.window("event_time", f"{FIVE_MINUTES} seconds"),
                      "tenant_id", "event_type", "geohash").agg(
         F.count(F.lit(1)).alias("event_count"), *value_stats(),

@@ -120,3 +120,12 @@ def test_one_large_file_is_read_in_capped_micro_batches(spark, tmp_path):
     query.awaitTermination()
     assert sorted(p["numInputRows"] for p in query.recentProgress if p["numInputRows"]) == [5, 10, 10]
     assert sorted(r.seq_no for r in spark.read.parquet(f"{out}/records").collect()) == list(range(25))
+
+
+def test_watermarked_rollup_keeps_no_events_of_other_tenants(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    land(spark, src, 1, dt.datetime(2024, 1, 1, 9, 30), [ev(1), {**ev(1), "ProjectId": 999}])
+    query = jobs.watermarked_rollup(spark, src, *tables(spark), out)
+    query.awaitTermination()
+    stored = [s["numRowsUpdated"] for p in query.recentProgress for s in p["stateOperators"] if s["operatorName"] == "dedupe"]
+    assert max(stored) == 1
